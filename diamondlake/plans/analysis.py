@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from diamondlake.functions.columns import lump_event_type
 from diamondlake.operators import expectancy as E
 from diamondlake.operators import leaders as L
-from diamondlake.plans.common import current_plays, with_season
+from diamondlake.plans.common import (
+    BASECODE_SQL,
+    CURRENT_PITCHES_CTE,
+    SAMPLE_SQL,
+    current_plays,
+    plays_ctes,
+    with_ctes,
+    with_season,
+)
 from diamondlake.schema import STATE
 from diamondlake.session import broadcast_if_small, cut_lineage
 
@@ -121,3 +129,77 @@ def team_run_values_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plays = with_season(current_plays(spark, data_dir, extra={"team": stored_team}))
     return _run_value_totals(plays, ["season", "team"])
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+HALF_INNING_SCORES_SQL = with_ctes(CURRENT_PITCHES_CTE) + """
+SELECT game_pk AS gameid, inning, inning_topbot, max(post_bat_score) AS inning_max_score
+FROM cur GROUP BY ALL"""
+
+RUN_EXPECTANCY_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT outs_before, basecode_before, re FROM re"""
+
+STARTING_RUN_EXPECTANCY_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT event_type, starting_re FROM vals"""
+
+EVENT_RUNS_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT event_type, n, runs, ave_runs FROM vals"""
+
+RUN_VALUES_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT event_type, n, runs, ave_runs, starting_re, run_value FROM vals"""
+
+RUN_EXPECTANCY_BY_SEASON_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur", by="season,")) + """
+SELECT CAST(season AS INTEGER) AS season, outs_before, basecode_before, re FROM re"""
+
+RUN_VALUES_BY_SEASON_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur", by="season,")) + """
+SELECT CAST(season AS INTEGER) AS season, event_type, n, ave_runs, starting_re, run_value FROM vals"""
+
+EVENT_STATE_COUNTS_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""
+SELECT outs_when_up AS outs_before, {BASECODE_SQL} AS basecode_before, events AS event_type,
+       count(*) AS n
+FROM cur WHERE {SAMPLE_SQL} GROUP BY ALL"""
+
+PLAYS_PER_HALF_INNING_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""
+SELECT game_pk AS gameid, inning, inning_topbot, count(*) AS n
+FROM cur WHERE {SAMPLE_SQL} GROUP BY ALL"""
+
+LUMPED_EVENT_COUNTS_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""
+SELECT CASE
+         WHEN events LIKE '%caught_stealing%' THEN 'caught_stealing'
+         WHEN events LIKE '%pickoff%' THEN 'pickoff'
+         WHEN events LIKE '%fielders!_choice%' ESCAPE '!' OR events LIKE '%field!_out%' ESCAPE '!'
+           OR events LIKE '%force!_out%' ESCAPE '!' OR events LIKE '%double!_play%' ESCAPE '!'
+           OR events LIKE '%other!_out%' ESCAPE '!' THEN 'Out (on batted ball)'
+         ELSE events END AS event_group,
+       count(*) AS n
+FROM cur WHERE {SAMPLE_SQL} GROUP BY ALL"""
+
+HALF_INNING_RUN_DISTRIBUTION_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""
+, halves AS (
+  SELECT game_pk, inning, inning_topbot,
+         max(post_bat_score) - min(bat_score) AS runs,
+         bool_or(coalesce({SAMPLE_SQL}, false)) AS sampled
+  FROM cur GROUP BY ALL)
+SELECT runs, count(*) AS half_innings FROM halves WHERE sampled GROUP BY ALL"""
+
+PLAY_RUN_VALUES_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT p.game_pk AS gameid, p.at_bat_number AS pa_number, p.pitch_number, p.events AS event_type,
+       p.outs_before, p.basecode_before, p.rest, r.re, v.run_value
+FROM plays p JOIN re r USING (outs_before, basecode_before)
+JOIN vals v ON v.event_type = p.events"""
+
+
+def _totals_sql(keys: str, group: str) -> str:
+    return with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + f"""
+SELECT {keys}, count(*) AS plays, sum(v.run_value) AS run_value_total
+FROM plays p JOIN vals v ON v.event_type = p.events GROUP BY {group}"""
+
+
+PITCHER_RUN_VALUE_TOTALS_SQL = _totals_sql("p.pitcher AS pitcherid", "p.pitcher")
+BATTER_RUN_VALUE_TOTALS_SQL = _totals_sql("p.batter AS batterid", "p.batter")
+TEAM_RUN_VALUES_BY_SEASON_SQL = _totals_sql(
+    "CAST(p.season AS INTEGER) AS season, "
+    "CASE p.inning_topbot WHEN 'Top' THEN p.away_team WHEN 'Bot' THEN p.home_team END AS team",
+    "1, 2",
+)

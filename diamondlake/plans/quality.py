@@ -46,3 +46,74 @@ def window_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download attempts per season, week and team."""
     t = raw_tables(spark, data_dir)
     return Q.window_fetch_status(t[FETCH_LOG], t[PITCH_LOG])
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+QUARANTINE_PITCHES_SQL = """
+SELECT game_pk, at_bat_number, pitch_number, fetch_id, rule FROM (
+  SELECT *, 'game_type' AS rule FROM pitch_log
+    WHERE game_type IS NULL OR game_type NOT IN ('E', 'S', 'R', 'F', 'D', 'L', 'W')
+  UNION ALL
+  SELECT *, 'post_bat_score' FROM pitch_log
+    WHERE post_bat_score IS NULL OR post_bat_score < bat_score
+  UNION ALL
+  SELECT *, 'outs_when_up' FROM pitch_log
+    WHERE outs_when_up IS NULL OR outs_when_up NOT BETWEEN 0 AND 2
+  UNION ALL
+  SELECT *, 'inning_topbot' FROM pitch_log
+    WHERE inning_topbot IS NULL OR inning_topbot NOT IN ('Top', 'Bot'))"""
+
+UNREGISTERED_PITCHERS_SQL = """
+SELECT pitcher, count(*) AS pitches FROM pitch_log p
+WHERE NOT EXISTS (SELECT 1 FROM person_register r WHERE r.key_mlbam = p.pitcher)
+GROUP BY pitcher"""
+
+REGISTER_CONFLICTS_SQL = """
+SELECT key_mlbam, count(*) AS persons FROM person_register
+WHERE key_mlbam IS NOT NULL GROUP BY key_mlbam HAVING count(*) >= 2"""
+
+REFETCH_CORRECTIONS_SQL = """
+WITH stamped AS (
+  SELECT p.game_pk, p.at_bat_number, p.pitch_number, p.events, p.fetch_id, f.requested_at
+  FROM pitch_log p LEFT JOIN fetch_log f ON p.fetch_id = f.fetch_id),
+changed AS (
+  SELECT game_pk, at_bat_number, pitch_number FROM stamped GROUP BY ALL
+  HAVING count(DISTINCT events) + max(CASE WHEN events IS NULL THEN 1 ELSE 0 END) > 1),
+ordered AS (
+  SELECT s.*,
+    row_number() OVER (PARTITION BY s.game_pk, s.at_bat_number, s.pitch_number
+                       ORDER BY requested_at, fetch_id) AS first_rank,
+    row_number() OVER (PARTITION BY s.game_pk, s.at_bat_number, s.pitch_number
+                       ORDER BY requested_at DESC, fetch_id DESC) AS last_rank,
+    count(DISTINCT fetch_id) OVER (PARTITION BY s.game_pk, s.at_bat_number, s.pitch_number)
+      AS downloads
+  FROM stamped s JOIN changed USING (game_pk, at_bat_number, pitch_number))
+SELECT game_pk, at_bat_number, pitch_number,
+       max(events) FILTER (WHERE first_rank = 1) AS first_events,
+       max(events) FILTER (WHERE last_rank = 1) AS current_events,
+       max(downloads) AS downloads
+FROM ordered GROUP BY ALL"""
+
+DUPLICATE_DOWNLOADS_SQL = """
+WITH copies AS (SELECT *, count(*) AS copies FROM pitch_log GROUP BY ALL)
+SELECT fetch_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM copies GROUP BY fetch_id HAVING max(copies) >= 2"""
+
+PITCHER_NAMES_SQL = """
+WITH pitchers AS (SELECT DISTINCT pitcher AS pitcherid FROM pitch_log)
+SELECT p.pitcherid, coalesce(r.name_first, 'NA') || ' ' || coalesce(r.name_last, 'NA') AS Name
+FROM pitchers p LEFT JOIN person_register r ON r.key_mlbam = p.pitcherid"""
+
+WINDOW_FETCH_STATUS_SQL = """
+WITH landed AS (SELECT fetch_id, count(*) AS n FROM pitch_log GROUP BY fetch_id),
+ranked AS (
+  SELECT f.*, row_number() OVER (PARTITION BY season, week, team
+                                 ORDER BY requested_at DESC, fetch_id DESC) AS latest
+  FROM fetch_log f)
+SELECT r.season, r.week, r.team, count(*) AS attempts,
+       count(*) FILTER (WHERE r.status = 'error') AS errors,
+       max(r.status) FILTER (WHERE r.latest = 1) AS last_status,
+       CAST(coalesce(sum(l.n), 0) AS BIGINT) AS rows_landed
+FROM ranked r LEFT JOIN landed l ON l.fetch_id = r.fetch_id
+GROUP BY r.season, r.week, r.team"""

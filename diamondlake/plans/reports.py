@@ -13,7 +13,14 @@ from diamondlake.operators import reports as R
 from diamondlake.operators import two_k as K
 from diamondlake.operators.dedup import current_pitches
 from diamondlake.operators.normalize import normalize_pitches
-from diamondlake.plans.common import current_plays, register
+from diamondlake.plans.common import (
+    CURRENT_PITCHES_CTE,
+    current_plays,
+    plays_ctes,
+    register,
+    with_ctes,
+)
+from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL
 from diamondlake.session import scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import with_season
@@ -100,3 +107,22 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 def season_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole season job with its outputs in a fresh folder of the shared scratch space."""
     return season_analysis(spark, data_dir, scratch_path(spark, "season_analysis"))
+
+
+# Reference SQL (DuckDB) stating what each stored report holds. Rounding is half to even.
+
+RUN_EXPECTANCY_REPORT_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT outs_before AS Outs_Before, basecode_before AS Base_State,
+       round_even(re, 2) + 0.0 AS Run_Expectancy
+FROM re"""
+
+RUN_VALUES_REPORT_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
+SELECT event_type AS Event, n, runs AS Runs, round_even(ave_runs, 2) + 0.0 AS Average_Runs,
+       round_even(starting_re, 2) + 0.0 AS Starting_RE, round_even(run_value, 2) + 0.0 AS Run_Value
+FROM vals"""
+
+RUN_VALUE_COMPARISON_REPORT_SQL = """
+SELECT event_type AS Event, round_even(run_value, 2) + 0.0 AS Run_Value,
+       round_even(run_value_2K, 2) + 0.0 AS Run_Value_End_at_2K
+FROM (""" + RUN_VALUE_COMPARISON_SQL + ")"
+

@@ -42,19 +42,28 @@ def write_pitches_csv(df: DataFrame, path: str, columns: list[str] | None = None
     df.select(*cols).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def as_missing(c: str) -> F.Column:
-    """The text of a field, with empty text and ``NA`` read as missing."""
+ARCHIVE_MISSING_TOKENS = ("", MISSING)
+
+
+def as_missing(c: str, tokens: tuple[str, ...] = ARCHIVE_MISSING_TOKENS) -> F.Column:
+    """The text of a field, with any of ``tokens`` read as missing."""
     col = F.col(c)
-    return F.when((col == "") | (col == MISSING), F.lit(None).cast("string")).otherwise(col)
+    if not tokens:
+        return col
+    return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
 
 
-def typed_by_name(text: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+def typed_by_name(
+    text: DataFrame,
+    types: dict[str, T.DataType],
+    tokens: tuple[str, ...] = ARCHIVE_MISSING_TOKENS,
+) -> DataFrame:
     """Cast text columns to declared types by name; unknown columns stay text."""
     declared = [c for c in types if c in text.columns]
     others = [c for c in text.columns if c not in types]
     return text.select(
-        *[as_missing(c).try_cast(types[c]).alias(c) for c in declared],
-        *[as_missing(c).alias(c) for c in others],
+        *[as_missing(c, tokens).try_cast(types[c]).alias(c) for c in declared],
+        *[as_missing(c, tokens).alias(c) for c in others],
     )
 
 
