@@ -11,19 +11,27 @@ from diamondlake.operators.leaders import attach_player_names
 from diamondlake.schema import FETCH_ID, PITCH_KEY
 from diamondlake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-# Rules a raw pitch must satisfy for the analysis; each name is the column it tests.
-PITCH_RULES: dict[str, Column] = {
-    "game_type": F.col("game_type").isNull() | ~F.col("game_type").isin(*GAME_TYPE_LABELS),
-    "post_bat_score": F.col("post_bat_score").isNull()
-    | F.coalesce(F.col("post_bat_score") < F.col("bat_score"), F.lit(False)),
-    "outs_when_up": F.col("outs_when_up").isNull() | ~F.col("outs_when_up").between(0, 2),
-    "inning_topbot": F.col("inning_topbot").isNull() | ~F.col("inning_topbot").isin("Top", "Bot"),
-}
+
+def pitch_rules() -> dict[str, Column]:
+    """Rules a raw pitch must satisfy for the analysis; each is named for the column it tests.
+
+    Each predicate is true when the row breaks the rule.
+    """
+    return {
+        "game_type": F.col("game_type").isNull() | ~F.col("game_type").isin(*GAME_TYPE_LABELS),
+        "post_bat_score": F.col("post_bat_score").isNull()
+        | F.coalesce(F.col("post_bat_score") < F.col("bat_score"), F.lit(False)),
+        "outs_when_up": F.col("outs_when_up").isNull() | ~F.col("outs_when_up").between(0, 2),
+        "inning_topbot": F.col("inning_topbot").isNull()
+        | ~F.col("inning_topbot").isin("Top", "Bot"),
+    }
 
 
 def broken_rules() -> Column:
     """Array of the names of the rules a row breaks, empty for a valid row."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in PITCH_RULES.items()]))
+    return F.array_compact(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in pitch_rules().items()])
+    )
 
 
 def split_valid(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,9 +26,19 @@ from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import with_season
 from diamondlake.sources.writers import read_table, write_by_season
 
-RE_ORDER = [F.col("Outs_Before"), F.col("Base_State")]
-RV_ORDER = E.run_value_order("Run_Value", "Average_Runs", "Event")
-COMPARISON_ORDER = [F.col("Run_Value").desc_nulls_last(), F.col("Event")]
+def re_order() -> list:
+    """State order: outs, then base state."""
+    return [F.col("Outs_Before"), F.col("Base_State")]
+
+
+def rv_order() -> list:
+    """Highest run value first, then highest mean runs, then event name."""
+    return E.run_value_order("Run_Value", "Average_Runs", "Event")
+
+
+def comparison_order() -> list:
+    """Highest standard run value first, then event name."""
+    return [F.col("Run_Value").desc_nulls_last(), F.col("Event")]
 
 
 def _stored(spark: SparkSession, report: DataFrame, path: str, order: list) -> DataFrame:
@@ -37,15 +47,15 @@ def _stored(spark: SparkSession, report: DataFrame, path: str, order: list) -> D
 
 
 def run_expectancy_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(E.run_expectancy(plays), R.RUN_EXPECTANCY_REPORT, RE_ORDER)
+    return R.report_table(E.run_expectancy(plays), R.RUN_EXPECTANCY_REPORT, re_order())
 
 
 def run_values_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(E.run_values(plays), R.RUN_VALUES_REPORT, RV_ORDER)
+    return R.report_table(E.run_values(plays), R.RUN_VALUES_REPORT, rv_order())
 
 
 def comparison_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(K.run_value_comparison(plays), R.COMPARISON_REPORT, COMPARISON_ORDER)
+    return R.report_table(K.run_value_comparison(plays), R.COMPARISON_REPORT, comparison_order())
 
 
 def leaders_report(plays: DataFrame, names: DataFrame) -> DataFrame:
@@ -55,19 +65,19 @@ def leaders_report(plays: DataFrame, names: DataFrame) -> DataFrame:
 def run_expectancy_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled run expectancy matrix, stored and read back in state order."""
     report = run_expectancy_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_expectancy_report"), RE_ORDER)
+    return _stored(spark, report, scratch_path(spark, "run_expectancy_report"), re_order())
 
 
 def run_values_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled run value table, stored and read back highest value first."""
     report = run_values_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_values_report"), RV_ORDER)
+    return _stored(spark, report, scratch_path(spark, "run_values_report"), rv_order())
 
 
 def run_value_comparison_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled standard against two-K run values, stored and read back."""
     report = comparison_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_value_comparison_report"), COMPARISON_ORDER)
+    return _stored(spark, report, scratch_path(spark, "run_value_comparison_report"), comparison_order())
 
 
 def two_k_leaders_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +107,9 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     write_by_season(plays, plays_path)
     stored = read_table(spark, plays_path)
     names = register(spark, data_dir)
-    R.write_report(run_expectancy_report(stored), os.path.join(out_dir, "run_expectancy_report"), order=RE_ORDER)
-    R.write_report(run_values_report(stored), os.path.join(out_dir, "run_values_report"), order=RV_ORDER)
-    R.write_report(comparison_report(stored), os.path.join(out_dir, "run_value_comparison_report"), order=COMPARISON_ORDER)
+    R.write_report(run_expectancy_report(stored), os.path.join(out_dir, "run_expectancy_report"), order=re_order())
+    R.write_report(run_values_report(stored), os.path.join(out_dir, "run_values_report"), order=rv_order())
+    R.write_report(comparison_report(stored), os.path.join(out_dir, "run_value_comparison_report"), order=comparison_order())
     R.write_report(leaders_report(stored, names), os.path.join(out_dir, "two_k_leaders_report"))
     return K.run_value_comparison(stored)
 
