@@ -37,16 +37,18 @@ def landed_pitch_stream(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed pitch files under ``folder`` (matching ``pattern``) as a stream.
+    """Landed pitch files anywhere under ``folder`` (matching ``pattern``) as a stream.
 
-    The schema is taken from the files present unless given; streaming file sources
-    need it up front.
+    Sub-folders are searched too, without reading folder names as partition values. The
+    schema is taken from the files present unless given; streaming file sources need it
+    up front.
     """
-    reader = spark.readStream.option("pathGlobFilter", pattern)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    reader = spark.readStream.options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        schema = spark.read.options(**options).parquet(folder).schema
     return reader.schema(schema).parquet(folder)
 
 
