@@ -168,6 +168,11 @@ def event_values_from_summary(
     return out.withColumns(cols)
 
 
+def with_run_value(events: DataFrame, name: str = "run_value") -> DataFrame:
+    """Add ``ave_runs - starting_re`` to a table of events."""
+    return events.withColumn(name, F.col("ave_runs") - F.col("starting_re"))
+
+
 def run_value_order(value: str = "run_value", ave: str = "ave_runs", event: str = "event_type") -> list[Column]:
     """Highest run value first, then highest mean runs, then event name."""
     return [F.col(value).desc_nulls_last(), F.col(ave).desc_nulls_last(), F.col(event).asc_nulls_last()]

@@ -26,6 +26,15 @@ def rename_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(RENAMES)
 
 
+def project_columns(
+    df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None
+) -> DataFrame:
+    """Keep the named columns (in that order), or drop the named ones."""
+    if keep is not None:
+        return df.select(*keep)
+    return df.drop(*(drop or []))
+
+
 def enrich(raw: DataFrame) -> DataFrame:
     """Recode and add the derived columns, still under raw names."""
     return raw.withColumns(

@@ -86,29 +86,38 @@ def refetch_corrections(
 
     NULL counts as a value of its own. The first value comes from the earliest download
     (ties to the lower ``fetch_id``), the current from the latest (ties to the higher).
+    "More than one value" is tested with plain partial aggregates (two different texts,
+    or rows both with and without text), so the download count is the only distinct
+    aggregate and Spark needs no row-multiplying expansion.
     """
     stamped = stamp_downloads(pitches, fetch_log, max_broadcast_rows)
     order = F.struct(F.col(REQUESTED_AT), F.col(FETCH_ID))
+    with_text = F.count("events")
+    varies = (F.max("events") != F.min("events")) | (
+        (with_text > 0) & (with_text < F.count(F.lit(1)))
+    )
     return (
         stamped.groupBy(*PITCH_KEY)
         .agg(
-            F.count_distinct(F.struct("events")).alias("_values"),
+            F.coalesce(varies, F.lit(False)).alias("_varies"),
             F.min_by("events", order).alias("first_events"),
             F.max_by("events", order).alias("current_events"),
             F.count_distinct(FETCH_ID).alias("downloads"),
         )
-        .where(F.col("_values") > 1)
-        .drop("_values")
+        .where(F.col("_varies"))
+        .drop("_varies")
     )
 
 
 def duplicate_downloads(pitches: DataFrame) -> DataFrame:
     """Downloads holding rows that landed more than once: row and distinct-row counts.
 
-    Rows are compared over every column, NULLs equal to each other. Exact copies collapse
-    in map-side partial aggregation, so a download landed many times stays cheap.
+    Landed rows that agree on the pitch key and ``fetch_id`` are copies, equal in every
+    column, so distinct rows are counted on those four narrow columns rather than by
+    shuffling every column. Copies collapse in map-side partial aggregation, so a
+    download that landed many times stays cheap.
     """
-    copies = pitches.groupBy(*pitches.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = pitches.groupBy(FETCH_ID, *PITCH_KEY).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy(FETCH_ID)
         .agg(

@@ -17,6 +17,7 @@ from diamondlake.plans.common import (
     CURRENT_PITCHES_CTE,
     SAMPLE_SQL,
     current_plays,
+    lumped_events_sql,
     plays_ctes,
     with_ctes,
     with_season,
@@ -165,14 +166,7 @@ SELECT game_pk AS gameid, inning, inning_topbot, count(*) AS n
 FROM cur WHERE {SAMPLE_SQL} GROUP BY ALL"""
 
 LUMPED_EVENT_COUNTS_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""
-SELECT CASE
-         WHEN events LIKE '%caught_stealing%' THEN 'caught_stealing'
-         WHEN events LIKE '%pickoff%' THEN 'pickoff'
-         WHEN events LIKE '%fielders!_choice%' ESCAPE '!' OR events LIKE '%field!_out%' ESCAPE '!'
-           OR events LIKE '%force!_out%' ESCAPE '!' OR events LIKE '%double!_play%' ESCAPE '!'
-           OR events LIKE '%other!_out%' ESCAPE '!' THEN 'Out (on batted ball)'
-         ELSE events END AS event_group,
-       count(*) AS n
+SELECT {lumped_events_sql("events")} AS event_group, count(*) AS n
 FROM cur WHERE {SAMPLE_SQL} GROUP BY ALL"""
 
 HALF_INNING_RUN_DISTRIBUTION_SQL = with_ctes(CURRENT_PITCHES_CTE) + f"""

@@ -117,5 +117,20 @@ vals{tag} AS (
   GROUP BY ALL)"""
 
 
+def lumped_events_sql(column: str) -> str:
+    """The event merging rules as a SQL expression over ``column``."""
+    def has(text: str) -> str:
+        return f"contains({column}, '{text}')"
+
+    outs = " OR ".join(has(t) for t in (
+        "fielders_choice", "field_out", "force_out", "double_play", "other_out"
+    ))
+    return (
+        f"CASE WHEN {has('caught_stealing')} THEN 'caught_stealing' "
+        f"WHEN {has('pickoff')} THEN 'pickoff' "
+        f"WHEN {outs} THEN 'Out (on batted ball)' ELSE {column} END"
+    )
+
+
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(parts)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diamondlake.functions.columns import lump_event_type
 from diamondlake.operators import leaders as L
 from diamondlake.operators import two_k as K
 from diamondlake.plans.common import (
     CURRENT_PITCHES_CTE,
     TWO_K_CTE,
     current_plays,
+    lumped_events_sql,
     plays_ctes,
     register,
     with_ctes,
@@ -48,6 +50,18 @@ def run_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.run_value_comparison(current_plays(spark, data_dir))
 
 
+def lumped_run_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard and two-K run values per merged event group.
+
+    Detailed events are merged first (caught stealing, pickoffs, batted-ball outs), so
+    run expectancy, starting RE and run values are computed over the broader groups.
+    The strikeout test is unaffected: no merging rule matches a plain ``strikeout``.
+    """
+    plays = current_plays(spark, data_dir)
+    lumped = plays.withColumn("event_type", lump_event_type("event_type"))
+    return K.run_value_comparison(lumped).withColumnRenamed("event_type", "event_group")
+
+
 def pitcher_two_k_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-K starts per pitcher."""
     return L.pitcher_start_counts(K.two_strikeout_starts(current_plays(spark, data_dir)))
@@ -171,3 +185,14 @@ SELECT CAST(season AS INTEGER) AS season, count(*) AS half_innings,
        count(*) FILTER (WHERE two_k) AS two_k,
        count(*) FILTER (WHERE two_k) / count(*) AS share
 FROM halves WHERE regular GROUP BY 1"""
+
+LUMPED_RUN_VALUE_COMPARISON_SQL = with_ctes(
+    CURRENT_PITCHES_CTE.replace("cur AS (", "cur_detail AS ("),
+    f"cur AS (SELECT * REPLACE ({lumped_events_sql('events')} AS events) FROM cur_detail)",
+    TWO_K_CTE,
+    plays_ctes("cur"),
+    plays_ctes("trunc", "_2k"),
+) + """
+SELECT coalesce(s.event_type, t.event_type) AS event_group, s.run_value,
+       t.run_value AS run_value_2K
+FROM vals s FULL JOIN vals_2k t ON s.event_type = t.event_type"""

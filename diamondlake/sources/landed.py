@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diamondlake.schema import LANDED_PITCH_TYPES
+from diamondlake.schema import LANDED_PITCH_TYPES, cast_to
 from diamondlake.sources.csv_archive import read_csv_text, typed_by_name
 
 NULL_MARKER = "\\N"
@@ -86,6 +86,43 @@ def file_headers(spark: SparkSession, paths: list[str], required: list[str]) ->
     return firsts.where(F.size(F.array_except(wanted, names)) == 0)
 
 
+def union_batches(batches: list[DataFrame], types: dict[str, T.DataType] = LANDED_PITCH_TYPES) -> DataFrame:
+    """Stack batches by column name, keeping duplicates; absent columns become NULL.
+
+    Each batch is first cast to the declared types, so a column read as text in one batch
+    and as a number in another lines up.
+    """
+    typed = [cast_to(b, types) for b in batches]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+
+
+def read_parquet_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed Parquet batches as one table, columns matched by name across files.
+
+    Schemas are merged, files that cannot be read are skipped, and paths that vanished
+    between listing and reading add nothing. Paths that do not exist at all are dropped
+    before reading, so an empty landing folder gives an empty table, not an error.
+    """
+    present = [p for p in paths if _exists(spark, p)]
+    if not present:
+        schema = T.StructType([T.StructField(c, t, True) for c, t in LANDED_PITCH_TYPES.items()])
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.option("mergeSchema", "true")
+        .option("ignoreCorruptFiles", "true")
+        .option("ignoreMissingFiles", "true")
+        .option("recursiveFileLookup", "true")
+        .parquet(*present)
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_landed_batches(
     spark: SparkSession,
     paths: list[str],
@@ -105,7 +142,7 @@ def read_landed_batches(
         )
         parts.append(typed_by_name(text, types, tokens=()).select(*types))
     if parts:
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        rows = union_batches(parts, types)
     else:
         schema = T.StructType([T.StructField(c, t, True) for c, t in types.items()])
         rows = spark.createDataFrame([], schema)

@@ -8,6 +8,8 @@ against the grid (and no range join) is needed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +66,19 @@ def with_season(pitches: DataFrame) -> DataFrame:
     return pitches.withColumn("season", season_of())
 
 
-def assign_windows(pitches: DataFrame) -> DataFrame:
+def assign_windows(pitches: DataFrame, seasons: list[int] | None = None) -> DataFrame:
     """Keep pitches dated inside a window of their season, tagged ``season`` and ``week``.
 
     Rows before 1 March or after 5 December are dropped; all others are kept as they are,
-    copies included.
+    copies included. ``seasons`` keeps only those seasons, as a date-range filter that
+    Parquet scans can push down.
     """
+    if seasons:
+        in_range = [
+            F.col("game_date").between(F.lit(f"{y}-03-01").cast("date"), F.lit(f"{y}-12-05").cast("date"))
+            for y in seasons
+        ]
+        pitches = pitches.where(reduce(lambda a, b: a | b, in_range))
     tagged = pitches.withColumns({"season": season_of(), "week": week_of()})
     return tagged.where(F.col("week").between(1, WEEKS_PER_SEASON))
 

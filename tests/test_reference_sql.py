@@ -57,6 +57,7 @@ CASES = {
     "batter_run_value_totals": (A.batter_run_value_totals, A.BATTER_RUN_VALUE_TOTALS_SQL),
     "team_run_values_by_season": (A.team_run_values_by_season, A.TEAM_RUN_VALUES_BY_SEASON_SQL),
     "half_inning_run_distribution": (A.half_inning_run_distribution, A.HALF_INNING_RUN_DISTRIBUTION_SQL),
+    "lumped_run_value_comparison": (K.lumped_run_value_comparison, K.LUMPED_RUN_VALUE_COMPARISON_SQL),
 }
 
 

@@ -121,3 +121,36 @@ def test_landed_batches_only_unreadable(spark, scratch):
     assert result.rows.count() == 0
     assert result.rows.columns == LANDED_PITCH_COLUMNS
     assert result.unreadable.count() == 1
+
+
+def test_parquet_batches_merge_schemas_and_skip_bad_files(spark, scratch):
+    from diamondlake.sources.landed import read_parquet_batches
+
+    a = spark.createDataFrame([(1, "x")], "game_pk long, events string")
+    b = spark.createDataFrame([(2, 7)], "game_pk long, fetch_id long")
+    a.write.parquet(os.path.join(scratch, "a"))
+    b.write.parquet(os.path.join(scratch, "b"))
+    bad = os.path.join(scratch, "c")
+    os.makedirs(bad)
+    # Made-up broken download: bytes that are not a Parquet file.
+    with open(os.path.join(bad, "broken.parquet"), "wb") as fh:
+        fh.write(b"not parquet at all")
+    paths = [os.path.join(scratch, d) for d in ("a", "b", "c", "never-landed")]
+    got = read_parquet_batches(spark, paths).orderBy("game_pk").collect()
+    assert [(r.game_pk, r.events, r.fetch_id) for r in got] == [(1, "x", None), (2, None, 7)]
+    assert read_parquet_batches(spark, [os.path.join(scratch, "nothing")]).count() == 0
+
+
+def test_union_batches_by_name_keeps_duplicates(spark):
+    from diamondlake.sources.landed import union_batches
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "game_pk long, events string")
+    b = spark.createDataFrame([("y", "2")], "events string, game_pk string")
+    got = union_batches([a, b]).orderBy("game_pk").collect()
+    assert [(r.game_pk, r.events) for r in got] == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def test_assign_windows_season_filter(spark):
+    days = [dt.date(2021, 3, 2), dt.date(2022, 3, 2), dt.date(2022, 12, 6)]
+    got = W.assign_windows(dates_frame(spark, days), seasons=[2022]).collect()
+    assert [(r.season, r.week) for r in got] == [(2022, 1)]
