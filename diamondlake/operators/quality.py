@@ -51,6 +51,17 @@ def quarantine_pitches(pitches: DataFrame) -> DataFrame:
     return split_valid(pitches)[1]
 
 
+def write_validated(pitches: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Store the rows that break no rule, and the broken rows with their rule names.
+
+    Both outputs are replaced on every run. The rule flags are computed once per write
+    from the same input, so the two tables partition the landed rows exactly.
+    """
+    valid, quarantined = split_valid(pitches)
+    valid.write.mode("overwrite").parquet(clean_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+
+
 def registered_ids(register: DataFrame) -> DataFrame:
     """Distinct non-NULL register ids."""
     return register.where(F.col("key_mlbam").isNotNull()).select("key_mlbam").distinct()

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from diamondlake.operators import quality as Q
 from diamondlake.plans.common import raw_tables
+from diamondlake.session import scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PERSON_REGISTER, PITCH_LOG
 
 
 def quarantine_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw pitch rows that break a rule the analysis relies on, one row per rule."""
-    return Q.quarantine_pitches(raw_tables(spark, data_dir)[PITCH_LOG])
+    """Raw pitch rows that break a rule the analysis relies on, one row per rule.
+
+    The valid rows are stored as the clean table and the broken ones as the quarantine
+    table (in a fresh folder of the shared scratch space); the stored quarantine table is
+    returned.
+    """
+    root = scratch_path(spark, "validated_pitches")
+    clean, quarantine = os.path.join(root, "clean"), os.path.join(root, "quarantine")
+    Q.write_validated(raw_tables(spark, data_dir)[PITCH_LOG], clean, quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def unregistered_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,16 @@ def test_reports_come_in_report_order(spark, small_dir):
     states = [tuple(r) for r in R.run_expectancy_report_query(spark, small_dir).select(
         "Outs_Before", "Base_State").collect()]
     assert states == sorted(states)
+
+
+def test_validation_splits_rows_exactly(spark, odd_dir, scratch):
+    from diamondlake.operators.quality import write_validated
+    from diamondlake.sources.tables import PITCH_LOG, load_tables
+
+    pitches = load_tables(spark, odd_dir)[PITCH_LOG]
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    write_validated(pitches, clean, quarantine)
+    broken = spark.read.parquet(quarantine)
+    kept = spark.read.parquet(clean)
+    broken_rows = broken.select("game_pk", "at_bat_number", "pitch_number", "fetch_id").distinct()
+    assert kept.count() + pitches.join(broken_rows, list(broken_rows.columns), "left_semi").count() == pitches.count()
