@@ -7,11 +7,11 @@ different orders, and a failed download may leave a file that cannot be read at
 1. finds every file's header in one distributed pass over the text (files that cannot
    be decompressed or read are skipped there, and a first line that does not name every
    declared column marks a file as unreadable);
-2. groups files by header layout, reads each group with its own header and casts the
-   columns by name, then stacks the groups by name;
+2. reads the files once per distinct header layout, each read keeping only the files with
+   that header, casts the columns by name, then stacks the layouts by name;
 3. lists the unreadable files instead of failing the job.
 
-Only the distinct header layouts and their file lists reach the driver, never rows.
+Only the distinct header layouts reach the driver, never rows or file lists.
 Missing values are written as ``\\N``, so empty text and missing text stay distinct.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondlake.schema import LANDED_PITCH_TYPES, cast_to
-from diamondlake.sources.csv_archive import read_csv_text, typed_by_name
+from diamondlake.sources.csv_archive import CSV_READ_OPTIONS, typed_by_name
 
 NULL_MARKER = "\\N"
 
@@ -123,24 +123,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def header_names(header: str) -> list[str]:
+    """Column names of a CSV header line."""
+    return [name.strip('"') for name in header.split(",")]
+
+
+def read_layout(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    """Every file under ``paths`` whose header is exactly ``names``, as text columns.
+
+    With ``enforceSchema`` off, Spark checks each file's header against the given names
+    when it opens the file; a file with another header (or one that cannot be read)
+    fails that check at its first line and is skipped.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return (
+        spark.read.options(**CSV_READ_OPTIONS)
+        .options(
+            nullValue=NULL_MARKER,
+            enforceSchema="false",
+            ignoreCorruptFiles="true",
+            recursiveFileLookup="true",
+        )
+        .schema(schema)
+        .csv(paths)
+    )
+
+
 def read_landed_batches(
     spark: SparkSession,
     paths: list[str],
     types: dict[str, T.DataType] = LANDED_PITCH_TYPES,
 ) -> LandedBatches:
-    """Read landed CSV files by header name, skipping and listing unreadable files."""
+    """Read landed CSV files by header name, skipping and listing unreadable files.
+
+    Only the distinct header layouts reach the driver (a handful, however many files
+    landed); each layout is then read from all paths at once.
+    """
     headers = file_headers(spark, paths, list(types))
-    layouts = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    for layout in layouts:
-        text = read_csv_text(
-            spark,
-            list(layout["paths"]),
-            nullValue=NULL_MARKER,
-            ignoreCorruptFiles="true",
-            recursiveFileLookup="true",
-        )
-        parts.append(typed_by_name(text, types, tokens=()).select(*types))
+    layouts = [r["header"] for r in headers.select("header").distinct().collect()]
+    parts = [
+        typed_by_name(read_layout(spark, paths, header_names(h)), types, tokens=()).select(*types)
+        for h in layouts
+    ]
     if parts:
         rows = union_batches(parts, types)
     else:
