@@ -54,3 +54,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+MIB = 1024 * 1024
+
+
+def cluster_settings(
+    input_bytes: int,
+    total_cores: int,
+    read_fraction: float = 0.25,
+    target_partition_bytes: int = 256 * MIB,
+) -> dict[str, str]:
+    """Session settings sized for one run over ``input_bytes`` of landed Parquet.
+
+    The analysis reads about a quarter of the pitch columns (``read_fraction``), and the
+    two large shuffles move roughly that much data each. Shuffle partitions are sized so
+    each holds about ``target_partition_bytes`` (never fewer than two per core), and
+    adaptive execution coalesces small ones and splits skewed ones at run time. Scan
+    splits stay at 256 MiB so a task's input fits comfortably in executor memory.
+    Apply the result to a session builder with ``.config(key, value)``.
+    """
+    shuffle_bytes = int(input_bytes * read_fraction)
+    partitions = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * MIB),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

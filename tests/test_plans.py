@@ -58,3 +58,13 @@ def test_broadcast_only_within_bound(spark):
     small = spark.range(10)
     assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(broadcast_if_small(small, 9)._jdf.queryExecution().logical()).lower()
+
+
+def test_cluster_settings_scale_with_input():
+    from diamondlake.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3, total_cores=8)
+    large = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 102400
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
