@@ -2,8 +2,9 @@
 
 * ``stream_ingest_pitches``: the pitch log read as a stream into the keyed
   current-pitch table.
-* ``stream_run_values``: the same stream, refreshing the run value table after every
-  micro-batch, so late scorer corrections flow into the values.
+* ``stream_run_values``: the same stream, updating the run value table after every
+  micro-batch from the half-innings it changed, so late scorer corrections flow into the
+  values.
 
 Checkpoints and tables live under the session's shared checkpoint folder, or under the
 paths the caller gives.
@@ -15,31 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diamondlake.operators import expectancy as E
-from diamondlake.operators.normalize import normalize_pitches
 from diamondlake.plans.common import CURRENT_PITCHES_CTE, plays_ctes, with_ctes
 from diamondlake.session import scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
-from diamondlake.streaming.ingest import (
-    ingest_until_caught_up,
-    landed_pitch_stream,
-    read_current_table,
-    run_current_pitch_stream,
-)
-
-RUN_VALUE_COLUMNS = ["event_type", "n", "ave_runs", "starting_re", "run_value"]
-
-
-def refresh_run_values(spark: SparkSession, table_path: str, values_path: str) -> None:
-    """Recompute the run value table from the current pitches and replace it.
-
-    Run values are a statistic over all current plays, and a correction can move any
-    half-inning's closing score, so the table is recomputed from the keyed table (one
-    deduplicated row per pitch), not from the raw landed rows.
-    """
-    plays = normalize_pitches(read_current_table(spark, table_path))
-    values = E.run_values(plays).select(*RUN_VALUE_COLUMNS)
-    values.repartition(1).write.mode("overwrite").parquet(values_path)
+from diamondlake.streaming.ingest import ingest_until_caught_up, landed_pitch_stream
+from diamondlake.streaming.run_values import read_run_values, run_value_stream
 
 
 def stream_ingest_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,23 +36,18 @@ def stream_ingest_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the pitch log and keep the run value table current after every batch."""
+    """Stream the pitch log and keep the run value table current after every batch.
+
+    Only the half-innings a micro-batch changes are recomputed; see
+    ``diamondlake.streaming.run_values``.
+    """
     tables = load_tables(spark, data_dir)
     root = scratch_path(spark, "stream_run_values")
-    table_path = os.path.join(root, "table")
-    values_path = os.path.join(root, "run_values")
     landed = landed_pitch_stream(
         spark, data_dir, f"{PITCH_LOG}.parquet", tables[PITCH_LOG].schema
     )
-    query = run_current_pitch_stream(
-        landed,
-        tables[FETCH_LOG],
-        table_path,
-        os.path.join(root, "checkpoint"),
-        after_batch=lambda s, _: refresh_run_values(s, table_path, values_path),
-    )
-    query.awaitTermination()
-    return spark.read.parquet(values_path)
+    run_value_stream(landed, tables[FETCH_LOG], root).awaitTermination()
+    return read_run_values(spark, root)
 
 
 STREAM_RUN_VALUES_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from diamondlake.operators.dedup import current_pitches
@@ -71,3 +72,28 @@ def test_upserts_resume_after_stop_and_ignore_reapplied_downloads(spark, data_ro
     land(pitches.where(F.col("fetch_id") == ids[0]).coalesce(1), landing, "download-again")
     again = upsert_downloads(spark, landing, fetch_log, root)
     assert same_rows(again, expected)
+
+
+def test_run_values_stay_current_across_batches(spark, odd_dir, scratch):
+    from diamondlake.operators.expectancy import run_values
+    from diamondlake.operators.normalize import normalize_pitches
+    from diamondlake.streaming.run_values import read_run_values, run_value_stream
+
+    tables = load_tables(spark, odd_dir)
+    pitches, fetch_log = tables[PITCH_LOG], tables[FETCH_LOG]
+    landing = os.path.join(scratch, "landing")
+    root = os.path.join(scratch, "values")
+    parts = [pitches.where(F.col("fetch_id") % 2 == k) for k in (1, 0)]
+    for k, part in enumerate(parts):
+        land(part, landing, f"part-{k}")
+        stream = landed_pitch_stream(spark, landing, "*.parquet", pitches.schema)
+        run_value_stream(stream, fetch_log, root).awaitTermination()
+    got = {r.event_type: r for r in read_run_values(spark, root).collect()}
+    expected = run_values(normalize_pitches(current_pitches(pitches, fetch_log))).collect()
+    assert set(got) == {r.event_type for r in expected}
+    for r in expected:
+        g = got[r.event_type]
+        assert g.n == r.n
+        assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
+            (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
+        )
