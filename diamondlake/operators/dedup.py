@@ -22,6 +22,18 @@ def download_times(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.select(FETCH_ID, REQUESTED_AT)
 
 
+def prepared_download_times(
+    fetch_log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Download times, marked for broadcast when the log is within the size bound."""
+    return broadcast_if_small(download_times(fetch_log), max_broadcast_rows)
+
+
+def stamp_with(pitches: DataFrame, times: DataFrame) -> DataFrame:
+    """Add ``requested_at`` from prepared download times (see ``prepared_download_times``)."""
+    return pitches.join(times, FETCH_ID, "left").select(*pitches.columns, REQUESTED_AT)
+
+
 def stamp_downloads(
     pitches: DataFrame, fetch_log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
@@ -30,8 +42,7 @@ def stamp_downloads(
     ``fetch_id`` is unique in the download log, so the join never multiplies rows. The log
     is broadcast when its size is within the bound, otherwise joined by shuffle.
     """
-    times = broadcast_if_small(download_times(fetch_log), max_broadcast_rows)
-    return pitches.join(times, FETCH_ID, "left").select(*pitches.columns, REQUESTED_AT)
+    return stamp_with(pitches, prepared_download_times(fetch_log, max_broadcast_rows))
 
 
 def latest_first(*key: str) -> Window:

@@ -172,3 +172,18 @@ def read_landed_batches(
         rows = spark.createDataFrame([], schema)
     unreadable = landed_files(spark, paths).join(headers, "path", "left_anti")
     return LandedBatches(rows, unreadable)
+
+
+def read_batches(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> LandedBatches:
+    """Landed batches in ``fmt`` ("parquet" or "csv") as one table matched by column name.
+
+    A batch that cannot be read adds no rows and does not stop the job. For CSV the
+    unreadable files are listed; for Parquet they are skipped by the reader.
+    """
+    if fmt == "csv":
+        return read_landed_batches(spark, paths)
+    if fmt == "parquet":
+        rows = cast_to(read_parquet_batches(spark, paths), LANDED_PITCH_TYPES)
+        empty = spark.createDataFrame([], "path string")
+        return LandedBatches(rows, empty)
+    raise ValueError(f"unsupported batch format {fmt!r}")

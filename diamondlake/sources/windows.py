@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondlake.sources.landed import read_batches
+
 WEEKS_PER_SEASON = 40
 DAYS_PER_WEEK = 7
 FIRST_MONTH, FIRST_DAY = 3, 1
@@ -102,3 +104,14 @@ def window_row_counts(pitches: DataFrame, keep_empty: bool = True) -> DataFrame:
         .select("season", "week", F.coalesce("number_rows", F.lit(0)).cast("long").alias("number_rows"))
         .orderBy("season", "week")
     )
+
+
+def load_season(
+    spark: SparkSession, paths: list[str], seasons: list[int] | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """One season table from landed batches: read by column name, tagged with windows.
+
+    Batches that cannot be read are skipped; pitches outside the weekly grid (or outside
+    ``seasons``) are dropped; copies are kept for the deduplication step.
+    """
+    return assign_windows(read_batches(spark, paths, fmt).rows, seasons)

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondlake.operators.dedup import prepared_download_times, stamp_with
 from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS
 from diamondlake.streaming.ingest import (
     BATCH_ID,
@@ -28,16 +29,19 @@ from diamondlake.streaming.ingest import (
     read_current_table,
     write_changes,
 )
-from diamondlake.operators.dedup import stamp_downloads
 
 TABLE = "table"
 APPLIED = "applied"
 CHECKPOINT = "checkpoint"
 
 
-def apply_download_batch(batch: DataFrame, fetch_log: DataFrame, root: str, batch_id: int) -> None:
-    """Upsert one micro-batch of landed rows and record the downloads it applied."""
-    stamped = stamp_downloads(batch, fetch_log)
+def apply_download_batch(batch: DataFrame, times: DataFrame, root: str, batch_id: int) -> None:
+    """Upsert one micro-batch of landed rows and record the downloads it applied.
+
+    ``times`` are the prepared download times (``prepared_download_times``), decided
+    once per run rather than once per micro-batch.
+    """
+    stamped = stamp_with(batch, times)
     write_changes(latest_versions(stamped, LANDED_PITCH_COLUMNS), os.path.join(root, TABLE), batch_id)
     (
         batch.select(FETCH_ID)
@@ -67,9 +71,10 @@ def upsert_downloads(
     landed = landed_pitch_stream(
         spark, landed_folder, "*.parquet", max_files_per_trigger=downloads_per_batch
     )
+    times = prepared_download_times(fetch_log)
     writer = (
         landed.writeStream.foreachBatch(
-            lambda batch, batch_id: apply_download_batch(batch, fetch_log, root, batch_id)
+            lambda batch, batch_id: apply_download_batch(batch, times, root, batch_id)
         )
         .option("checkpointLocation", os.path.join(root, CHECKPOINT))
         .trigger(availableNow=True)

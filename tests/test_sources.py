@@ -154,3 +154,16 @@ def test_assign_windows_season_filter(spark):
     days = [dt.date(2021, 3, 2), dt.date(2022, 3, 2), dt.date(2022, 12, 6)]
     got = W.assign_windows(dates_frame(spark, days), seasons=[2022]).collect()
     assert [(r.season, r.week) for r in got] == [(2022, 1)]
+
+
+def test_load_season_from_parquet_batches(spark, small_dir, scratch):
+    pitches = spark.read.parquet(f"{small_dir}/pitch_log.parquet")
+    first = pitches.where(F.col("fetch_id") % 2 == 0)
+    second = pitches.where(F.col("fetch_id") % 2 == 1).select(*reversed(pitches.columns))
+    first.write.parquet(os.path.join(scratch, "b1"))
+    second.write.parquet(os.path.join(scratch, "b2"))
+    season = W.load_season(spark, [os.path.join(scratch, "b1"), os.path.join(scratch, "b2")])
+    expected = W.assign_windows(pitches)
+    assert season.count() == expected.count()
+    cols = ["game_pk", "at_bat_number", "pitch_number", "fetch_id", "season", "week"]
+    assert season.select(*cols).exceptAll(expected.select(*cols)).count() == 0
