@@ -12,6 +12,8 @@ from diamondlake.sources.tables import (
     PERSON_REGISTER,
     PITCH_LOG,
     load_tables,
+    read_fetch_log,
+    read_pitch_log,
     read_player_register,
     table_path,
 )
@@ -23,8 +25,9 @@ def current_plays(spark: SparkSession, data_dir: str, extra: dict | None = None)
     ``extra`` adds raw-column expressions before cleaning (for example the batting team
     under its stored code); they pass through the cleaning unchanged.
     """
-    tables = load_tables(spark, data_dir)
-    current = current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])
+    pitches = read_pitch_log(spark, table_path(data_dir, PITCH_LOG))
+    downloads = read_fetch_log(spark, table_path(data_dir, FETCH_LOG))
+    current = current_pitches(pitches, downloads)
     if extra:
         current = current.withColumns(extra)
     return normalize_pitches(current)

@@ -11,7 +11,7 @@ different orders, and a failed download may leave a file that cannot be read at
    that header, casts the columns by name, then stacks the layouts by name;
 3. lists the unreadable files instead of failing the job.
 
-Only the distinct header layouts reach the driver, never rows or file lists.
+Only the distinct header layouts reach the Spark driver, never rows or file lists.
 Missing values are written as ``\\N``, so empty text and missing text stay distinct.
 """
 
@@ -156,7 +156,7 @@ def read_landed_batches(
 ) -> LandedBatches:
     """Read landed CSV files by header name, skipping and listing unreadable files.
 
-    Only the distinct header layouts reach the driver (a handful, however many files
+    Only the distinct header layouts reach the Spark driver (a handful, however many files
     landed); each layout is then read from all paths at once.
     """
     headers = file_headers(spark, paths, list(types))
