@@ -85,12 +85,6 @@ def ranked_within(df: DataFrame, by: Sequence[str], order: list[Column], k: int)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def event_value_weights(plays: DataFrame, **sample) -> DataFrame:
-    """``event_type, run_value`` over all qualifying plays."""
-    summary = E.state_event_summary(E.play_rest(plays, **sample))
-    return E.event_values_from_summary(summary).select("event_type", "run_value")
-
-
 def run_value_totals(
     plays: DataFrame,
     keys: Sequence[str],

@@ -146,3 +146,12 @@ def test_null_half_on_both_sides_is_one_half_inning(spark):
     ]
     plays = spark.createDataFrame(rows, COLUMNS)
     assert [r["inning_max_score"] for r in E.half_inning_scores(plays).collect()] == [2]
+
+
+def test_projection_and_run_value_helpers(spark, plays):
+    from diamondlake.operators.normalize import project_columns
+
+    assert project_columns(plays, keep=["inning", "gameid"]).columns == ["inning", "gameid"]
+    assert "event_type" not in project_columns(plays, drop=["event_type"]).columns
+    events = spark.createDataFrame([("single", 1.0, 0.75)], "event_type string, ave_runs double, starting_re double")
+    assert E.with_run_value(events).first()["run_value"] == pytest.approx(0.25)

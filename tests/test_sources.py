@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from diamondlake.schema import LANDED_PITCH_COLUMNS, LANDED_PITCH_TYPES
 from diamondlake.sources import windows as W
 from diamondlake.sources.csv_archive import read_pitches_csv, write_pitches_csv
-from diamondlake.sources.landed import (
-    LANDED_WRITE_OPTIONS,
-    read_landed_batches,
-)
+from diamondlake.sources.landed import read_landed_batches, write_landed_batch
 
 
 def dates_frame(spark, days):
@@ -94,8 +91,8 @@ def test_landed_batches_by_name_with_unreadable_files(spark, scratch):
     df = raw_pitch_rows(spark, TRICKY_TEXTS)
     layouts = [LANDED_PITCH_COLUMNS, list(reversed(LANDED_PITCH_COLUMNS))]
     for k, cols in enumerate(layouts):
-        part = df.where(F.col("pitch_number") % 2 == k).select(*cols)
-        part.coalesce(1).write.options(**LANDED_WRITE_OPTIONS).csv(os.path.join(scratch, f"good{k}"))
+        part = df.where(F.col("pitch_number") % 2 == k).coalesce(1)
+        write_landed_batch(part, os.path.join(scratch, f"good{k}"), cols)
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)
     # Made-up broken downloads: a truncated gzip file and a file without a header.
