@@ -203,9 +203,16 @@ def run_values(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
 
     Columns: ``event_type, n, runs, ave_runs, starting_re, run_value``.
     """
-    values = event_values_from_summary(state_event_summary(play_rest(plays, **sample), by), by)
+    return run_values_from_summary(state_event_summary(play_rest(plays, **sample), by), by)
+
+
+def run_values_from_summary(summary: DataFrame, by: Sequence[str] = (), suffix: str = "") -> DataFrame:
+    """Run value table of one variant of a state-event summary, highest value first."""
+    values = event_values_from_summary(summary, by, [suffix])
     return values.select(
-        *by, "event_type", "n", "runs", "ave_runs", "starting_re", "run_value"
+        *by,
+        "event_type",
+        *[F.col(f"{c}{suffix}").alias(c) for c in ("n", "runs", "ave_runs", "starting_re", "run_value")],
     ).orderBy(*by, *run_value_order())
 
 

@@ -130,20 +130,8 @@ def two_k_run_expectancy(plays: DataFrame, by: Sequence[str] = (), **sample) ->
 
 def two_k_run_values(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
     """Run values per event type under the two-K rule, measured against its own RE matrix."""
-    values = E.event_values_from_summary(comparison_summary(plays, by, **sample), by, ["_2K"])
-    return (
-        values.where(F.col("n_2K") > 0)
-        .select(
-            *by,
-            "event_type",
-            F.col("n_2K").alias("n"),
-            F.col("runs_2K").alias("runs"),
-            F.col("ave_runs_2K").alias("ave_runs"),
-            F.col("starting_re_2K").alias("starting_re"),
-            F.col("run_value_2K").alias("run_value"),
-        )
-        .orderBy(*by, *E.run_value_order())
-    )
+    values = E.run_values_from_summary(comparison_summary(plays, by, **sample), by, "_2K")
+    return values.where(F.col("n") > 0)
 
 
 def run_value_comparison(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
@@ -152,7 +140,12 @@ def run_value_comparison(plays: DataFrame, by: Sequence[str] = (), **sample) ->
     Every two-K play is also a standard play, so each event appears on the standard side;
     an event whose plays were all cut has a NULL ``run_value_2K``.
     """
-    values = E.event_values_from_summary(comparison_summary(plays, by, **sample), by, ["", "_2K"])
+    return comparison_from_summary(comparison_summary(plays, by, **sample), by)
+
+
+def comparison_from_summary(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Standard and two-K run values from a comparison summary, highest standard first."""
+    values = E.event_values_from_summary(summary, by, ["", "_2K"])
     return values.select(*by, "event_type", "run_value", "run_value_2K").orderBy(
         *by, F.col("run_value").desc_nulls_last(), "event_type"
     )

@@ -21,7 +21,7 @@ from diamondlake.plans.common import (
     with_ctes,
 )
 from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL
-from diamondlake.session import scratch_path
+from diamondlake.session import cut_lineage, scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import with_season
 from diamondlake.sources.writers import read_table, write_by_season
@@ -93,9 +93,11 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
     1. Landed pitches are reduced to their latest download and cleaned, and the play
        table is stored partitioned by season (``plays``).
-    2. All reports read that stored table, not the landed rows, so the deduplication runs
-       once and a lost executor costs only its own tasks: run expectancy, run values,
-       the two-K comparison and the two-K leaders.
+    2. One pass over the stored table builds the small summary per event type and state
+       for both the standard and the two-K analysis; it is checkpointed, and the run
+       expectancy, run value and comparison reports all derive from it. The leaders
+       report reads the stored table once more for its strikeouts. Deduplication runs
+       once, and a lost executor costs only its own tasks.
     3. Every output is written in overwrite mode, so a rerun after a stop replaces the
        earlier outputs and never appends to them.
 
@@ -106,12 +108,25 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     plays = normalize_pitches(with_season(current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])))
     write_by_season(plays, plays_path)
     stored = read_table(spark, plays_path)
-    names = register(spark, data_dir)
-    R.write_report(run_expectancy_report(stored), os.path.join(out_dir, "run_expectancy_report"), order=re_order())
-    R.write_report(run_values_report(stored), os.path.join(out_dir, "run_values_report"), order=rv_order())
-    R.write_report(comparison_report(stored), os.path.join(out_dir, "run_value_comparison_report"), order=comparison_order())
-    R.write_report(leaders_report(stored, names), os.path.join(out_dir, "two_k_leaders_report"))
-    return K.run_value_comparison(stored)
+    summary = cut_lineage(K.comparison_summary(stored))
+    reports = {
+        "run_expectancy_report": (
+            R.report_table(E.run_expectancy_from_summary(summary), R.RUN_EXPECTANCY_REPORT),
+            re_order(),
+        ),
+        "run_values_report": (
+            R.report_table(E.run_values_from_summary(summary), R.RUN_VALUES_REPORT),
+            rv_order(),
+        ),
+        "run_value_comparison_report": (
+            R.report_table(K.comparison_from_summary(summary), R.COMPARISON_REPORT),
+            comparison_order(),
+        ),
+        "two_k_leaders_report": (leaders_report(stored, register(spark, data_dir)), None),
+    }
+    for name, (report, order) in reports.items():
+        R.write_report(report, os.path.join(out_dir, name), order=order)
+    return K.comparison_from_summary(summary)
 
 
 def season_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
