@@ -12,14 +12,19 @@ Terms, in cleaned column names:
 The closing score is taken over all pitches of the half-inning, before the sample
 filter, so a run scored on a pitch without an event still counts.
 
-Plan shape. One window over the half-inning attaches every half-inning quantity (the
-closing score, and the two-strikeout flags and truncated closing score of
-``diamondlake.operators.two_k``) in a single shuffle. Plays are then reduced to a small
-summary with one row per event type and state (and grouping key, e.g. season), holding
-the play count, the sum of rest and the count of known rest. Run expectancy, starting
-run expectancy, runs per event and run values all follow from that summary with
-windows and aggregates over at most a few thousand rows, so no play-level join is
-needed and the large input is shuffled twice (by pitch, by half-inning) in total.
+Plan shape. Pitches are first reduced to *cells*, one row per half-inning, event type
+and state, holding the cell's qualifying play count, the sum and count of their
+``bat_score_before`` and the cell's highest ``post_bat_score``. Map-side partial
+aggregation does this before the shuffle, so a half-inning with any number of pitches
+leaves at most (event types x 24 states) cells. A window over the half-inning of those
+cells then gives every cell its half-inning's closing score (and the two-strikeout
+quantities of ``diamondlake.operators.two_k``), and a last aggregate sums the cells to a
+small summary per event type and state (and grouping key, e.g. season): play count, sum
+of rest and count of known rest, since the rest of a cell is its play count times the
+closing score minus its summed ``bat_score_before``. Run expectancy, starting run
+expectancy, runs per event and run values all follow from that summary with windows and
+aggregates over at most a few thousand rows. No step sends all pitches of one key to one
+task, and the pitch table is scanned once.
 """
 
 from __future__ import annotations
@@ -70,8 +75,15 @@ def over_half_inning() -> Window:
 
 
 def with_closing_score(plays: DataFrame) -> DataFrame:
-    """Add ``inning_max_score``, the half-inning's closing score, to every pitch."""
-    return plays.withColumn("inning_max_score", F.max("post_bat_score").over(over_half_inning()))
+    """Add ``inning_max_score``, the half-inning's closing score, to every pitch.
+
+    The scores (one row per half-inning, partially aggregated) are joined back on the
+    half-inning key by a shuffle join, where adaptive execution splits a half-inning
+    with an outsized share of the pitches across several tasks.
+    """
+    return plays.join(half_inning_scores(plays), HALF_INNING, "left").select(
+        *plays.columns, "inning_max_score"
+    )
 
 
 def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "rest") -> DataFrame:
@@ -81,31 +93,88 @@ def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "re
 
 def play_rest(plays: DataFrame, **sample) -> DataFrame:
     """Qualifying plays with their ``rest``, closing scores taken over all pitches."""
-    return qualifying_plays(with_rest(with_closing_score(plays)), **sample)
+    scores = half_inning_scores(plays)
+    rows = qualifying_plays(plays, **sample)
+    joined = rows.join(scores, HALF_INNING, "left").select(*rows.columns, "inning_max_score")
+    return with_rest(joined)
+
+
+def _unique(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(names))
 
 
-def state_event_summary(
+def half_inning_cells(
     plays: DataFrame,
     by: Sequence[str] = (),
+    extra: dict[str, Column] | None = None,
+    **sample,
+) -> DataFrame:
+    """Reduce pitches to one row per grouping key, half-inning, event type and state.
+
+    Every pitch counts toward the cell's ``max_score`` (highest ``post_bat_score``);
+    only qualifying plays count toward ``n`` and toward ``bat_sum`` and ``bat_known``,
+    the sum and count of their ``bat_score_before``. ``extra`` adds named aggregates,
+    such as the two-strikeout flags. A half-inning has at most one cell per event type
+    and state however many pitches it holds.
+    """
+    keys = _unique([*by, *HALF_INNING, "event_type", *STATE])
+    sampled = F.coalesce(qualifying(**sample), F.lit(False))
+    bat = F.when(sampled, F.col("bat_score_before"))
+    aggs = [
+        F.count(F.when(sampled, F.lit(1))).alias("n"),
+        F.sum(bat).alias("bat_sum"),
+        F.count(bat).alias("bat_known"),
+        F.max("post_bat_score").alias("max_score"),
+    ]
+    aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
+    return plays.groupBy(*keys).agg(*aggs)
+
+
+def summarize_cells(
+    cells: DataFrame,
+    by: Sequence[str] = (),
     variants: dict[str, tuple[Column, Column]] | None = None,
 ) -> DataFrame:
-    """Reduce plays to one row per grouping key, event type and state.
+    """Sum cells that carry their half-inning's closing scores to a state-event summary.
 
-    ``variants`` maps a suffix to ``(included, rest)``: which plays a variant keeps and
-    their rest. For each suffix ``s`` the summary holds ``n{s}`` (plays), ``runs{s}``
-    (sum of known rest) and ``rested{s}`` (plays with known rest). The default variant
-    (suffix ``""``) keeps every play with the column ``rest``.
+    ``variants`` maps a suffix to ``(included, closing score)``: which cells a variant
+    keeps and the closing score their rest is measured to. For each suffix ``s`` the
+    summary holds ``n{s}`` (plays), ``runs{s}`` (sum of known rest) and ``rested{s}``
+    (plays with known rest). The default variant (suffix ``""``) keeps every cell and
+    measures to ``inning_max_score``.
     """
-    variants = variants or {"": (F.lit(True), F.col("rest"))}
+    variants = variants or {"": (F.lit(True), F.col("inning_max_score"))}
     aggs = []
-    for suffix, (included, rest) in variants.items():
-        kept_rest = F.when(included, rest)
+    for suffix, (included, close) in variants.items():
+        kept = F.coalesce(included, F.lit(False))
+        known = kept & close.isNotNull()
         aggs += [
-            F.count(F.when(included, F.lit(1))).alias(f"n{suffix}"),
-            F.sum(kept_rest).alias(f"runs{suffix}"),
-            F.count(kept_rest).alias(f"rested{suffix}"),
+            F.sum(F.when(kept, F.col("n")).otherwise(F.lit(0))).alias(f"n{suffix}"),
+            F.sum(F.when(known, close * F.col("bat_known") - F.col("bat_sum"))).alias(f"runs{suffix}"),
+            F.sum(F.when(known, F.col("bat_known")).otherwise(F.lit(0))).alias(f"rested{suffix}"),
         ]
-    return plays.groupBy(*by, "event_type", *STATE).agg(*aggs)
+    return cells.where(F.col("n") > 0).groupBy(*by, "event_type", *STATE).agg(*aggs)
+
+
+def state_event_summary(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
+    """One row per grouping key, event type and state: ``n``, ``runs`` and ``rested``.
+
+    Computed from half-inning cells (see the module notes), so it is safe however the
+    pitches spread over half-innings.
+    """
+    cells = half_inning_cells(plays, by, **sample).withColumn(
+        "inning_max_score", F.max("max_score").over(over_half_inning())
+    )
+    return summarize_cells(cells, by)
+
+
+def rest_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same summary from play rows that already carry ``rest`` (see ``play_rest``)."""
+    return rows.groupBy(*by, "event_type", *STATE).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rest").alias("runs"),
+        F.count("rest").alias("rested"),
+    )
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -180,19 +249,19 @@ def run_value_order(value: str = "run_value", ave: str = "ave_runs", event: str
 
 def run_expectancy(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
     """Run expectancy matrix: mean rest per state over the sample, ordered by state."""
-    summary = state_event_summary(play_rest(plays, **sample), by)
+    summary = state_event_summary(plays, by, **sample)
     return run_expectancy_from_summary(summary, by).orderBy(*by, *STATE)
 
 
 def starting_run_expectancy(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
     """Mean run expectancy of the states the plays of each event type started from."""
-    values = event_values_from_summary(state_event_summary(play_rest(plays, **sample), by), by)
+    values = event_values_from_summary(state_event_summary(plays, by, **sample), by)
     return values.select(*by, "event_type", "starting_re")
 
 
 def event_runs(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
     """Per event type: plays, total runs to the end of the half-inning, mean runs."""
-    values = event_values_from_summary(state_event_summary(play_rest(plays, **sample), by), by)
+    values = event_values_from_summary(state_event_summary(plays, by, **sample), by)
     return values.select(*by, "event_type", "n", "runs", "ave_runs").orderBy(
         *by, F.col("ave_runs").desc_nulls_last(), "event_type"
     )
@@ -203,7 +272,7 @@ def run_values(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
 
     Columns: ``event_type, n, runs, ave_runs, starting_re, run_value``.
     """
-    return run_values_from_summary(state_event_summary(play_rest(plays, **sample), by), by)
+    return run_values_from_summary(state_event_summary(plays, by, **sample), by)
 
 
 def run_values_from_summary(summary: DataFrame, by: Sequence[str] = (), suffix: str = "") -> DataFrame:

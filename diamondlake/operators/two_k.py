@@ -7,16 +7,18 @@ need not match, and others may reach base in between. Truncation removes every p
 thrown with two outs in a two-K half-inning, so its closing score is recomputed from the
 pitches that remain.
 
-All half-inning quantities (closing score before and after the cut, the two flags) are
-computed by one window over the half-inning, so standard and two-K results come from the
-same pass over the pitches.
+Half-inning quantities (closing score before and after the cut, the two strikeout flags)
+come from aggregates, never from a window over all pitches of a half-inning: the run
+expectancy analysis reads them off half-inning cells (see
+``diamondlake.operators.expectancy``), so standard and two-K results come from one pass
+over the pitches, and pitch-level results join them back by half-inning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diamondlake.functions.columns import state_key
@@ -34,8 +36,38 @@ def is_strikeout(outs: int | None = None, game_type: str = E.REGULAR_SEASON) ->
     return cond
 
 
-def _any_over(cond: Column, w: Window) -> Column:
-    return F.coalesce(F.max(F.coalesce(cond, F.lit(False)).cast("int")).over(w), F.lit(0)) == 1
+def _flag(cond: Column) -> Column:
+    """1 when ``cond`` holds, else 0 (NULL counts as false); aggregate with ``max``."""
+    return F.coalesce(cond, F.lit(False)).cast("int")
+
+
+def _not_two_outs() -> Column:
+    return F.coalesce(F.col("outs_before") != 2, F.lit(True))
+
+
+def half_inning_context(plays: DataFrame) -> DataFrame:
+    """One row per half-inning: ``inning_max_score``, ``two_k``, ``inning_max_score_2k``.
+
+    Partial aggregation keeps a half-inning with many pitches from piling up in one task.
+    """
+    return (
+        plays.groupBy(*HALF_INNING)
+        .agg(
+            F.max("post_bat_score").alias("inning_max_score"),
+            ((F.max(_flag(is_strikeout(0))) == 1) & (F.max(_flag(is_strikeout(1))) == 1)).alias(
+                "two_k"
+            ),
+            F.max(F.when(_not_two_outs(), F.col("post_bat_score"))).alias("_close_before_two_outs"),
+        )
+        .select(
+            *HALF_INNING,
+            "inning_max_score",
+            "two_k",
+            F.when(F.col("two_k"), F.col("_close_before_two_outs"))
+            .otherwise(F.col("inning_max_score"))
+            .alias("inning_max_score_2k"),
+        )
+    )
 
 
 def with_two_k_context(plays: DataFrame) -> DataFrame:
@@ -45,30 +77,15 @@ def with_two_k_context(plays: DataFrame) -> DataFrame:
     * ``two_k``: the half-inning holds a 0-out and a 1-out strikeout;
     * ``kept_2k``: the pitch survives truncation (not two outs in a two-K half-inning);
     * ``inning_max_score_2k``: closing score over the pitches that survive.
+
+    The per-half-inning table is joined back by a shuffle join on the half-inning key;
+    adaptive execution splits a half-inning with an outsized share of pitches.
     """
-    w = E.over_half_inning()
-    not_two_outs = F.coalesce(F.col("outs_before") != 2, F.lit(True))
-    two_k = _any_over(is_strikeout(0), w) & _any_over(is_strikeout(1), w)
-    return (
-        plays.withColumns(
-            {
-                "inning_max_score": F.max("post_bat_score").over(w),
-                "_max_score_before_two_outs": F.max(
-                    F.when(not_two_outs, F.col("post_bat_score"))
-                ).over(w),
-                "two_k": two_k,
-            }
-        )
-        .withColumns(
-            {
-                "kept_2k": ~F.col("two_k") | not_two_outs,
-                "inning_max_score_2k": F.when(
-                    F.col("two_k"), F.col("_max_score_before_two_outs")
-                ).otherwise(F.col("inning_max_score")),
-            }
-        )
-        .drop("_max_score_before_two_outs")
+    context = half_inning_context(plays)
+    joined = plays.join(context, HALF_INNING, "left").select(
+        *plays.columns, "inning_max_score", "two_k", "inning_max_score_2k"
     )
+    return joined.withColumn("kept_2k", ~F.col("two_k") | _not_two_outs())
 
 
 def strikeout_matchups(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,14 +104,14 @@ def strikeout_matchups(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """0-out strikeout matchups of half-innings that also hold a 1-out strikeout.
 
-    A window over the half-inning of the (few) strikeout matchups finds the 1-out ones,
-    so each 0-out matchup appears once however many 1-out strikeouts follow it.
+    A semi join against the half-innings of the 1-out matchups keeps each 0-out matchup
+    once however many 1-out strikeouts follow it.
     """
     matchups = strikeout_matchups(plays, by)
-    has_second = _any_over(F.col("outs_before") == 1, E.over_half_inning())
+    second = matchups.where(F.col("outs_before") == 1).select(*HALF_INNING)
     return (
-        matchups.withColumn("_has_second", has_second)
-        .where((F.col("outs_before") == 0) & F.col("_has_second"))
+        matchups.where(F.col("outs_before") == 0)
+        .join(second, HALF_INNING, "left_semi")
         .select(*by, *HALF_INNING, "batterid", "pitcherid", "strikeout_pitch")
     )
 
@@ -102,24 +119,52 @@ def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def truncate_innings(plays: DataFrame) -> DataFrame:
     """Pitches left after cutting every two-K half-inning short, with their ``ident``.
 
+    Only pitches thrown with two outs can be cut, so only they are matched (by an anti
+    join) against the two-K half-innings; every other pitch passes straight through.
     ``ident`` runs ``gameid, inning, inning_topbot, outs_before`` together as text. It is
     ambiguous across games (game 1, inning 11 and game 11, inning 1 read alike), so the
-    cut itself matches on the four columns, never on ``ident``.
+    cut itself matches on the half-inning columns, never on ``ident``.
     """
-    kept = with_two_k_context(plays).where(F.col("kept_2k"))
-    return kept.drop("inning_max_score", "two_k", "kept_2k", "inning_max_score_2k").withColumn(
-        "ident", state_key("gameid", "inning", "inning_topbot", "outs_before")
-    )
+    two_k_halves = half_inning_context(plays).where(F.col("two_k")).select(*HALF_INNING)
+    two_outs = ~_not_two_outs()
+    cut = plays.where(two_outs).join(two_k_halves, HALF_INNING, "left_anti")
+    kept = plays.where(~two_outs).unionByName(cut.select(*plays.columns))
+    return kept.withColumn("ident", state_key("gameid", "inning", "inning_topbot", "outs_before"))
 
 
 def comparison_summary(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
-    """State-event summary with a standard variant (suffix ``""``) and a two-K one (``_2K``)."""
-    rows = E.qualifying_plays(with_two_k_context(plays), **sample)
+    """State-event summary with a standard variant (suffix ``""``) and a two-K one (``_2K``).
+
+    Half-inning cells carry the strikeout flags and the highest score before two outs;
+    a window over each half-inning's cells (a bounded number of rows) combines them.
+    """
+    extra = {
+        "k0": F.max(_flag(is_strikeout(0))),
+        "k1": F.max(_flag(is_strikeout(1))),
+        "max_score_before_two_outs": F.max(F.when(_not_two_outs(), F.col("post_bat_score"))),
+    }
+    w = E.over_half_inning()
+    cells = (
+        E.half_inning_cells(plays, by, extra, **sample)
+        .withColumns(
+            {
+                "inning_max_score": F.max("max_score").over(w),
+                "two_k": (F.max("k0").over(w) == 1) & (F.max("k1").over(w) == 1),
+                "_close_before_two_outs": F.max("max_score_before_two_outs").over(w),
+            }
+        )
+        .withColumn(
+            "inning_max_score_2k",
+            F.when(F.col("two_k"), F.col("_close_before_two_outs")).otherwise(
+                F.col("inning_max_score")
+            ),
+        )
+    )
     variants = {
-        "": (F.lit(True), F.col("inning_max_score") - F.col("bat_score_before")),
-        "_2K": (F.col("kept_2k"), F.col("inning_max_score_2k") - F.col("bat_score_before")),
+        "": (F.lit(True), F.col("inning_max_score")),
+        "_2K": (~F.col("two_k") | _not_two_outs(), F.col("inning_max_score_2k")),
     }
-    return E.state_event_summary(rows, by, variants)
+    return E.summarize_cells(cells, by, variants)
 
 
 def two_k_run_expectancy(plays: DataFrame, by: Sequence[str] = (), **sample) -> DataFrame:
@@ -158,10 +203,10 @@ def two_k_half_innings(plays: DataFrame) -> DataFrame:
     closing scores before and after truncation. Partial aggregation keeps a large
     half-inning from concentrating in one task.
     """
-    not_two_outs = F.coalesce(F.col("outs_before") != 2, F.lit(True))
+    not_two_outs = _not_two_outs()
 
     def any_of(cond: Column) -> Column:
-        return F.coalesce(F.max(F.coalesce(cond, F.lit(False)).cast("int")), F.lit(0)) == 1
+        return F.coalesce(F.max(_flag(cond)), F.lit(0)) == 1
 
     return (
         plays.groupBy(*HALF_INNING)

@@ -88,6 +88,7 @@ def half_inning_run_distribution(spark: SparkSession, data_dir: str) -> DataFram
 def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying play with its rest, state, state RE and its event's run value.
 
+    Each play gets its half-inning's closing score by a join on the half-inning key.
     The per-play rows are stored once in the shared checkpoint folder, because they are
     read twice: to build the (small) state and event tables, and to be returned with
     them. Both tables are broadcast behind a size check.
@@ -96,7 +97,7 @@ def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "gameid", "pa_number", "pitch_number", "event_type", *STATE, "rest"
     )
     plays = cut_lineage(plays)
-    summary = E.state_event_summary(plays)
+    summary = E.rest_summary(plays)
     re = broadcast_if_small(E.run_expectancy_from_summary(summary))
     values = broadcast_if_small(E.event_values_from_summary(summary).select("event_type", "run_value"))
     return plays.join(re, STATE, "left").join(values, "event_type", "left").select(
@@ -105,11 +106,15 @@ def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_value_totals(plays: DataFrame, keys: list[str]) -> DataFrame:
-    """Plays and summed event run values per key; plays stored once, read twice."""
-    rows = E.play_rest(plays).select(*keys, "event_type", *STATE, "rest")
-    rows = cut_lineage(rows)
-    values = E.event_values_from_summary(E.state_event_summary(rows)).select("event_type", "run_value")
-    return L.run_value_totals(rows, keys, values)
+    """Plays and summed event run values per key.
+
+    The event run values come from the half-inning cell summary and are stored once
+    (a table of one row per event type); the plays are then counted per key and event
+    type and weighted by them, so no step needs a play's own rest.
+    """
+    summary = E.state_event_summary(plays)
+    values = cut_lineage(E.event_values_from_summary(summary).select("event_type", "run_value"))
+    return L.run_value_totals(E.qualifying_plays(plays), keys, values)
 
 
 def pitcher_run_value_totals(spark: SparkSession, data_dir: str) -> DataFrame:

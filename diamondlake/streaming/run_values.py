@@ -46,8 +46,7 @@ def half_inning_contributions(current: DataFrame) -> DataFrame:
     ``current`` must hold every current pitch of each half-inning it touches, since the
     closing score is taken over all of them.
     """
-    plays = E.play_rest(normalize_pitches(current))
-    return E.state_event_summary(plays, by=CLEAN_HALF_INNING)
+    return E.state_event_summary(normalize_pitches(current), by=CLEAN_HALF_INNING)
 
 
 def affected_half_innings(log: DataFrame, batch_id: int) -> DataFrame:
