@@ -68,3 +68,29 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == 102400
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def _half_inning_windows(text):
+    """Lines of the plan that open a window partitioned by the half-inning key."""
+    lines = text.splitlines()
+    return [i for i, line in enumerate(lines) if "Window [" in line and "windowspecdefinition(gameid" in line], lines
+
+
+@pytest.mark.parametrize("query", [A.run_expectancy, A.run_values, K.run_value_comparison, K.two_k_run_values])
+def test_half_inning_window_runs_over_aggregated_cells(spark, small_dir, query):
+    """The half-inning window sees per-cell aggregates, never the pitches themselves."""
+    starts, lines = _half_inning_windows(plan_text(query(spark, small_dir)))
+    assert starts
+    for i in starts:
+        below = lines[i + 1 : i + 4]
+        assert "Sort" in below[0] and "Exchange hashpartitioning(gameid" in below[1]
+        assert "HashAggregate(keys=[gameid" in below[2] and "event_type" in below[2]
+        assert "partial_" not in below[2]
+
+
+@pytest.mark.parametrize(
+    "query", [K.truncate_innings, K.two_strikeout_starts, K.two_k_leaders, A.pitcher_run_value_totals]
+)
+def test_no_window_over_half_innings(spark, small_dir, query):
+    starts, _ = _half_inning_windows(plan_text(query(spark, small_dir)))
+    assert not starts

@@ -120,3 +120,25 @@ def test_current_pitches_ignore_order_partitioning_and_repeats(spark, odd_dir):
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
     keys = base.select("game_pk", "at_bat_number", "pitch_number")
     assert keys.distinct().count() == keys.count()
+
+
+def test_one_half_inning_with_a_third_of_all_pitches(spark):
+    """A half-inning holding a third of the pitches, spread over many partitions, gives the
+    same run values as the brute-force definition."""
+    events = ["strikeout", None, "single", "field_out", None, "walk", "strikeout", "home_run"]
+    rows = []
+    for i in range(900):
+        hot = i % 3 == 0
+        game, inning, half = (7, 1, "Top") if hot else (10 + i % 40, 1 + i % 8, ("Top", "Bot")[i % 2])
+        score = i % 5
+        rows.append(
+            (
+                game, "Regular Season", "NYY", inning, half, i, 1, i % 11, i % 13, (i // 3) % 3,
+                ("000", "100", "011")[i % 3], events[i % len(events)], score, score + (i % 7 == 0),
+            )
+        )
+    plays = spark.createDataFrame(rows, COLUMNS).repartition(24)
+    got = {r.event_type: r.run_value for r in E.run_values(plays).collect()}
+    assert got == pytest.approx(brute_force_run_values(rows))
+    got_2k = {r.event_type: r.run_value for r in K.two_k_run_values(plays).collect()}
+    assert got_2k == pytest.approx(brute_force_run_values(rows, two_k=True))
