@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.schema import HALF_INNING, STATE
+from diamondlake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 REGULAR_SEASON = "Regular Season"
 MISSING_EVENT_TEXT = "NA"
@@ -74,18 +75,23 @@ def over_half_inning() -> Window:
     return Window.partitionBy(*HALF_INNING)
 
 
-def with_closing_score(plays: DataFrame) -> DataFrame:
-    """Add ``inning_max_score``, the half-inning's closing score, to every pitch.
+def attach_inning_score(plays: DataFrame, scores: DataFrame) -> DataFrame:
+    """Give each pitch its half-inning's ``inning_max_score`` from a per-half-inning table.
 
-    The scores (one row per half-inning, partially aggregated) are joined back on the
-    half-inning key by a shuffle join, where adaptive execution splits a half-inning
-    with an outsized share of the pitches across several tasks.
+    Many pitches to one score row. Both sides grow with the data, so there is no broadcast
+    hint: this is a shuffle join on the half-inning key, where adaptive execution splits a
+    half-inning with an outsized share of the pitches across several tasks.
     """
-    return plays.join(half_inning_scores(plays), HALF_INNING, "left").select(
+    return plays.join(scores.select(*HALF_INNING, "inning_max_score"), HALF_INNING, "left").select(
         *plays.columns, "inning_max_score"
     )
 
 
+def with_closing_score(plays: DataFrame) -> DataFrame:
+    """Add ``inning_max_score``, the half-inning's closing score over all its pitches."""
+    return attach_inning_score(plays, half_inning_scores(plays))
+
+
 def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "rest") -> DataFrame:
     """Add runs from each pitch to the end of its half-inning."""
     return plays.withColumn(name, F.col(score) - F.col("bat_score_before"))
@@ -93,10 +99,7 @@ def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "re
 
 def play_rest(plays: DataFrame, **sample) -> DataFrame:
     """Qualifying plays with their ``rest``, closing scores taken over all pitches."""
-    scores = half_inning_scores(plays)
-    rows = qualifying_plays(plays, **sample)
-    joined = rows.join(scores, HALF_INNING, "left").select(*rows.columns, "inning_max_score")
-    return with_rest(joined)
+    return with_rest(attach_inning_score(qualifying_plays(plays, **sample), half_inning_scores(plays)))
 
 
 def _unique(names: Sequence[str]) -> list[str]:
@@ -237,11 +240,38 @@ def event_values_from_summary(
     return out.withColumns(cols)
 
 
+def attach_run_expectancy(
+    plays: DataFrame, re: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Give each play the ``re`` of its starting state; plays of unseen states get NULL.
+
+    The run expectancy table holds one row per state (per grouping key), so it is
+    broadcast when its size is within the bound.
+    """
+    return plays.join(broadcast_if_small(re, max_broadcast_rows), STATE, "left")
+
+
+def event_summary(runs: DataFrame, starting: DataFrame) -> DataFrame:
+    """Runs per event type beside their starting run expectancy, with the run value.
+
+    ``runs`` has ``event_type, n, runs, ave_runs`` (see ``event_runs``) and ``starting``
+    has ``event_type, starting_re`` (see ``starting_run_expectancy``); both hold one row
+    per event type.
+    """
+    joined = runs.join(starting.select("event_type", "starting_re"), "event_type", "left")
+    return with_run_value(joined).orderBy(*run_value_order())
+
+
 def with_run_value(events: DataFrame, name: str = "run_value") -> DataFrame:
     """Add ``ave_runs - starting_re`` to a table of events."""
     return events.withColumn(name, F.col("ave_runs") - F.col("starting_re"))
 
 
+def rank_by(df: DataFrame, measure: str, *ties: str | Column) -> DataFrame:
+    """Rows by ``measure`` descending (missing last), then by ``ties`` as given."""
+    return df.orderBy(F.col(measure).desc_nulls_last(), *ties)
+
+
 def run_value_order(value: str = "run_value", ave: str = "ave_runs", event: str = "event_type") -> list[Column]:
     """Highest run value first, then highest mean runs, then event name."""
     return [F.col(value).desc_nulls_last(), F.col(ave).desc_nulls_last(), F.col(event).asc_nulls_last()]

@@ -45,6 +45,24 @@ def _not_two_outs() -> Column:
     return F.coalesce(F.col("outs_before") != 2, F.lit(True))
 
 
+def strikeouts_at(plays: DataFrame, outs: int) -> DataFrame:
+    """Regular-season pitches whose event is exactly ``strikeout``, thrown at ``outs`` outs."""
+    return plays.where(is_strikeout(outs))
+
+
+def join_run_values(standard: DataFrame, variant: DataFrame, suffix: str = "_2K") -> DataFrame:
+    """``event_type, run_value, run_value{suffix}`` from two run value tables.
+
+    A full join on the event type: an event missing on one side gets NULL there. Both
+    tables hold one row per event type.
+    """
+    left = standard.select("event_type", "run_value")
+    right = variant.select("event_type", F.col("run_value").alias(f"run_value{suffix}"))
+    return left.join(right, "event_type", "full").orderBy(
+        F.col("run_value").desc_nulls_last(), "event_type"
+    )
+
+
 def half_inning_context(plays: DataFrame) -> DataFrame:
     """One row per half-inning: ``inning_max_score``, ``two_k``, ``inning_max_score_2k``.
 

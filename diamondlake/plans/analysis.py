@@ -98,9 +98,9 @@ def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plays = cut_lineage(plays)
     summary = E.rest_summary(plays)
-    re = broadcast_if_small(E.run_expectancy_from_summary(summary))
+    re = E.run_expectancy_from_summary(summary)
     values = broadcast_if_small(E.event_values_from_summary(summary).select("event_type", "run_value"))
-    return plays.join(re, STATE, "left").join(values, "event_type", "left").select(
+    return E.attach_run_expectancy(plays, re).join(values, "event_type", "left").select(
         "gameid", "pa_number", "pitch_number", "event_type", *STATE, "rest", "re", "run_value"
     )
 
