@@ -26,14 +26,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints, set to a fresh one if unset.
+    """The shared folder the session names for checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can reach; it is
-    read, never replaced. Only a session without one (a local test) gets a new folder.
+    read, never replaced, and a cluster session without it is refused, since a folder on
+    one machine would not survive the loss of that machine. Only a local session (a test
+    or a laptop run) without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to shared storage that every executor can reach"
+            )
         current = tempfile.mkdtemp(prefix="diamondlake-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
