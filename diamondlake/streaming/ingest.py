@@ -12,6 +12,8 @@ Every micro-batch emits the keys it touched, in update mode. The sink stores the
 one partition of a change table per batch id, overwriting that partition, so a batch
 replayed after a failure writes the same rows again instead of appending twice. The
 current table is read by keeping, per key, the newest version across partitions.
+``compact_current_table`` folds the partitions into a snapshot now and then, so a read
+only visits the snapshot and the partitions stored after it.
 
 For large state, run the session with the RocksDB state store provider.
 """
@@ -23,11 +25,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from diamondlake.operators.dedup import REQUESTED_AT, stamp_downloads
 from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS, PITCH_KEY
 
 BATCH_ID = "batch_id"
+THROUGH = "through"
 
 
 def landed_pitch_stream(
@@ -77,15 +81,99 @@ def write_changes(changes: DataFrame, table_path: str, batch_id: int) -> None:
     )
 
 
+def compaction_paths(table_path: str) -> tuple[str, str]:
+    """Folders beside a change table: its snapshots, and the log of compactions."""
+    base = table_path.rstrip("/")
+    return f"{base}_snapshots", f"{base}_compactions"
+
+
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def compacted_through(spark: SparkSession, table_path: str) -> int | None:
+    """Batch id through which the newest snapshot holds the current rows, if any."""
+    log = _read_if_present(spark, compaction_paths(table_path)[1])
+    if log is None:
+        return None
+    return log.agg(F.max(THROUGH)).first()[0]
+
+
+def stored_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """Stored rows that can still be current: the newest snapshot and later changes.
+
+    Change partitions the snapshot already covers are pruned by their ``batch_id``, so
+    the read cost follows the changes since the last compaction, not the whole history.
+    """
+    changes = spark.read.parquet(table_path)
+    through = compacted_through(spark, table_path)
+    if through is None:
+        return changes.drop(BATCH_ID)
+    snapshot = spark.read.parquet(f"{compaction_paths(table_path)[0]}/{THROUGH}={through}")
+    later = changes.where(F.col(BATCH_ID) > through).drop(BATCH_ID)
+    return snapshot.unionByName(later)
+
+
+def change_log(spark: SparkSession, table_path: str, batch_id: int | None = None) -> DataFrame:
+    """Stored versions with their ``batch_id``, the snapshot standing in for the batches
+    it covers (as batch ``through``).
+
+    The snapshot is used only when it covers batches before ``batch_id``, so every
+    version a batch's predecessors stored is still visible, in its latest form, below it.
+    """
+    changes = spark.read.parquet(table_path)
+    through = compacted_through(spark, table_path)
+    if through is None or (batch_id is not None and through >= batch_id):
+        return changes
+    snapshot = spark.read.parquet(f"{compaction_paths(table_path)[0]}/{THROUGH}={through}")
+    later = changes.where(F.col(BATCH_ID) > through)
+    return snapshot.withColumn(BATCH_ID, F.lit(through).cast(later.schema[BATCH_ID].dataType)).unionByName(later)
+
+
 def read_current_table(spark: SparkSession, table_path: str, columns: list[str] = LANDED_PITCH_COLUMNS) -> DataFrame:
     """The keyed current-pitch table: newest stored version of every pitch."""
-    changes = spark.read.parquet(table_path)
-    versions = F.struct(F.col(REQUESTED_AT), F.col(FETCH_ID))
-    return (
-        changes.groupBy(*PITCH_KEY)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), versions).alias("_row"))
-        .select("_row.*")
+    return latest_versions(stored_versions(spark, table_path), columns).select(*columns)
+
+
+def compact_current_table(
+    spark: SparkSession, table_path: str, columns: list[str] = LANDED_PITCH_COLUMNS
+) -> int | None:
+    """Store the current rows through the newest stored batch as a snapshot.
+
+    Meant to run now and then beside the stream (say daily), not per micro-batch: it
+    rewrites every current pitch once, from the previous snapshot and the changes since.
+    Only batches up to the newest one stored when it starts are folded in, so a batch
+    the stream writes meanwhile is read as a later change. The snapshot is written first
+    and recorded in the compaction log after, so a stop in between leaves an unused
+    snapshot that the next run overwrites. Nothing is deleted; older change partitions
+    and snapshots simply stop being read. Returns the batch id compacted through.
+    """
+    stored = _read_if_present(spark, table_path)
+    if stored is None:
+        return None
+    newest = stored.agg(F.max(BATCH_ID)).first()[0]
+    done = compacted_through(spark, table_path)
+    if newest is None or (done is not None and newest <= done):
+        return done
+    snapshots, log = compaction_paths(table_path)
+    if done is None:
+        versions = spark.read.parquet(table_path).where(F.col(BATCH_ID) <= newest).drop(BATCH_ID)
+    else:
+        changes = spark.read.parquet(table_path).where(
+            (F.col(BATCH_ID) > done) & (F.col(BATCH_ID) <= newest)
+        )
+        snapshot = spark.read.parquet(f"{snapshots}/{THROUGH}={done}")
+        versions = snapshot.unionByName(changes.drop(BATCH_ID))
+    latest_versions(versions, columns).write.mode("overwrite").parquet(
+        f"{snapshots}/{THROUGH}={newest}"
     )
+    spark.createDataFrame([(newest,)], f"{THROUGH} long").write.mode("append").parquet(log)
+    return newest
 
 
 def run_current_pitch_stream(

@@ -26,7 +26,12 @@ from diamondlake.operators import expectancy as E
 from diamondlake.operators.normalize import normalize_pitches
 from diamondlake.schema import LANDED_PITCH_COLUMNS, PITCH_KEY, RAW_HALF_INNING
 from diamondlake.session import broadcast_if_small
-from diamondlake.streaming.ingest import BATCH_ID, latest_versions, run_current_pitch_stream
+from diamondlake.streaming.ingest import (
+    BATCH_ID,
+    change_log,
+    latest_versions,
+    run_current_pitch_stream,
+)
 
 CONTRIBUTIONS = "contributions"
 RUN_VALUES = "run_values"
@@ -68,7 +73,7 @@ def current_pitches_of(log: DataFrame, halves: DataFrame) -> DataFrame:
 
 def refresh_contributions(spark: SparkSession, table_path: str, root: str, batch_id: int) -> None:
     """Recompute and store the contributions of the half-innings ``batch_id`` changed."""
-    log = spark.read.parquet(table_path)
+    log = change_log(spark, table_path, batch_id)
     halves = affected_half_innings(log, batch_id)
     contributions = half_inning_contributions(current_pitches_of(log, halves))
     clean_halves = halves.select(

@@ -97,3 +97,60 @@ def test_run_values_stay_current_across_batches(spark, odd_dir, scratch):
         assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
             (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
         )
+
+
+def test_compaction_keeps_the_current_table(spark, odd_dir, scratch):
+    from diamondlake.streaming.ingest import compact_current_table, compacted_through
+
+    tables = load_tables(spark, odd_dir)
+    pitches, fetch_log = tables[PITCH_LOG], tables[FETCH_LOG]
+    landing = os.path.join(scratch, "landing")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    parts = [pitches.where(F.col("fetch_id") % 3 == k) for k in (2, 0, 1)]
+
+    def ingest(k):
+        land(parts[k], landing, f"part-{k}")
+        stream = landed_pitch_stream(spark, landing, "*.parquet", pitches.schema)
+        run_current_pitch_stream(stream, fetch_log, table, checkpoint).awaitTermination()
+
+    assert compact_current_table(spark, table) is None
+    ingest(0)
+    ingest(1)
+    before = read_current_table(spark, table)
+    through = compact_current_table(spark, table)
+    assert through == 1 and compacted_through(spark, table) == 1
+    assert same_rows(read_current_table(spark, table), before)
+    assert compact_current_table(spark, table) == 1
+
+    ingest(2)  # a batch after the snapshot, holding older and newer downloads
+    expected = current_pitches(pitches, fetch_log)
+    assert same_rows(read_current_table(spark, table), expected)
+    assert compact_current_table(spark, table) == 2
+    assert same_rows(read_current_table(spark, table), expected)
+
+
+def test_run_values_stay_current_after_compaction(spark, odd_dir, scratch):
+    from diamondlake.operators.expectancy import run_values
+    from diamondlake.operators.normalize import normalize_pitches
+    from diamondlake.streaming.ingest import compact_current_table
+    from diamondlake.streaming.run_values import read_run_values, run_value_stream
+
+    tables = load_tables(spark, odd_dir)
+    pitches, fetch_log = tables[PITCH_LOG], tables[FETCH_LOG]
+    landing = os.path.join(scratch, "landing")
+    root = os.path.join(scratch, "values")
+    parts = [pitches.where(F.col("fetch_id") % 2 == k) for k in (0, 1)]
+    for k, part in enumerate(parts):
+        land(part, landing, f"part-{k}")
+        stream = landed_pitch_stream(spark, landing, "*.parquet", pitches.schema)
+        run_value_stream(stream, fetch_log, root).awaitTermination()
+        assert compact_current_table(spark, os.path.join(root, "table")) == k
+    got = {r.event_type: r for r in read_run_values(spark, root).collect()}
+    expected = run_values(normalize_pitches(current_pitches(pitches, fetch_log))).collect()
+    assert set(got) == {r.event_type for r in expected}
+    for r in expected:
+        g = got[r.event_type]
+        assert g.n == r.n
+        assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
+            (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
+        )
