@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.schema import HALF_INNING, STATE
+from diamondlake.operators.skew import join_splitting_hot_keys
 from diamondlake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 REGULAR_SEASON = "Regular Season"
@@ -75,21 +76,43 @@ def over_half_inning() -> Window:
     return Window.partitionBy(*HALF_INNING)
 
 
+# Columns that tell the pitches of one half-inning apart, to spread a hot one.
+PITCH_IN_HALF_INNING = ["pa_number", "pitch_number"]
+PITCHES = "pitches"
+
+
+def half_inning_scores_and_sizes(plays: DataFrame) -> DataFrame:
+    """Per half-inning: ``inning_max_score`` and ``pitches``, its number of pitch rows."""
+    return plays.groupBy(*HALF_INNING).agg(
+        F.max("post_bat_score").alias("inning_max_score"), F.count(F.lit(1)).alias(PITCHES)
+    )
+
+
 def attach_inning_score(plays: DataFrame, scores: DataFrame) -> DataFrame:
     """Give each pitch its half-inning's ``inning_max_score`` from a per-half-inning table.
 
-    Many pitches to one score row. Both sides grow with the data, so there is no broadcast
-    hint: this is a shuffle join on the half-inning key, where adaptive execution splits a
-    half-inning with an outsized share of the pitches across several tasks.
+    Many pitches to one score row, and both sides grow with the data, so this is a
+    shuffle join on the half-inning key. When ``scores`` also holds ``pitches`` (see
+    ``half_inning_scores_and_sizes``), a half-inning with many pitches is split over
+    several tasks (``diamondlake.operators.skew``); otherwise it is a plain join.
     """
-    return plays.join(scores.select(*HALF_INNING, "inning_max_score"), HALF_INNING, "left").select(
-        *plays.columns, "inning_max_score"
-    )
+    if PITCHES in scores.columns:
+        joined = join_splitting_hot_keys(
+            plays,
+            scores.select(*HALF_INNING, "inning_max_score", PITCHES),
+            HALF_INNING,
+            PITCHES,
+            "left",
+            spread_by=PITCH_IN_HALF_INNING,
+        )
+    else:
+        joined = plays.join(scores.select(*HALF_INNING, "inning_max_score"), HALF_INNING, "left")
+    return joined.select(*plays.columns, "inning_max_score")
 
 
 def with_closing_score(plays: DataFrame) -> DataFrame:
     """Add ``inning_max_score``, the half-inning's closing score over all its pitches."""
-    return attach_inning_score(plays, half_inning_scores(plays))
+    return attach_inning_score(plays, half_inning_scores_and_sizes(plays))
 
 
 def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "rest") -> DataFrame:
@@ -99,7 +122,8 @@ def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "re
 
 def play_rest(plays: DataFrame, **sample) -> DataFrame:
     """Qualifying plays with their ``rest``, closing scores taken over all pitches."""
-    return with_rest(attach_inning_score(qualifying_plays(plays, **sample), half_inning_scores(plays)))
+    scores = half_inning_scores_and_sizes(plays)
+    return with_rest(attach_inning_score(qualifying_plays(plays, **sample), scores))
 
 
 def _unique(names: Sequence[str]) -> list[str]:

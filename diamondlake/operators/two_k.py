@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from diamondlake.functions.columns import state_key
 from diamondlake.operators import expectancy as E
+from diamondlake.operators.skew import join_splitting_hot_keys
 from diamondlake.schema import HALF_INNING, STATE
 
 STRIKEOUT = "strikeout"
@@ -64,13 +65,15 @@ def join_run_values(standard: DataFrame, variant: DataFrame, suffix: str = "_2K"
 
 
 def half_inning_context(plays: DataFrame) -> DataFrame:
-    """One row per half-inning: ``inning_max_score``, ``two_k``, ``inning_max_score_2k``.
+    """One row per half-inning: ``inning_max_score``, ``two_k``, ``inning_max_score_2k``
+    and ``pitches`` (its number of pitch rows).
 
     Partial aggregation keeps a half-inning with many pitches from piling up in one task.
     """
     return (
         plays.groupBy(*HALF_INNING)
         .agg(
+            F.count(F.lit(1)).alias(E.PITCHES),
             F.max("post_bat_score").alias("inning_max_score"),
             ((F.max(_flag(is_strikeout(0))) == 1) & (F.max(_flag(is_strikeout(1))) == 1)).alias(
                 "two_k"
@@ -79,6 +82,7 @@ def half_inning_context(plays: DataFrame) -> DataFrame:
         )
         .select(
             *HALF_INNING,
+            E.PITCHES,
             "inning_max_score",
             "two_k",
             F.when(F.col("two_k"), F.col("_close_before_two_outs"))
@@ -96,11 +100,13 @@ def with_two_k_context(plays: DataFrame) -> DataFrame:
     * ``kept_2k``: the pitch survives truncation (not two outs in a two-K half-inning);
     * ``inning_max_score_2k``: closing score over the pitches that survive.
 
-    The per-half-inning table is joined back by a shuffle join on the half-inning key;
-    adaptive execution splits a half-inning with an outsized share of pitches.
+    The per-half-inning table is joined back by a shuffle join on the half-inning key
+    that splits a half-inning with many pitches over several tasks.
     """
-    context = half_inning_context(plays)
-    joined = plays.join(context, HALF_INNING, "left").select(
+    joined = join_splitting_hot_keys(
+        plays, half_inning_context(plays), HALF_INNING, E.PITCHES, "left",
+        spread_by=E.PITCH_IN_HALF_INNING,
+    ).select(
         *plays.columns, "inning_max_score", "two_k", "inning_max_score_2k"
     )
     return joined.withColumn("kept_2k", ~F.col("two_k") | _not_two_outs())
@@ -138,14 +144,18 @@ def truncate_innings(plays: DataFrame) -> DataFrame:
     """Pitches left after cutting every two-K half-inning short, with their ``ident``.
 
     Only pitches thrown with two outs can be cut, so only they are matched (by an anti
-    join) against the two-K half-innings; every other pitch passes straight through.
+    join that splits a half-inning with many pitches over several tasks) against the
+    two-K half-innings; every other pitch passes straight through.
     ``ident`` runs ``gameid, inning, inning_topbot, outs_before`` together as text. It is
     ambiguous across games (game 1, inning 11 and game 11, inning 1 read alike), so the
     cut itself matches on the half-inning columns, never on ``ident``.
     """
-    two_k_halves = half_inning_context(plays).where(F.col("two_k")).select(*HALF_INNING)
+    two_k_halves = half_inning_context(plays).where(F.col("two_k")).select(*HALF_INNING, E.PITCHES)
     two_outs = ~_not_two_outs()
-    cut = plays.where(two_outs).join(two_k_halves, HALF_INNING, "left_anti")
+    cut = join_splitting_hot_keys(
+        plays.where(two_outs), two_k_halves, HALF_INNING, E.PITCHES, "left_anti",
+        spread_by=E.PITCH_IN_HALF_INNING,
+    )
     kept = plays.where(~two_outs).unionByName(cut.select(*plays.columns))
     return kept.withColumn("ident", state_key("gameid", "inning", "inning_topbot", "outs_before"))
 
