@@ -1,21 +1,20 @@
 """Structured Streaming ingest of landed pitch rows into a keyed current-pitch table.
 
-Landed rows may arrive in any order, and a download may arrive twice. Each row is
-stamped with its download's ``requested_at`` (a stream-static join with the download
-log), and a streaming aggregation keeps, per pitch key, the row of the latest download
-(``max_by`` over ``(requested_at, fetch_id)``). The aggregation state is the keyed
-table: it lives in Spark's checkpointed state store, so a restart resumes exactly where
-the last committed micro-batch ended, and a late row from an older download never
-replaces a newer one.
-
-Every micro-batch emits the keys it touched, in update mode. The sink stores them as
-one partition of a change table per batch id, overwriting that partition, so a batch
+Landed rows may arrive in any order, and a download may arrive twice. Each micro-batch
+stamps its rows with their download's ``requested_at`` (a join with the download log,
+broadcast when within its size bound), keeps per pitch the row of the latest download
+in the batch (``max_by`` over ``(requested_at, fetch_id)``), and stores the result as
+one partition of a change table, named by the batch id and overwritten, so a batch
 replayed after a failure writes the same rows again instead of appending twice. The
-current table is read by keeping, per key, the newest version across partitions.
-``compact_current_table`` folds the partitions into a snapshot now and then, so a read
-only visits the snapshot and the partitions stored after it.
-
-For large state, run the session with the RocksDB state store provider.
+streaming checkpoint records which landed files were committed, so a restart resumes
+where the last committed micro-batch ended.
+
+The job keeps no streaming state: the current table is resolved when read, by keeping
+per pitch the newest version across partitions, so a late row from an older download
+never replaces a newer one. State that held every pitch would grow with the whole
+table; the change table grows the same way on cheap storage, and
+``compact_current_table`` folds it into a snapshot now and then, so a read only visits
+the snapshot and the partitions stored after it.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from diamondlake.operators.dedup import REQUESTED_AT, stamp_downloads
+from diamondlake.operators.dedup import REQUESTED_AT, prepared_download_times, stamp_with
 from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS, PITCH_KEY
 
 BATCH_ID = "batch_id"
@@ -57,10 +56,7 @@ def landed_pitch_stream(
 
 
 def latest_versions(stamped: DataFrame, columns: list[str]) -> DataFrame:
-    """Per pitch key, the row of the latest download: ``columns`` plus ``requested_at``.
-
-    Works on a stream (as stateful aggregation) and on a static frame alike.
-    """
+    """Per pitch key, the row of the latest download: ``columns`` plus ``requested_at``."""
     version = F.struct(F.col(REQUESTED_AT), F.col(FETCH_ID))
     row = F.struct(*[F.col(c) for c in columns], F.col(REQUESTED_AT))
     return (
@@ -193,19 +189,14 @@ def run_current_pitch_stream(
     the query processes what has landed and stops; otherwise it runs on
     ``processing_time``. Returns the started ``StreamingQuery``.
     """
-    stamped = stamp_downloads(landed, fetch_log)
-    latest = latest_versions(stamped, columns)
+    times = prepared_download_times(fetch_log)
 
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        write_changes(changes, table_path, batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_changes(latest_versions(stamp_with(batch, times), columns), table_path, batch_id)
         if after_batch is not None:
-            after_batch(changes.sparkSession, batch_id)
+            after_batch(batch.sparkSession, batch_id)
 
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = landed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
