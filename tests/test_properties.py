@@ -142,3 +142,18 @@ def test_one_half_inning_with_a_third_of_all_pitches(spark):
     assert got == pytest.approx(brute_force_run_values(rows))
     got_2k = {r.event_type: r.run_value for r in K.two_k_run_values(plays).collect()}
     assert got_2k == pytest.approx(brute_force_run_values(rows, two_k=True))
+
+
+def test_run_values_ignore_order_and_partitioning(spark, odd_dir):
+    tables = load_tables(spark, odd_dir)
+    pitches, fetch_log = tables[PITCH_LOG], tables[FETCH_LOG]
+
+    def comparison(raw):
+        rows = K.run_value_comparison(normalize_pitches(current_pitches(raw, fetch_log))).collect()
+        return {r.event_type: (r.run_value, r.run_value_2K) for r in rows}
+
+    base = comparison(pitches)
+    other = comparison(pitches.repartition(17, "pitcher").sortWithinPartitions("game_date"))
+    assert set(base) == set(other)
+    for event, (value, value_2k) in base.items():
+        assert other[event] == pytest.approx((value, value_2k), nan_ok=True)
