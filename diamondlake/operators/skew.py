@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.session import broadcast_if_small, cut_lineage
+from diamondlake.session import cut_lineage
 
 SALT = "_salt"
 HOT = "_hot"
@@ -50,8 +50,9 @@ def join_splitting_hot_keys(
     its row in ``per_key`` is copied once per salt value.
 
     ``per_key`` is stored once in the shared checkpoint folder, since it is read twice:
-    to find the hot keys and to be joined. The hot keys are broadcast within
-    ``max_hot_keys``; beyond that bound they are joined by shuffle, unsplit.
+    to count the hot keys and to be joined. With no hot key this is the plain join. The
+    hot keys (at most all rows / ``hot_rows`` of them) are broadcast when their count is
+    within ``max_hot_keys``; beyond that bound the plain join is used, unsplit.
 
     Every row of ``large`` meets its key's row exactly once, so ``left``, ``inner``,
     ``left_semi`` and ``left_anti`` give what the plain join gives. Unset sizes take
@@ -66,8 +67,11 @@ def join_splitting_hot_keys(
         raise ValueError("name the columns that spread the rows of a hot key")
     keys = list(keys)
     per_key = cut_lineage(per_key)
-    hot = per_key.where(F.col(rows) > hot_rows).select(*keys).withColumn(HOT, F.lit(True))
-    hot = broadcast_if_small(hot, max_hot_keys)
+    hot = per_key.where(F.col(rows) > hot_rows).select(*keys)
+    hot_keys = hot.count()
+    if hot_keys == 0 or hot_keys > max_hot_keys:
+        return large.join(per_key.drop(rows), keys, how)
+    hot = F.broadcast(hot.withColumn(HOT, F.lit(True)))
 
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(pieces)).cast("int")
     salted = (

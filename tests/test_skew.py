@@ -48,6 +48,14 @@ def test_split_join_equals_plain_join(spark, plays, how):
     assert "_salt" in plan
 
 
+def test_without_hot_keys_the_plain_join_is_used(spark, plays):
+    keys = ["gameid", "inning", "inning_topbot"]
+    sizes = plays.groupBy(*keys).agg(F.max("post_bat_score").alias("close"), F.count(F.lit(1)).alias("n"))
+    split = join_splitting_hot_keys(plays, sizes, keys, "n", "left", spread_by=["pa_number"])
+    assert "_salt" not in split._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(split, plays.join(sizes.drop("n"), keys, "left"))
+
+
 def test_split_join_rejects_unsupported_types(plays):
     with pytest.raises(ValueError):
         join_splitting_hot_keys(plays, plays, ["gameid"], "inning", "full", spread_by=["pa_number"])
