@@ -136,13 +136,15 @@ def read_current_table(spark: SparkSession, table_path: str, columns: list[str]
     return latest_versions(stored_versions(spark, table_path), columns).select(*columns)
 
 
-def compact_current_table(
-    spark: SparkSession, table_path: str, columns: list[str] = LANDED_PITCH_COLUMNS
+def compact_table(
+    spark: SparkSession, table_path: str, fold: Callable[[DataFrame], DataFrame]
 ) -> int | None:
-    """Store the current rows through the newest stored batch as a snapshot.
+    """Store what a change table holds through its newest stored batch as a snapshot.
 
+    ``fold`` takes stored rows with their ``batch_id`` (the previous snapshot's rows as
+    batch ``through``) and returns the rows that are current, without ``batch_id``.
     Meant to run now and then beside the stream (say daily), not per micro-batch: it
-    rewrites every current pitch once, from the previous snapshot and the changes since.
+    rewrites the current rows once, from the previous snapshot and the changes since.
     Only batches up to the newest one stored when it starts are folded in, so a batch
     the stream writes meanwhile is read as a later change. The snapshot is written first
     and recorded in the compaction log after, so a stop in between leaves an unused
@@ -157,21 +159,19 @@ def compact_current_table(
     if newest is None or (done is not None and newest <= done):
         return done
     snapshots, log = compaction_paths(table_path)
-    if done is None:
-        versions = spark.read.parquet(table_path).where(F.col(BATCH_ID) <= newest).drop(BATCH_ID)
-    else:
-        changes = spark.read.parquet(table_path).where(
-            (F.col(BATCH_ID) > done) & (F.col(BATCH_ID) <= newest)
-        )
-        snapshot = spark.read.parquet(f"{snapshots}/{THROUGH}={done}")
-        versions = snapshot.unionByName(changes.drop(BATCH_ID))
-    latest_versions(versions, columns).write.mode("overwrite").parquet(
-        f"{snapshots}/{THROUGH}={newest}"
-    )
+    rows = change_log(spark, table_path).where(F.col(BATCH_ID) <= newest)
+    fold(rows).write.mode("overwrite").parquet(f"{snapshots}/{THROUGH}={newest}")
     spark.createDataFrame([(newest,)], f"{THROUGH} long").write.mode("append").parquet(log)
     return newest
 
 
+def compact_current_table(
+    spark: SparkSession, table_path: str, columns: list[str] = LANDED_PITCH_COLUMNS
+) -> int | None:
+    """Snapshot the keyed current-pitch table: the newest stored version of every pitch."""
+    return compact_table(spark, table_path, lambda rows: latest_versions(rows.drop(BATCH_ID), columns))
+
+
 def run_current_pitch_stream(
     landed: DataFrame,
     fetch_log: DataFrame,

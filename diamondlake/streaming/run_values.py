@@ -29,6 +29,7 @@ from diamondlake.session import broadcast_if_small
 from diamondlake.streaming.ingest import (
     BATCH_ID,
     change_log,
+    compact_table,
     latest_versions,
     run_current_pitch_stream,
 )
@@ -96,9 +97,12 @@ def refresh_contributions(spark: SparkSession, table_path: str, root: str, batch
     )
 
 
-def current_contributions(spark: SparkSession, root: str) -> DataFrame:
-    """Each half-inning's contribution from its latest batch, marker rows removed."""
-    stored = spark.read.parquet(os.path.join(root, CONTRIBUTIONS))
+def newest_contributions(stored: DataFrame) -> DataFrame:
+    """Each half-inning's rows from its latest batch, marker rows removed.
+
+    The window runs over one half-inning's stored rows: at most one cell per event type
+    and state for each batch that touched it.
+    """
     newest = F.max(BATCH_ID).over(Window.partitionBy(*CLEAN_HALF_INNING))
     return (
         stored.withColumn("_newest", newest)
@@ -107,6 +111,16 @@ def current_contributions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Each half-inning's current contribution: the snapshot and the batches after it."""
+    return newest_contributions(change_log(spark, os.path.join(root, CONTRIBUTIONS)))
+
+
+def compact_contributions(spark: SparkSession, root: str) -> int | None:
+    """Fold the stored contributions into a snapshot (see ``compact_table``)."""
+    return compact_table(spark, os.path.join(root, CONTRIBUTIONS), newest_contributions)
+
+
 def run_values_from_contributions(contributions: DataFrame) -> DataFrame:
     """Run values per event type from summed half-inning contributions."""
     summary = contributions.groupBy("event_type", "outs_before", "basecode_before").agg(

@@ -133,7 +133,13 @@ def test_run_values_stay_current_after_compaction(spark, odd_dir, scratch):
     from diamondlake.operators.expectancy import run_values
     from diamondlake.operators.normalize import normalize_pitches
     from diamondlake.streaming.ingest import compact_current_table
-    from diamondlake.streaming.run_values import read_run_values, run_value_stream
+    from diamondlake.streaming.run_values import (
+        compact_contributions,
+        current_contributions,
+        read_run_values,
+        run_value_stream,
+        run_values_from_contributions,
+    )
 
     tables = load_tables(spark, odd_dir)
     pitches, fetch_log = tables[PITCH_LOG], tables[FETCH_LOG]
@@ -145,12 +151,15 @@ def test_run_values_stay_current_after_compaction(spark, odd_dir, scratch):
         stream = landed_pitch_stream(spark, landing, "*.parquet", pitches.schema)
         run_value_stream(stream, fetch_log, root).awaitTermination()
         assert compact_current_table(spark, os.path.join(root, "table")) == k
-    got = {r.event_type: r for r in read_run_values(spark, root).collect()}
+        assert compact_contributions(spark, root) == k
     expected = run_values(normalize_pitches(current_pitches(pitches, fetch_log))).collect()
-    assert set(got) == {r.event_type for r in expected}
-    for r in expected:
-        g = got[r.event_type]
-        assert g.n == r.n
-        assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
-            (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
-        )
+    from_snapshot = run_values_from_contributions(current_contributions(spark, root))
+    for table in (read_run_values(spark, root), from_snapshot):
+        got = {r.event_type: r for r in table.collect()}
+        assert set(got) == {r.event_type for r in expected}
+        for r in expected:
+            g = got[r.event_type]
+            assert g.n == r.n
+            assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
+                (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
+            )
