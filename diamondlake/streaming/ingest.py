@@ -83,7 +83,8 @@ def compaction_paths(table_path: str) -> tuple[str, str]:
     return f"{base}_snapshots", f"{base}_compactions"
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing is stored there."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -94,7 +95,7 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def compacted_through(spark: SparkSession, table_path: str) -> int | None:
     """Batch id through which the newest snapshot holds the current rows, if any."""
-    log = _read_if_present(spark, compaction_paths(table_path)[1])
+    log = read_if_present(spark, compaction_paths(table_path)[1])
     if log is None:
         return None
     return log.agg(F.max(THROUGH)).first()[0]
@@ -151,7 +152,7 @@ def compact_table(
     snapshot that the next run overwrites. Nothing is deleted; older change partitions
     and snapshots simply stop being read. Returns the batch id compacted through.
     """
-    stored = _read_if_present(spark, table_path)
+    stored = read_if_present(spark, table_path)
     if stored is None:
         return None
     newest = stored.agg(F.max(BATCH_ID)).first()[0]

@@ -4,9 +4,11 @@ Run values depend on every current play, but each half-inning contributes indepe
 its plays add, per event type and base-out state, a play count, a sum of rest and a count
 of known rest. The job therefore stores one contribution table keyed by half-inning and,
 after each micro-batch of changed pitches, recomputes only the half-innings those pitches
-belong to, before and after the change (a correction may move a pitch). The run value
-table is then derived from the summed contributions, a few thousand rows, instead of
-from every current pitch.
+belong to, before and after the change (a correction may move a pitch). The summed
+contributions (one row per event type and state, a few thousand rows) are stored per
+batch and updated by difference: the previous sums plus the batch's new contributions
+minus the ones they replace. The run value table follows from those sums, so a
+micro-batch costs work in proportion to the half-innings it touched.
 
 Contributions are stored as one partition per micro-batch; for each half-inning the
 partition of its latest batch holds its current contribution. A half-inning left with
@@ -30,12 +32,14 @@ from diamondlake.streaming.ingest import (
     BATCH_ID,
     change_log,
     compact_table,
+    read_if_present,
     latest_versions,
     run_current_pitch_stream,
 )
 
 CONTRIBUTIONS = "contributions"
 RUN_VALUES = "run_values"
+SUMMARY = "summary"
 RUN_VALUE_COLUMNS = ["event_type", "n", "ave_runs", "starting_re", "run_value"]
 SUMMARY_COLUMNS = ["n", "runs", "rested"]
 CLEAN_HALF_INNING = ["gameid", "inning", "inning_topbot"]
@@ -121,18 +125,67 @@ def compact_contributions(spark: SparkSession, root: str) -> int | None:
     return compact_table(spark, os.path.join(root, CONTRIBUTIONS), newest_contributions)
 
 
+STATE_EVENT = ["event_type", "outs_before", "basecode_before"]
+
+
+def summary_from_contributions(contributions: DataFrame) -> DataFrame:
+    """Summed contributions: one row per event type and state (see ``state_event_summary``)."""
+    return contributions.groupBy(*STATE_EVENT).agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS])
+
+
 def run_values_from_contributions(contributions: DataFrame) -> DataFrame:
     """Run values per event type from summed half-inning contributions."""
-    summary = contributions.groupBy("event_type", "outs_before", "basecode_before").agg(
-        *[F.sum(c).alias(c) for c in SUMMARY_COLUMNS]
-    )
+    return values_from_summary(summary_from_contributions(contributions))
+
+
+def values_from_summary(summary: DataFrame) -> DataFrame:
     return E.event_values_from_summary(summary).select(*RUN_VALUE_COLUMNS)
 
 
+def summary_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, SUMMARY, f"{BATCH_ID}={batch_id}")
+
+
+def updated_summary(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The summed contributions after ``batch_id``, updated from those before it.
+
+    Sums are additive, so the new summary is the previous batch's summary plus the
+    contributions ``batch_id`` stored minus the contributions they replace (the latest
+    earlier ones of the same half-innings). The work follows the half-innings the batch
+    touched, not the whole table. Without a stored previous summary (the first batch)
+    it is summed from every current contribution.
+    """
+    previous = read_if_present(spark, summary_path(root, batch_id - 1)) if batch_id > 0 else None
+    if previous is None:
+        return summary_from_contributions(current_contributions(spark, root))
+    log = change_log(spark, os.path.join(root, CONTRIBUTIONS), batch_id)
+    mine = log.where(F.col(BATCH_ID) == batch_id)
+    halves = broadcast_if_small(mine.select(*CLEAN_HALF_INNING).distinct())
+    earlier = log.where(F.col(BATCH_ID) < batch_id).join(halves, CLEAN_HALF_INNING, "left_semi")
+    replaced = newest_contributions(earlier)
+    added = mine.where(F.col("event_type").isNotNull())
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(
+            *STATE_EVENT, *[(F.coalesce(F.col(c), F.lit(0)) * sign).alias(c) for c in SUMMARY_COLUMNS]
+        )
+
+    total = signed(previous, 1).unionByName(signed(added, 1)).unionByName(signed(replaced, -1))
+    return (
+        total.groupBy(*STATE_EVENT)
+        .agg(*[F.sum(c).alias(c) for c in SUMMARY_COLUMNS])
+        .where(F.col("n") > 0)
+        .withColumn("runs", F.when(F.col("rested") > 0, F.col("runs")))
+    )
+
+
 def refresh_run_values(spark: SparkSession, table_path: str, root: str, batch_id: int) -> None:
-    """After a micro-batch: update the changed contributions, then rewrite the run values."""
+    """After a micro-batch: update the changed contributions and the summary, then
+    rewrite the run values (one row per event type) from the stored summary."""
     refresh_contributions(spark, table_path, root, batch_id)
-    values = run_values_from_contributions(current_contributions(spark, root))
+    path = summary_path(root, batch_id)
+    updated_summary(spark, root, batch_id).repartition(1).write.mode("overwrite").parquet(path)
+    values = values_from_summary(spark.read.parquet(path))
     values.repartition(1).write.mode("overwrite").parquet(os.path.join(root, RUN_VALUES))
 
 
