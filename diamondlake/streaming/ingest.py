@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from diamondlake.operators.dedup import REQUESTED_AT, prepared_download_times, stamp_with
 from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS, PITCH_KEY
@@ -107,13 +107,7 @@ def stored_versions(spark: SparkSession, table_path: str) -> DataFrame:
     Change partitions the snapshot already covers are pruned by their ``batch_id``, so
     the read cost follows the changes since the last compaction, not the whole history.
     """
-    changes = spark.read.parquet(table_path)
-    through = compacted_through(spark, table_path)
-    if through is None:
-        return changes.drop(BATCH_ID)
-    snapshot = spark.read.parquet(f"{compaction_paths(table_path)[0]}/{THROUGH}={through}")
-    later = changes.where(F.col(BATCH_ID) > through).drop(BATCH_ID)
-    return snapshot.unionByName(later)
+    return change_log(spark, table_path).drop(BATCH_ID)
 
 
 def change_log(spark: SparkSession, table_path: str, batch_id: int | None = None) -> DataFrame:
