@@ -15,6 +15,7 @@ from diamondlake.plans.common import (
     plays_ctes,
     register,
     with_ctes,
+    with_season,
 )
 
 
@@ -45,6 +46,16 @@ def two_k_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.two_k_run_values(current_plays(spark, data_dir))
 
 
+def two_k_run_values_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run values per event type under the two-K rule, every season separately.
+
+    Each season is measured against its own two-K run expectancy; the two strikeouts and
+    the cut are decided per half-inning, as for the pooled table.
+    """
+    values = K.two_k_run_values(with_season(current_plays(spark, data_dir)), by=["season"])
+    return values.select("season", "event_type", "n", "ave_runs", "starting_re", "run_value")
+
+
 def run_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard and two-K run values per event type."""
     return K.run_value_comparison(current_plays(spark, data_dir))
@@ -128,6 +139,12 @@ SELECT outs_before, basecode_before, re FROM re_2k"""
 TWO_K_RUN_VALUES_SQL = with_ctes(CURRENT_PITCHES_CTE, TWO_K_CTE, plays_ctes("trunc", "_2k")) + """
 SELECT event_type, n, runs, ave_runs, starting_re, run_value FROM vals_2k"""
 
+TWO_K_RUN_VALUES_BY_SEASON_SQL = with_ctes(
+    CURRENT_PITCHES_CTE, TWO_K_CTE, plays_ctes("trunc", "_2k", by="season,")
+) + """
+SELECT CAST(season AS INTEGER) AS season, event_type, n, ave_runs, starting_re, run_value
+FROM vals_2k"""
+
 RUN_VALUE_COMPARISON_SQL = with_ctes(
     CURRENT_PITCHES_CTE, TWO_K_CTE, plays_ctes("cur"), plays_ctes("trunc", "_2k")
 ) + """
