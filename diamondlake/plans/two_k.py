@@ -61,6 +61,11 @@ def run_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.run_value_comparison(current_plays(spark, data_dir))
 
 
+def run_value_comparison_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard and two-K run values per event type, every season separately."""
+    return K.run_value_comparison(with_season(current_plays(spark, data_dir)), by=["season"])
+
+
 def lumped_run_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard and two-K run values per merged event group.
 
@@ -152,6 +157,17 @@ SELECT coalesce(s.event_type, t.event_type) AS event_type, s.run_value,
        t.run_value AS run_value_2K
 FROM vals s FULL JOIN vals_2k t ON s.event_type = t.event_type"""
 
+RUN_VALUE_COMPARISON_BY_SEASON_SQL = with_ctes(
+    CURRENT_PITCHES_CTE,
+    TWO_K_CTE,
+    plays_ctes("cur", by="season,"),
+    plays_ctes("trunc", "_2k", by="season,"),
+) + """
+SELECT CAST(coalesce(s.season, t.season) AS INTEGER) AS season,
+       coalesce(s.event_type, t.event_type) AS event_type, s.run_value,
+       t.run_value AS run_value_2K
+FROM vals s FULL JOIN vals_2k t ON s.season = t.season AND s.event_type = t.event_type"""
+
 TWO_K_LEADERS_SQL = with_ctes(CURRENT_PITCHES_CTE, MATCHUPS_CTE) + """
 , counts AS (SELECT pitcherid, count(*) AS n FROM starts GROUP BY ALL),
 named AS (

@@ -48,6 +48,9 @@ CASES = {
     "two_k_run_expectancy": (K.two_k_run_expectancy, K.TWO_K_RUN_EXPECTANCY_SQL),
     "two_k_run_values": (K.two_k_run_values, K.TWO_K_RUN_VALUES_SQL),
     "two_k_run_values_by_season": (K.two_k_run_values_by_season, K.TWO_K_RUN_VALUES_BY_SEASON_SQL),
+    "run_value_comparison_by_season": (
+        K.run_value_comparison_by_season, K.RUN_VALUE_COMPARISON_BY_SEASON_SQL
+    ),
     "run_value_comparison": (K.run_value_comparison, K.RUN_VALUE_COMPARISON_SQL),
     "pitcher_two_k_start_counts": (K.pitcher_two_k_start_counts, K.PITCHER_TWO_K_START_COUNTS_SQL),
     "two_k_leaders": (R.two_k_leaders_query, K.TWO_K_LEADERS_SQL),
