@@ -129,15 +129,24 @@ def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """0-out strikeout matchups of half-innings that also hold a 1-out strikeout.
 
     A semi join against the half-innings of the 1-out matchups keeps each 0-out matchup
-    once however many 1-out strikeouts follow it.
+    once however many 1-out strikeouts follow it. The 1-out side is one row per
+    half-inning with its number of 0-out matchups, so a half-inning with very many of
+    them is split over several tasks.
     """
     matchups = strikeout_matchups(plays, by)
-    second = matchups.where(F.col("outs_before") == 1).select(*HALF_INNING)
-    return (
-        matchups.where(F.col("outs_before") == 0)
-        .join(second, HALF_INNING, "left_semi")
-        .select(*by, *HALF_INNING, "batterid", "pitcherid", "strikeout_pitch")
+    first = matchups.where(F.col("outs_before") == 0)
+    sizes = first.groupBy(*HALF_INNING).agg(F.count(F.lit(1)).alias("_first"))
+    second = (
+        matchups.where(F.col("outs_before") == 1)
+        .select(*HALF_INNING)
+        .distinct()
+        .join(sizes, HALF_INNING, "left")
+        .fillna(0, ["_first"])
+    )
+    starts = join_splitting_hot_keys(
+        first, second, HALF_INNING, "_first", "left_semi", spread_by=["batterid", "pitcherid"]
     )
+    return starts.select(*by, *HALF_INNING, "batterid", "pitcherid", "strikeout_pitch")
 
 
 def truncate_innings(plays: DataFrame) -> DataFrame:

@@ -66,7 +66,12 @@ def test_closing_scores_and_truncation_with_a_hot_half_inning(spark, plays, monk
 
     plain_rest = E.play_rest(plays)
     plain_cut = K.truncate_innings(plays)
-    monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 50)
+    plain_starts = K.two_strikeout_starts(plays)
+    assert plain_starts.count() > 0
+    monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 5)
     monkeypatch.setattr(skew, "DEFAULT_PIECES", 5)
     assert same_rows(E.play_rest(plays), plain_rest)
     assert same_rows(K.truncate_innings(plays), plain_cut)
+    split_starts = K.two_strikeout_starts(plays)
+    assert "_salt" in split_starts._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(split_starts, plain_starts)
