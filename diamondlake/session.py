@@ -53,13 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+    """Store ``df`` in the shared checkpoint folder and continue from the stored table.
 
-    Used where a plan reads one intermediate result twice: it is computed once and the
-    stored copy survives the loss of executors.
+    Used where a plan reads one intermediate result twice: it is computed once (Spark's
+    own reliable checkpoint computes its input twice) and the stored copy survives the
+    loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 MIB = 1024 * 1024
