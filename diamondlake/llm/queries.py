@@ -10,7 +10,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondlake.llm import byte_bpe, nearest
+from diamondlake.llm import (
+    byte_bpe,
+    decontaminate,
+    near_duplicates,
+    nearest,
+    quality,
+    token_files,
+    url_filter,
+)
+from diamondlake.session import scratch_path
+
+# The address rules of the crawl: verdict, host and start of the path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+# A document this likely to be good is kept.
+QUALITY_THRESHOLD = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +58,58 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every row whose vec_id is divisible by 100."""
     vectors = table(spark, folder, "embeddings")
     return nearest.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def fold(column: str, folds: int) -> F.Column:
+    """The fold of a document: the crc32 of its id, written as text, by the number of folds."""
+    return F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds))
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model learnt from the labels outside the held-out fifth."""
+    labels = table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    return quality.train(table(spark, folder, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score(documents, quality_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, size and checksum of every document in a token file written for the query."""
+    path = scratch_path(spark, "tokens")
+    documents = table(spark, folder, "documents")
+    token_files.write_token_file(documents, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_documents(spark, path).select(
+        "doc_id", "start",
+        F.expr("cast(length(ids) / 4 as long)").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the address models."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and the overlap."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.benchmark_overlaps(documents, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("overlaps"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, over three-word shingles at 85 percent."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
