@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from diamondlake.llm import (
     byte_bpe,
     decontaminate,
+    language_model,
     near_duplicates,
     nearest,
     quality,
@@ -113,3 +114,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, over three-word shingles at 85 percent."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by word shares and by partial matching over bytes."""
+    held_out = fold("doc_id", 7) == 2
+    scored = language_model.document_likelihoods(table(spark, folder, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score",
+    )
