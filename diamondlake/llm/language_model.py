@@ -3,7 +3,7 @@
 A trie of byte contexts, up to five bytes long, holds how often each byte followed. A
 byte that never followed a context is predicted by the next shorter one, reached by an
 escape whose probability is estimated from the number of different bytes that did follow
-(one count each); bytes that the longer contexts have ruled out are excluded there. The
+(half a count each); bytes that the longer contexts have ruled out are excluded there. The
 code length of a document is the sum over its bytes.
 
 The word model beside it gives each word its smoothed share of all training words.
@@ -93,12 +93,11 @@ def distributions(levels: list[np.ndarray]) -> np.ndarray:
     found = np.zeros(left.shape)
     for counts in levels:
         counts = counts * left
-        total, distinct = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        # No escape where nothing is left to escape to.
-        leaves = np.where(distinct < left.sum(axis=1, keepdims=True), distinct, 0)
-        mass = np.maximum(total + leaves, 1)
-        found += escape * counts / mass
-        escape = escape * np.where(total > 0, leaves / mass, 1)
+        total, distinct = (x.sum(axis=1, keepdims=True) for x in (counts, counts > 0))
+        # Half a count of each byte goes to the escape, unless nothing is left to escape to.
+        given = np.where(distinct < left.sum(axis=1, keepdims=True), 0.5, 0)
+        found += escape * (counts - given * (counts > 0)) / np.maximum(total, 1)
+        escape = escape * np.where(total > 0, given * distinct / np.maximum(total, 1), 1)
         left &= counts == 0
     return found + escape * left / np.maximum(left.sum(axis=1, keepdims=True), 1)
 

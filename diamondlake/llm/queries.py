@@ -16,6 +16,7 @@ from diamondlake.llm import (
     language_model,
     near_duplicates,
     nearest,
+    passages,
     quality,
     token_files,
     url_filter,
@@ -124,3 +125,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
         "score",
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    cut = passages.remove_repeated_passages(documents)
+    return cut.select(
+        "doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans",
+        F.sha2("passages.kept", 256).alias("kept_sha256"),
+    )
