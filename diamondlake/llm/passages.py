@@ -261,6 +261,18 @@ def cut_text(text: str | None, windows: pa.Scalar, length: int) -> dict:
     }
 
 
+def readable(kept: str) -> F.Column:
+    """The text of kept bytes, without characters that were cut in two."""
+
+    def decode(values: pa.Array) -> pa.Array:
+        rows = (value.as_py() for value in values)
+        return pa.array(
+            (None if row is None else row.decode("utf-8", "ignore") for row in rows), pa.string()
+        )
+
+    return F.arrow_udf(decode, "string")(F.col(kept))
+
+
 def remove_repeated_passages(
     df: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH,
     output: str = "passages",
