@@ -30,6 +30,8 @@ BANDS, ROWS = 24, 5
 FAMILY_AGREEMENT = 0.5
 # A tile of a family holds about this many texts and shingles at most.
 TILE_TEXTS, TILE_SHINGLES = 2_000, 1_000_000
+# Size of the map of ids that thins out a join: 16 MB.
+BITMAP_BITS = 1 << 27
 # Shingles compared at a time, when signing texts and in a block product.
 SIGN_BLOCK, PRODUCT_BLOCK = 512, 4096
 
@@ -150,6 +152,24 @@ def _families(signed: DataFrame) -> DataFrame:
     return members.join(signed.select("doc_id", "n_shingles"), "doc_id")
 
 
+def likely_among(df: DataFrame, members: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose id is among the members', and a few others.
+
+    The members' hashed ids set bits in a map of fixed size, which is sent to all tasks, so
+    most rows that a join would drop are not shuffled for it.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = members.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits")
+    )
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = F.expr("shiftright(_byte, cast(_place % 8 as int)) % 2 = 1")
+    return df.withColumn("_place", bit).join(F.broadcast(bitmap), bucket == F.col("_bucket")).withColumn(
+        "_byte", byte.cast("int")
+    ).where(is_set).select(*df.columns)
+
+
 def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges that connect all linked texts of every family."""
     tiles = members.groupBy("family").agg(
@@ -163,7 +183,7 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
     placed = members.join(tiles, "family").select("doc_id", "family", "tiles", own.alias("tile"))
-    rows = placed.join(texts, "doc_id").select(
+    rows = placed.join(likely_among(texts, members), "doc_id").select(
         "doc_id", "family", "tile", "tiles", F.arrow_udf(extract, "binary")("text").alias("shingles")
     ).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
     return rows.select(

@@ -39,6 +39,8 @@ RUN = 20
 # Windows of a text that are worked on at a time.
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
+# Bytes of text whose tuples are held at a time.
+SLICE_BYTES = 8 << 20
 # Tasks' share of the tuples: groups per shuffle partition.
 GROUPS_PER_PARTITION = 2
 
@@ -105,6 +107,8 @@ def _narrow(values: np.ndarray) -> bytes:
 
 
 def _widen(data: bytes, count: int) -> np.ndarray:
+    if not data:
+        return np.zeros(count, np.uint8)
     return np.frombuffer(data, f"<u{len(data) // count}")
 
 
@@ -113,14 +117,18 @@ SPANS = "doc_id long, start long, served long, open boolean"
 
 
 def _pack(
-    docs: np.ndarray, tuples: tuple[np.ndarray, ...], groups: int
+    docs: list[np.ndarray], tuples: list[tuple[np.ndarray, ...]], groups: int
 ) -> Iterator[pa.RecordBatch]:
-    """Tuples of a batch of documents, one row per group; ``docs`` ascends.
+    """Tuples of some documents, one row per group; the documents' ids ascend.
 
-    Tuples that a smaller document of the batch settles are marked by an empty name pair
+    Tuples that a smaller document among them settles are marked by an empty name pair
     and go to a group picked by their document.
     """
-    name, common, start, served = tuples
+    if not sum(map(len, docs)):
+        return
+    docs = np.concatenate(docs)
+    name, common, start, served = map(np.concatenate, zip(*tuples, strict=True))
+    one_name = tuples[0][0] is tuples[0][1]
     order = np.argsort(common, kind="stable")
     head = np.append(True, common[order][1:] != common[order][:-1])
     smallest = docs[order][np.flatnonzero(head)[np.cumsum(head) - 1]]
@@ -136,7 +144,8 @@ def _pack(
         rows.append((
             int(group[part[0]]), len(part), int(docs[part[0]]),
             _narrow(np.diff(docs[part], prepend=docs[part[0]])),
-            (name[part] >> np.uint64(32)).astype("<u4").tobytes(), common[part].tobytes(),
+            b"" if one_name else (name[part] >> np.uint64(32)).astype("<u4").tobytes(),
+            common[part].tobytes(),
             _narrow(start[part]), _narrow(served[part]),
         ))
     kinds = [pa.int64(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
@@ -163,7 +172,7 @@ def _settle(group: pa.Table) -> pa.Table:
     smallest = by_doc[np.flatnonzero(new_text)[np.cumsum(new_text) - 1]]
     repeat = (by_doc != smallest) | settled[order]
     texts = np.add.reduceat(new_text, np.flatnonzero(new_name))[np.cumsum(new_name) - 1]
-    wanted = repeat | (texts > 1)
+    wanted = repeat | ((texts > 1) & (name > 0))
     chosen = order[wanted]
     return pa.table({
         "doc_id": docs[chosen], "start": start[chosen].astype(np.int64),
@@ -178,15 +187,17 @@ def _sort_tuples(texts: DataFrame, tuples: Callable, length: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("doc_id")
-            docs, found = [], []
+            docs, found, held = [], [], 0
             for doc_id, text, *more in zip(*batch.columns, strict=True):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 if len(data) >= length:
                     found.append(tuples(data, length, *more))
                     docs.append(np.full(len(found[-1][0]), doc_id.as_py(), np.int64))
-            if docs and sum(map(len, docs)):
-                columns = tuple(map(np.concatenate, zip(*found, strict=True)))
-                yield from _pack(np.concatenate(docs), columns, groups)
+                    held += len(data)
+                if held >= SLICE_BYTES:
+                    yield from _pack(docs, found, groups)
+                    docs, found, held = [], [], 0
+            yield from _pack(docs, found, groups)
 
     packed = texts.mapInArrow(pack, TUPLES)
     return packed.groupBy("group").applyInArrow(_settle, SPANS)
@@ -200,14 +211,28 @@ def _windows_of(spans: pa.Scalar) -> np.ndarray:
 
 
 def _squeeze(texts: pa.Array) -> pa.Array:
+    """Compressed texts. They move in this form, since a shuffle compresses less well."""
     codec = pa.Codec("zstd")
-    rows = (text.as_py().encode("utf-8", "replace") for text in texts)
+    rows = (None if text is None else text.encode("utf-8", "replace") for text in texts.to_pylist())
     return pa.array(
-        ({"size": len(row), "data": codec.compress(row, asbytes=True)} for row in rows),
+        ({"size": len(row), "data": codec.compress(row, asbytes=True)} if row else None for row in rows),
         pa.struct({"size": pa.int64(), "data": pa.binary()}),
     )
 
 
+def _expand(texts: pa.Array) -> pa.Array:
+    """The bytes of compressed texts; empty for null."""
+    codec = pa.Codec("zstd")
+    rows = texts.to_pylist()
+    return pa.array(
+        (codec.decompress(row["data"], row["size"], asbytes=True) if row else b"" for row in rows),
+        pa.binary(),
+    )
+
+
+SQUEEZED = "struct<size: long, data: binary>"
+
+
 def repeated_spans(
     df: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH
 ) -> DataFrame:
@@ -225,29 +250,22 @@ def repeated_spans(
     unsettled = first.where("open").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "served")).alias("windows")
     )
-    # The texts move compressed: few of them are needed here.
-    squeezed = texts.select("doc_id", F.arrow_udf(
-        _squeeze, "struct<size: long, data: binary>")("text").alias("text"))
+    squeezed = texts.select("doc_id", F.arrow_udf(_squeeze, SQUEEZED)("text").alias("text"))
 
     def windows(data: np.ndarray, length: int, spans: pa.Scalar) -> tuple[np.ndarray, ...]:
         return named_windows(data, length, _windows_of(spans))
 
-    def expand(texts: pa.Array) -> pa.Array:
-        codec = pa.Codec("zstd")
-        rows = (text.as_py() for text in texts)
-        return pa.array((codec.decompress(r["data"], r["size"], asbytes=True) for r in rows), pa.binary())
-
     asked = squeezed.join(unsettled, "doc_id").select(
-        "doc_id", F.arrow_udf(expand, "binary")("text").alias("text"), "windows"
+        "doc_id", F.arrow_udf(_expand, "binary")("text").alias("text"), "windows"
     )
     second = _sort_tuples(asked, windows, length)
     found = first.where("not open").unionByName(second.where("not open"))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "served")).alias("windows"))
 
 
-def cut_text(text: str | None, windows: pa.Scalar, length: int) -> dict:
+def cut_text(text: bytes, windows: pa.Scalar, length: int) -> dict:
     """A text's bytes without those that the windows cover."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(text, np.uint8)
     edges = np.zeros(len(data) + 1, np.int64)
     if windows.is_valid:
         start, served = (windows.values.field(k).to_numpy() for k in (0, 1))
@@ -293,11 +311,21 @@ def remove_repeated_passages(
                       "kept": pa.binary()})
 
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        pairs = zip(texts, windows, strict=True)
+        pairs = zip(_expand(texts), windows, strict=True)
         return pa.array((cut_text(text.as_py(), own, length) for text, own in pairs), kind)
 
-    joined = df.join(spans, df[id_column].cast("long") == F.col("_document"), "left")
+    squeezed = df.withColumns({
+        "_text": F.arrow_udf(_squeeze, SQUEEZED)(F.col(text_column)),
+        "_known": F.col(text_column).isNotNull(),
+    })
+    joined = squeezed.drop(text_column).join(
+        spans, F.col(id_column).cast("long") == F.col("_document"), "left"
+    )
     column = F.arrow_udf(
         cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>"
-    )(F.col(text_column), F.col("_windows"))
-    return joined.withColumn(output, column).drop("_document", "_windows")
+    )(F.col("_text"), F.col("_windows"))
+    text = F.decode(F.arrow_udf(_expand, "binary")("_text"), "UTF-8")
+    # An empty text has nothing to compress either; only null stays null.
+    columns = {text_column: F.when(F.col("_known"), text), output: column}
+    names = [name for name in df.columns if name != output] + [output]
+    return joined.select(*[columns.get(name, F.col(name)).alias(name) for name in names])
