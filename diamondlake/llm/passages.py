@@ -40,7 +40,7 @@ RUN = 20
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 # Bytes of text whose tuples are held at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Tasks' share of the tuples: groups per shuffle partition.
 GROUPS_PER_PARTITION = 2
 
@@ -189,7 +189,7 @@ def _sort_tuples(texts: DataFrame, tuples: Callable, length: int) -> DataFrame:
             batch = batch.sort_by("doc_id")
             docs, found, held = [], [], 0
             for doc_id, text, *more in zip(*batch.columns, strict=True):
-                data = np.frombuffer(text.as_py(), np.uint8)
+                data = np.frombuffer(_unpack(text), np.uint8)
                 if len(data) >= length:
                     found.append(tuples(data, length, *more))
                     docs.append(np.full(len(found[-1][0]), doc_id.as_py(), np.int64))
@@ -213,21 +213,23 @@ def _windows_of(spans: pa.Scalar) -> np.ndarray:
 def _squeeze(texts: pa.Array) -> pa.Array:
     """Compressed texts. They move in this form, since a shuffle compresses less well."""
     codec = pa.Codec("zstd")
-    rows = (None if text is None else text.encode("utf-8", "replace") for text in texts.to_pylist())
+    rows = ((text.as_py() or "").encode("utf-8", "replace") for text in texts)
     return pa.array(
         ({"size": len(row), "data": codec.compress(row, asbytes=True)} if row else None for row in rows),
         pa.struct({"size": pa.int64(), "data": pa.binary()}),
     )
 
 
+def _unpack(text: pa.Scalar) -> bytes:
+    """The bytes of a plain or compressed text; empty for null."""
+    row = text.as_py()
+    if isinstance(row, dict):
+        return pa.Codec("zstd").decompress(row["data"], row["size"], asbytes=True)
+    return row or b""
+
+
 def _expand(texts: pa.Array) -> pa.Array:
-    """The bytes of compressed texts; empty for null."""
-    codec = pa.Codec("zstd")
-    rows = texts.to_pylist()
-    return pa.array(
-        (codec.decompress(row["data"], row["size"], asbytes=True) if row else b"" for row in rows),
-        pa.binary(),
-    )
+    return pa.array(map(_unpack, texts), pa.binary())
 
 
 SQUEEZED = "struct<size: long, data: binary>"
@@ -255,9 +257,7 @@ def repeated_spans(
     def windows(data: np.ndarray, length: int, spans: pa.Scalar) -> tuple[np.ndarray, ...]:
         return named_windows(data, length, _windows_of(spans))
 
-    asked = squeezed.join(unsettled, "doc_id").select(
-        "doc_id", F.arrow_udf(_expand, "binary")("text").alias("text"), "windows"
-    )
+    asked = squeezed.join(unsettled, "doc_id").select("doc_id", "text", "windows")
     second = _sort_tuples(asked, windows, length)
     found = first.where("not open").unionByName(second.where("not open"))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "served")).alias("windows"))
@@ -311,8 +311,8 @@ def remove_repeated_passages(
                       "kept": pa.binary()})
 
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        pairs = zip(_expand(texts), windows, strict=True)
-        return pa.array((cut_text(text.as_py(), own, length) for text, own in pairs), kind)
+        pairs = zip(map(_unpack, texts), windows, strict=True)
+        return pa.array((cut_text(text, own, length) for text, own in pairs), kind)
 
     squeezed = df.withColumns({
         "_text": F.arrow_udf(_squeeze, SQUEEZED)(F.col(text_column)),
