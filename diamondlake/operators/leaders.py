@@ -1,4 +1,4 @@
-"""Pitcher leaderboards for opening half-innings with two strikeouts, and run value totals."""
+"""Pitcher leaderboards for opening half-innings with two strikeout outs, and run value totals."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from diamondlake.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def pitcher_start_counts(starts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n``: two-K starts credited to each pitcher; two 0-out strikeouts count twice.
+    """``n``: two-K starts credited to each pitcher; two 0-out strikeout plays count twice.
 
     A pitcher who throws a large share of all pitches is no problem here: the count is
     partially aggregated in every map task before the shuffle.

@@ -45,9 +45,9 @@ def report_column(source: str, name: str, label: str, decimals: int | None) -> C
 
 
 def report_table(df: DataFrame, preset: list[tuple[str, str, str, int | None]], order: list[Column] | None = None) -> DataFrame:
-    """Relabel and round ``df`` by a preset, optionally ordered."""
-    out = df.select(*[report_column(*spec) for spec in preset])
-    return out.orderBy(*order) if order else out
+    """Relabel and round ``df`` by a preset, ordered by columns of ``df`` before they are rounded."""
+    ordered = df.orderBy(*order) if order else df
+    return ordered.select(*[report_column(*spec) for spec in preset])
 
 
 def labels(df: DataFrame) -> dict[str, str]:
@@ -55,8 +55,17 @@ def labels(df: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata.get(LABEL, f.name) for f in df.schema.fields}
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", order: list[Column] | None = None) -> None:
-    """Store a report table as one file in ``order``, replacing any earlier copy.
+def write_report(
+    df: DataFrame,
+    preset: list[tuple[str, str, str, int | None]],
+    path: str,
+    fmt: str = "parquet",
+    order: list[Column] | None = None,
+) -> None:
+    """Store the report of ``df`` as one file, replacing any earlier copy.
+
+    Rows are put in ``order`` by the values of ``df``, before they are rounded, and read back
+    in that order, since the one small file is read as one piece.
 
     Reports hold at most a few hundred rows. ``repartition(1)`` adds a tiny shuffle rather
     than ``coalesce(1)``, which would pull the upstream stage into a single task.
@@ -64,4 +73,4 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", order: list[Col
     one = df.repartition(1)
     if order:
         one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").format(fmt).save(path)
+    report_table(one, preset).write.mode("overwrite").format(fmt).save(path)

@@ -1,4 +1,4 @@
-"""The two-strikeout rule: what if a half-inning ended when its first two outs were strikeouts?
+"""The two-strikeout rule: what if a half-inning ended when each of its first two outs was a strikeout?
 
 A *strikeout* here is a regular-season pitch whose event is exactly ``strikeout`` (a
 ``strikeout_double_play`` does not count) with none or one out, in any inning or park.
@@ -46,7 +46,7 @@ def _not_two_outs() -> Column:
     return F.coalesce(F.col("outs_before") != 2, F.lit(True))
 
 
-def strikeouts_at(plays: DataFrame, outs: int) -> DataFrame:
+def strikeout_plays(plays: DataFrame, outs: int) -> DataFrame:
     """Regular-season pitches whose event is exactly ``strikeout``, thrown at ``outs`` outs."""
     return plays.where(is_strikeout(outs))
 
@@ -113,7 +113,7 @@ def with_two_k_context(plays: DataFrame) -> DataFrame:
 
 
 def strikeout_matchups(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Strikeouts at 0 and 1 out, one row per outs, half-inning, batter and pitcher.
+    """Each strikeout at 0 and 1 out, one row per outs, half-inning, batter and pitcher.
 
     ``strikeout_pitch`` is the least ``pitch_number`` of the group's rows. ``by`` adds
     grouping columns such as ``season``.
@@ -129,7 +129,7 @@ def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """0-out strikeout matchups of half-innings that also hold a 1-out strikeout.
 
     A semi join against the half-innings of the 1-out matchups keeps each 0-out matchup
-    once however many 1-out strikeouts follow it. The 1-out side is one row per
+    once however many a 1-out strikeout may follow it. The 1-out side is one row per
     half-inning with its number of 0-out matchups, so a half-inning with very many of
     them is split over several tasks.
     """

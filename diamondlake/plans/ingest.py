@@ -10,7 +10,7 @@ from diamondlake.operators.normalize import normalize_pitches as clean
 from diamondlake.operators.normalize import sort_pitches as in_time_order
 from diamondlake.functions.columns import GAME_TYPE_LABELS, TEAM_CODE_UPDATES
 from diamondlake.plans.common import BASECODE_SQL, raw_tables, register
-from diamondlake.schema import LANDED_PITCH_COLUMNS, PLAY_COLUMNS, RAW_PITCH_COLUMNS, RAW_PITCH_TYPES
+from diamondlake.schema import LANDED_PITCH_COLUMNS, PLAY_COLUMNS, RAW_PITCH_COLUMNS, RAW_PITCH_TYPES, RENAMES
 from diamondlake.session import scratch_path
 from diamondlake.sources import windows as W
 from diamondlake.sources.csv_archive import read_pitches_csv, write_pitches_csv
@@ -32,11 +32,13 @@ def season_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_season_table(pitches: DataFrame, path: str) -> DataFrame:
     """Write the windowed season table partitioned by season and return the stored copy.
 
-    The stored table keeps every landed column; the returned frame lists the season
-    table's key columns, with the remaining columns still available in storage.
+    The key columns come first, then every other landed column, unchanged.
     """
-    write_by_season(W.assign_windows(pitches), path)
-    return read_table(pitches.sparkSession, path).select(*SEASON_TABLE_COLUMNS)
+    windowed = W.assign_windows(pitches)
+    write_by_season(windowed, path)
+    stored = read_table(pitches.sparkSession, path, schema=windowed.schema)
+    others = [c for c in windowed.columns if c not in SEASON_TABLE_COLUMNS]
+    return stored.select(*SEASON_TABLE_COLUMNS, *others)
 
 
 def load_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +56,19 @@ def current_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitch once, from its latest download; stored partitioned by season."""
     t = raw_tables(spark, data_dir)
     path = scratch_path(spark, "current_pitches")
-    write_by_season(W.with_season(current_pitch_rows(t[PITCH_LOG], t[FETCH_LOG])), path)
-    return read_table(spark, path).select(*LANDED_PITCH_COLUMNS)
+    current = W.with_season(current_pitch_rows(t[PITCH_LOG], t[FETCH_LOG]))
+    write_by_season(current, path)
+    return read_table(spark, path, schema=current.schema).select(*LANDED_PITCH_COLUMNS)
 
 
 def normalize_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed pitch row cleaned and enriched, copies kept: the play columns."""
-    return clean(raw_tables(spark, data_dir)[PITCH_LOG]).select(*PLAY_COLUMNS)
+    """Every landed pitch row cleaned and enriched, copies kept, the play columns first."""
+    return clean(raw_tables(spark, data_dir)[PITCH_LOG])
 
 
 def sort_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned pitch rows in time order: the play columns."""
-    return in_time_order(clean(raw_tables(spark, data_dir)[PITCH_LOG]).select(*PLAY_COLUMNS))
+    """Cleaned pitch rows in time order, the play columns first."""
+    return in_time_order(clean(raw_tables(spark, data_dir)[PITCH_LOG]))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +99,9 @@ tagged AS (
   SELECT p.*, w.season, w.week FROM pitch_log p
   JOIN windows w ON p.game_date BETWEEN w.start_date AND w.end_date)"""
 
-LOAD_SEASON_SQL = WINDOWED_CTE + """
-SELECT game_pk, game_date, game_type, home_team, away_team, inning, inning_topbot,
-       at_bat_number, pitch_number, batter, pitcher, events, fetch_id, season, week
+_SEASON_TABLE_LIST = ", ".join(SEASON_TABLE_COLUMNS)
+LOAD_SEASON_SQL = WINDOWED_CTE + f"""
+SELECT {_SEASON_TABLE_LIST}, * EXCLUDE ({_SEASON_TABLE_LIST})
 FROM tagged"""
 
 WINDOW_ROW_COUNTS_SQL = WINDOWED_CTE + """
@@ -154,6 +157,10 @@ SPRAY_ANGLE_SQL = """round(CASE
     WHEN 198.27 - hc_y = 0 THEN sign(hc_x - 125.42) * 67.5
     ELSE atan((hc_x - 125.42) / (198.27 - hc_y)) * 180.0 / pi() * 0.75 END, 1)"""
 
+# Landed columns that the plays hold under a new name or with a new value.
+_PLAY_SOURCES = ", ".join(
+    c for c in LANDED_PITCH_COLUMNS if c in RENAMES or c in PLAY_COLUMNS
+)
 NORMALIZE_PITCHES_SQL = f"""
 SELECT game_pk AS gameid, game_date,
        {_recode_sql("game_type", GAME_TYPE_LABELS, False)} AS game_type,
@@ -171,5 +178,6 @@ SELECT game_pk AS gameid, game_date,
        {SPRAY_ANGLE_SQL} AS spray_angle,
        nullif(on_1b, 0) AS run_on_1b, nullif(on_2b, 0) AS run_on_2b, nullif(on_3b, 0) AS run_on_3b,
        CAST(type = 'X' AS INTEGER) AS is_bip, CAST(type = 'S' AS INTEGER) AS is_stk,
-       {BASECODE_SQL} AS basecode_before
+       {BASECODE_SQL} AS basecode_before,
+       * EXCLUDE ({_PLAY_SOURCES})
 FROM pitch_log"""

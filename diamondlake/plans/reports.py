@@ -20,72 +20,83 @@ from diamondlake.plans.common import (
     register,
     with_ctes,
 )
-from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL
+from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL, TWO_K_RUN_VALUES_SQL
 from diamondlake.session import cut_lineage, scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import with_season
 from diamondlake.sources.writers import read_table, write_by_season
 
+
 def re_order() -> list:
     """State order: outs, then base state."""
-    return [F.col("Outs_Before"), F.col("Base_State")]
+    return [F.col("outs_before"), F.col("basecode_before")]
 
 
 def rv_order() -> list:
     """Highest run value first, then highest mean runs, then event name."""
-    return E.run_value_order("Run_Value", "Average_Runs", "Event")
+    return E.run_value_order("run_value", "ave_runs", "event_type")
 
 
 def comparison_order() -> list:
     """Highest standard run value first, then event name."""
-    return [F.col("Run_Value").desc_nulls_last(), F.col("Event")]
-
-
-def _stored(spark: SparkSession, report: DataFrame, path: str, order: list) -> DataFrame:
-    R.write_report(report, path, order=order)
-    return read_table(spark, path).orderBy(*order)
-
-
-def run_expectancy_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(E.run_expectancy(plays), R.RUN_EXPECTANCY_REPORT, re_order())
-
+    return [F.col("run_value").desc_nulls_last(), F.col("event_type")]
 
-def run_values_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(E.run_values(plays), R.RUN_VALUES_REPORT, rv_order())
 
+def leaders_order() -> list:
+    """Most two-K starts first, then name."""
+    return [F.col("n").desc(), F.col("Name")]
 
-def comparison_report(plays: DataFrame) -> DataFrame:
-    return R.report_table(K.run_value_comparison(plays), R.COMPARISON_REPORT, comparison_order())
 
+def _stored(
+    spark: SparkSession, values: DataFrame, preset: list, order: list, name: str, path: str | None
+) -> DataFrame:
+    """Write a report to ``path`` (a new folder of the shared scratch space if unset) and read it."""
+    path = path or scratch_path(spark, name)
+    R.write_report(values, preset, path, order=order)
+    return read_table(spark, path)
 
-def leaders_report(plays: DataFrame, names: DataFrame) -> DataFrame:
-    return R.report_table(L.two_k_leaders(plays, names), R.LEADERS_REPORT)
 
-
-def run_expectancy_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_expectancy_report_query(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Labelled run expectancy matrix, stored and read back in state order."""
-    report = run_expectancy_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_expectancy_report"), re_order())
+    values = E.run_expectancy(current_plays(spark, data_dir))
+    return _stored(spark, values, R.RUN_EXPECTANCY_REPORT, re_order(), "run_expectancy_report", path)
 
 
-def run_values_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_values_report_query(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Labelled run value table, stored and read back highest value first."""
-    report = run_values_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_values_report"), rv_order())
+    values = E.run_values(current_plays(spark, data_dir))
+    return _stored(spark, values, R.RUN_VALUES_REPORT, rv_order(), "run_values_report", path)
+
+
+def two_k_run_values_report_query(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """Labelled run value table under the two-strikeout rule, stored, highest value first."""
+    values = K.two_k_run_values(current_plays(spark, data_dir))
+    return _stored(spark, values, R.RUN_VALUES_REPORT, rv_order(), "two_k_run_values_report", path)
 
 
-def run_value_comparison_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_value_comparison_report_query(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Labelled standard against two-K run values, stored and read back."""
-    report = comparison_report(current_plays(spark, data_dir))
-    return _stored(spark, report, scratch_path(spark, "run_value_comparison_report"), comparison_order())
+    values = K.run_value_comparison(current_plays(spark, data_dir))
+    return _stored(
+        spark, values, R.COMPARISON_REPORT, comparison_order(), "run_value_comparison_report", path
+    )
 
 
-def two_k_leaders_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_k_leaders_query(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Top ten two-K pitchers (``n, Name``); the labelled report is stored as well."""
     plays = current_plays(spark, data_dir)
-    leaders = L.two_k_leaders(plays, register(spark, data_dir))
-    R.write_report(R.report_table(leaders, R.LEADERS_REPORT), scratch_path(spark, "two_k_leaders_report"))
-    return leaders
+    leaders = cut_lineage(L.two_k_leaders(plays, register(spark, data_dir)))
+    path = path or scratch_path(spark, "two_k_leaders_report")
+    R.write_report(leaders, R.LEADERS_REPORT, path, order=leaders_order())
+    return leaders.orderBy(*leaders_order())
 
 
 def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -96,7 +107,7 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     2. One pass over the stored table builds the small summary per event type and state
        for both the standard and the two-K analysis; it is checkpointed, and the run
        expectancy, run value and comparison reports all derive from it. The leaders
-       report reads the stored table once more for its strikeouts. Deduplication runs
+       report reads the stored table once more for its strikeout plays. Deduplication runs
        once, and a lost executor costs only its own tasks.
     3. Every output is written in overwrite mode, so a rerun after a stop replaces the
        earlier outputs and never appends to them.
@@ -109,23 +120,21 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     write_by_season(plays, plays_path)
     stored = read_table(spark, plays_path)
     summary = cut_lineage(K.comparison_summary(stored))
+    leaders = L.two_k_leaders(stored, register(spark, data_dir))
     reports = {
         "run_expectancy_report": (
-            R.report_table(E.run_expectancy_from_summary(summary), R.RUN_EXPECTANCY_REPORT),
-            re_order(),
+            E.run_expectancy_from_summary(summary), R.RUN_EXPECTANCY_REPORT, re_order()
         ),
         "run_values_report": (
-            R.report_table(E.run_values_from_summary(summary), R.RUN_VALUES_REPORT),
-            rv_order(),
+            E.run_values_from_summary(summary), R.RUN_VALUES_REPORT, rv_order()
         ),
         "run_value_comparison_report": (
-            R.report_table(K.comparison_from_summary(summary), R.COMPARISON_REPORT),
-            comparison_order(),
+            K.comparison_from_summary(summary), R.COMPARISON_REPORT, comparison_order()
         ),
-        "two_k_leaders_report": (leaders_report(stored, register(spark, data_dir)), None),
+        "two_k_leaders_report": (leaders, R.LEADERS_REPORT, leaders_order()),
     }
-    for name, (report, order) in reports.items():
-        R.write_report(report, os.path.join(out_dir, name), order=order)
+    for name, (values, preset, order) in reports.items():
+        R.write_report(values, preset, os.path.join(out_dir, name), order=order)
     return K.comparison_from_summary(summary)
 
 
@@ -146,6 +155,11 @@ SELECT event_type AS Event, n, runs AS Runs, round_even(ave_runs, 2) + 0.0 AS Av
        round_even(starting_re, 2) + 0.0 AS Starting_RE, round_even(run_value, 2) + 0.0 AS Run_Value
 FROM vals"""
 
+TWO_K_RUN_VALUES_REPORT_SQL = """
+SELECT event_type AS Event, n, runs AS Runs, round_even(ave_runs, 2) + 0.0 AS Average_Runs,
+       round_even(starting_re, 2) + 0.0 AS Starting_RE, round_even(run_value, 2) + 0.0 AS Run_Value
+FROM (""" + TWO_K_RUN_VALUES_SQL + ")"
+
 RUN_VALUE_COMPARISON_REPORT_SQL = """
 SELECT event_type AS Event, round_even(run_value, 2) + 0.0 AS Run_Value,
        round_even(run_value_2K, 2) + 0.0 AS Run_Value_End_at_2K

@@ -20,7 +20,7 @@ from diamondlake.plans.common import (
 
 
 def strikeout_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strikeouts with none or one out per half-inning, batter and pitcher."""
+    """Each strikeout with none or one out, per half-inning, batter and pitcher."""
     return K.strikeout_matchups(current_plays(spark, data_dir))
 
 
@@ -49,7 +49,7 @@ def two_k_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_k_run_values_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run values per event type under the two-K rule, every season separately.
 
-    Each season is measured against its own two-K run expectancy; the two strikeouts and
+    Each season is measured against its own two-K run expectancy; the two strikeout outs and
     the cut are decided per half-inning, as for the pooled table.
     """
     values = K.two_k_run_values(with_season(current_plays(spark, data_dir)), by=["season"])

@@ -23,13 +23,16 @@ from diamondlake.streaming.ingest import ingest_until_caught_up, landed_pitch_st
 from diamondlake.streaming.run_values import read_run_values, run_value_stream
 
 
+def pitch_log_files(data_dir: str) -> str:
+    """The pitch log as a path pattern, which may name one file or a folder of part files."""
+    return f"{data_dir}/{{{PITCH_LOG}}}.parquet"
+
+
 def stream_ingest_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the data folder's pitch log into the keyed current-pitch table."""
     tables = load_tables(spark, data_dir)
     root = scratch_path(spark, "stream_ingest")
-    landed = landed_pitch_stream(
-        spark, data_dir, f"{PITCH_LOG}.parquet", tables[PITCH_LOG].schema
-    )
+    landed = landed_pitch_stream(spark, pitch_log_files(data_dir), schema=tables[PITCH_LOG].schema)
     return ingest_until_caught_up(
         landed, tables[FETCH_LOG], os.path.join(root, "table"), os.path.join(root, "checkpoint")
     )
@@ -43,9 +46,7 @@ def stream_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = load_tables(spark, data_dir)
     root = scratch_path(spark, "stream_run_values")
-    landed = landed_pitch_stream(
-        spark, data_dir, f"{PITCH_LOG}.parquet", tables[PITCH_LOG].schema
-    )
+    landed = landed_pitch_stream(spark, pitch_log_files(data_dir), schema=tables[PITCH_LOG].schema)
     run_value_stream(landed, tables[FETCH_LOG], root).awaitTermination()
     return read_run_values(spark, root)
 

@@ -1,7 +1,7 @@
 """Hand-worked results on 25 invented clean pitches (made up for the test).
 
 Half-innings of game 100001: 1 Top loses a home run to truncation; 1 Bot has one
-strikeout only; 2 Top has two 0-out strikeouts and a change of pitcher; 2 Bot scores on
+strikeout only; 2 Top has two 0-out strikeout plays and a change of pitcher; 2 Bot scores on
 a pitch without an event and is unfinished. 100001 inning 9 and game 100002 (home team
 COL) lie outside the run expectancy sample but inside the leaderboard; game 100003 is
 spring training and outside both.

@@ -33,10 +33,10 @@ def plays(spark):
     return spark.createDataFrame(rows, COLUMNS)
 
 
-def test_strikeouts_at(plays):
-    got = {(r.gameid, r.pa_number) for r in K.strikeouts_at(plays, 0).collect()}
+def test_strikeout_plays(plays):
+    got = {(r.gameid, r.pa_number) for r in K.strikeout_plays(plays, 0).collect()}
     assert got == {(1, 1)}
-    assert {(r.gameid, r.pa_number) for r in K.strikeouts_at(plays, 1).collect()} == {(1, 3)}
+    assert {(r.gameid, r.pa_number) for r in K.strikeout_plays(plays, 1).collect()} == {(1, 3)}
 
 
 def test_attach_inning_score_keeps_every_pitch(plays):

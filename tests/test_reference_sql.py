@@ -39,6 +39,7 @@ CASES = {
     "run_values": (A.run_values, A.RUN_VALUES_SQL),
     "run_expectancy_report": (R.run_expectancy_report_query, R.RUN_EXPECTANCY_REPORT_SQL),
     "run_values_report": (R.run_values_report_query, R.RUN_VALUES_REPORT_SQL),
+    "two_k_run_values_report": (R.two_k_run_values_report_query, R.TWO_K_RUN_VALUES_REPORT_SQL),
     "run_expectancy_by_season": (A.run_expectancy_by_season, A.RUN_EXPECTANCY_BY_SEASON_SQL),
     "run_values_by_season": (A.run_values_by_season, A.RUN_VALUES_BY_SEASON_SQL),
     "event_state_counts": (A.event_state_counts, A.EVENT_STATE_COUNTS_SQL),
@@ -115,3 +116,21 @@ def test_validation_splits_rows_exactly(spark, odd_dir, scratch):
     kept = spark.read.parquet(clean)
     broken_rows = broken.select("game_pk", "at_bat_number", "pitch_number", "fetch_id").distinct()
     assert kept.count() + pitches.join(broken_rows, list(broken_rows.columns), "left_semi").count() == pitches.count()
+
+
+def test_reports_are_ordered_before_rounding(spark, scratch):
+    from diamondlake.operators import reports
+
+    # The two round to the same value, where their mean runs would turn them round.
+    rows = [("b", 1, 1, 0.1, 0.0, -0.1764), ("a", 1, 1, 0.9, 0.0, -0.1824), ("c", 1, 1, 0.1, 0.0, 0.5)]
+    values = spark.createDataFrame(rows, "event_type string, n long, runs long, ave_runs double, starting_re double, run_value double")
+    reports.write_report(values, reports.RUN_VALUES_REPORT, f"{scratch}/report", order=R.rv_order())
+    stored = spark.read.parquet(f"{scratch}/report").collect()
+    assert [(row.Event, row.Run_Value) for row in stored] == [("c", 0.5), ("b", -0.18), ("a", -0.18)]
+
+
+def test_season_without_rows_in_a_window(spark, small_dir, scratch):
+    pitches = spark.read.parquet(f"{small_dir}/pitch_log.parquet")
+    season = I.load_season_table(pitches.limit(0), f"{scratch}/season")
+    assert season.count() == 0
+    assert set(season.columns) == {*pitches.columns, "season", "week"}

@@ -163,3 +163,19 @@ def test_run_values_stay_current_after_compaction(spark, odd_dir, scratch):
             assert (g.ave_runs, g.starting_re, g.run_value) == pytest.approx(
                 (r.ave_runs, r.starting_re, r.run_value), nan_ok=True
             )
+
+
+def test_jobs_stream_a_pitch_log_of_part_files(spark, small_dir, scratch):
+    from diamondlake.plans import analysis, ingest
+    from diamondlake.streaming import jobs
+
+    for name in ("fetch_log", "person_register"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    pitches = spark.read.parquet(f"{small_dir}/pitch_log.parquet")
+    pitches.repartition(3).write.parquet(f"{scratch}/pitch_log.parquet")
+    current = ingest.current_pitches(spark, small_dir)
+    streamed = jobs.stream_ingest_pitches(spark, scratch).select(*current.columns)
+    assert streamed.count() == current.count()
+    assert streamed.exceptAll(current).count() == 0
+    values = analysis.run_values(spark, small_dir).select("event_type", "n")
+    assert jobs.stream_run_values(spark, scratch).select("event_type", "n").exceptAll(values).count() == 0
