@@ -21,7 +21,7 @@ def words(text: str | None) -> list[bytes]:
 class Memo(dict):
     """Remembers ``function`` of each key; starts afresh once ``limit`` keys are held."""
 
-    def __init__(self, function, limit: int = 500_000):
+    def __init__(self, function, limit: int = 1 << 17):
         super().__init__()
         self.function, self.limit = function, limit
 

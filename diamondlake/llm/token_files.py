@@ -112,9 +112,15 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary
         self.chunks = re.compile(r"[^ \t\n\r\v\f]+").findall
-        self.known = Memo(self._encode_chunk)
+        self.known = Memo(self._encode_chunk, limit=1 << 19)
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        # Case and a closing comma or full stop do not change the tokens of a plain word.
+        if chunk.isascii() and chunk.isalpha() and not chunk.islower():
+            return self.known[chunk.lower()]
+        word = chunk.rstrip(".,")
+        if len(word) < len(chunk) and word.isalpha():
+            return self.known[word] + self.known[chunk[len(word) :]]
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
