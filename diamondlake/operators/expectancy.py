@@ -48,11 +48,18 @@ def qualifying(
     exclude_home: Sequence[str] = ("COL",),
 ) -> Column:
     """Predicate of the run expectancy sample. A NULL in any tested column drops the row."""
-    cond = (
-        (F.col("game_type") == game_type)
-        & (F.col("inning") < before_inning)
-        & (F.col("event_type") != MISSING_EVENT_TEXT)
+    return qualifying_pitch(game_type, before_inning, exclude_home) & (
+        F.col("event_type") != MISSING_EVENT_TEXT
     )
+
+
+def qualifying_pitch(
+    game_type: str = REGULAR_SEASON,
+    before_inning: int = 9,
+    exclude_home: Sequence[str] = ("COL",),
+) -> Column:
+    """The same predicate for pitches with or without an event."""
+    cond = (F.col("game_type") == game_type) & (F.col("inning") < before_inning)
     for team in exclude_home:
         cond = cond & (F.col("home_team") != team)
     return cond

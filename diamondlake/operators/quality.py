@@ -141,6 +141,42 @@ def duplicate_downloads(pitches: DataFrame) -> DataFrame:
     )
 
 
+def landed_against_expected(pitches: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Per download: pitches the log says it returned, distinct pitches landed, and a verdict.
+
+    Columns: ``fetch_id, expected, landed, verdict`` for each download that succeeded or
+    landed any row. ``short`` means that only part of it landed, ``excess`` that more did
+    than it returned, ``unknown`` that the log states no number.
+    """
+    landed = (
+        pitches.select(FETCH_ID, *PITCH_KEY)
+        .distinct()
+        .groupBy(FETCH_ID)
+        .agg(F.count(F.lit(1)).alias("landed"))
+    )
+    expected, found = F.col("expected"), F.col("landed")
+    return (
+        fetch_log.select(FETCH_ID, "status", F.col("rows_returned").alias("expected"))
+        .join(landed, FETCH_ID, "full")
+        .where((F.col("status") == "ok") | found.isNotNull())
+        .withColumn("landed", F.coalesce(found, F.lit(0).cast("long")))
+        .withColumn(
+            "verdict",
+            F.when(found == expected, "complete")
+            .when(found < expected, "short")
+            .when(found > expected, "excess")
+            .otherwise("unknown"),
+        )
+        .select(FETCH_ID, "expected", "landed", "verdict")
+    )
+
+
+def split_incomplete(pitches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, quarantined)``: every row of a ``short`` download is set aside."""
+    short = broadcast_if_small(verdicts.where(F.col("verdict") == "short").select(FETCH_ID))
+    return pitches.join(short, FETCH_ID, "left_anti"), pitches.join(short, FETCH_ID, "left_semi")
+
+
 def pitcher_names(
     pitches: DataFrame, register: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -236,6 +236,7 @@ def comparison_from_summary(summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def two_k_half_innings(plays: DataFrame) -> DataFrame:
     """One row per half-inning with its season, flags and closing scores.
 
+    ``first_pitch`` holds the date and pitcher of its first pitch.
     ``low_score`` is the lowest ``bat_score_before``; ``close`` and ``close_2k`` are the
     closing scores before and after truncation. Partial aggregation keeps a large
     half-inning from concentrating in one task.
@@ -249,6 +250,9 @@ def two_k_half_innings(plays: DataFrame) -> DataFrame:
         plays.groupBy(*HALF_INNING)
         .agg(
             F.min(F.year("game_date")).alias("season"),
+            F.min_by(
+                F.struct("game_date", "pitcherid"), F.struct("pa_number", "pitch_number")
+            ).alias("first_pitch"),
             any_of(F.col("game_type") == E.REGULAR_SEASON).alias("regular"),
             any_of(is_strikeout(0)).alias("_k0"),
             any_of(is_strikeout(1)).alias("_k1"),

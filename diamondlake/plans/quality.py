@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from diamondlake.operators import quality as Q
 from diamondlake.plans.common import raw_tables
-from diamondlake.session import scratch_path
+from diamondlake.session import cut_lineage, scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PERSON_REGISTER, PITCH_LOG
 
 
@@ -59,6 +59,23 @@ def window_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.window_fetch_status(t[FETCH_LOG], t[PITCH_LOG])
 
 
+def quarantine_incomplete_downloads(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """What each download returned against what landed; short ones are set aside whole.
+
+    Stores the pitch rows as ``accepted`` and ``quarantine`` under ``path`` (a fresh folder
+    of the shared scratch space if unset) and returns the verdict of every download.
+    """
+    t = raw_tables(spark, data_dir)
+    path = path or scratch_path(spark, "checked_downloads")
+    verdicts = cut_lineage(Q.landed_against_expected(t[PITCH_LOG], t[FETCH_LOG]))
+    accepted, quarantined = Q.split_incomplete(t[PITCH_LOG], verdicts)
+    accepted.write.mode("overwrite").parquet(os.path.join(path, "accepted"))
+    quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
+    return verdicts
+
+
 # Reference SQL (DuckDB) stating what each query above returns.
 
 QUARANTINE_PITCHES_SQL = """
@@ -128,3 +145,16 @@ SELECT r.season, r.week, r.team, count(*) AS attempts,
        CAST(coalesce(sum(l.n), 0) AS BIGINT) AS rows_landed
 FROM ranked r LEFT JOIN landed l ON l.fetch_id = r.fetch_id
 GROUP BY r.season, r.week, r.team"""
+
+QUARANTINE_INCOMPLETE_DOWNLOADS_SQL = """
+WITH landed AS (
+  SELECT fetch_id, count(*) AS landed
+  FROM (SELECT DISTINCT fetch_id, game_pk, at_bat_number, pitch_number FROM pitch_log)
+  GROUP BY fetch_id),
+ids AS (
+  SELECT fetch_id FROM fetch_log WHERE status = 'ok' UNION SELECT fetch_id FROM pitch_log)
+SELECT i.fetch_id, f.rows_returned AS expected, coalesce(l.landed, 0) AS landed,
+       CASE WHEN f.rows_returned IS NULL THEN 'unknown'
+            WHEN coalesce(l.landed, 0) = f.rows_returned THEN 'complete'
+            WHEN coalesce(l.landed, 0) < f.rows_returned THEN 'short' ELSE 'excess' END AS verdict
+FROM ids i LEFT JOIN fetch_log f USING (fetch_id) LEFT JOIN landed l USING (fetch_id)"""

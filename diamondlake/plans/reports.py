@@ -23,7 +23,7 @@ from diamondlake.plans.common import (
 from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL, TWO_K_RUN_VALUES_SQL
 from diamondlake.session import cut_lineage, scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
-from diamondlake.sources.windows import with_season
+from diamondlake.sources.windows import assign_windows, with_season
 from diamondlake.sources.writers import read_table, write_by_season
 
 
@@ -99,9 +99,14 @@ def two_k_leaders_query(spark: SparkSession, data_dir: str, path: str | None = N
     return leaders.orderBy(*leaders_order())
 
 
-def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def season_analysis(
+    spark: SparkSession, data_dir: str, out_dir: str, season: int | None = None
+) -> DataFrame:
     """The whole season job, every output stored under ``out_dir``.
 
+    With ``season``, only its pitches (1 March to 5 December) are analysed, else all. Seasons
+    are chosen after deduplication, since a later download may correct a pitch's date.
+
     1. Landed pitches are reduced to their latest download and cleaned, and the play
        table is stored partitioned by season (``plays``).
     2. One pass over the stored table builds the small summary per event type and state
@@ -116,9 +121,13 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     """
     tables = load_tables(spark, data_dir)
     plays_path = os.path.join(out_dir, "plays")
-    plays = normalize_pitches(with_season(current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])))
+    current = current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])
+    if season is None:
+        plays = normalize_pitches(with_season(current))
+    else:
+        plays = normalize_pitches(assign_windows(current, [season]))
     write_by_season(plays, plays_path)
-    stored = read_table(spark, plays_path)
+    stored = read_table(spark, plays_path, schema=plays.schema)
     summary = cut_lineage(K.comparison_summary(stored))
     leaders = L.two_k_leaders(stored, register(spark, data_dir))
     reports = {
@@ -128,6 +137,11 @@ def season_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         "run_values_report": (
             E.run_values_from_summary(summary), R.RUN_VALUES_REPORT, rv_order()
         ),
+        "two_k_run_values_report": (
+            E.run_values_from_summary(summary, suffix="_2K").where(F.col("n") > 0),
+            R.RUN_VALUES_REPORT,
+            rv_order(),
+        ),
         "run_value_comparison_report": (
             K.comparison_from_summary(summary), R.COMPARISON_REPORT, comparison_order()
         ),
@@ -143,6 +157,14 @@ def season_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_analysis(spark, data_dir, scratch_path(spark, "season_analysis"))
 
 
+def one_season_analysis(
+    spark: SparkSession, data_dir: str, season: int = 2021, out_dir: str | None = None
+) -> DataFrame:
+    """The season job for one season, stored under ``out_dir`` (a fresh scratch folder if unset)."""
+    out_dir = out_dir or scratch_path(spark, f"season_{season}")
+    return season_analysis(spark, data_dir, out_dir, season)
+
+
 # Reference SQL (DuckDB) stating what each stored report holds. Rounding is half to even.
 
 RUN_EXPECTANCY_REPORT_SQL = with_ctes(CURRENT_PITCHES_CTE, plays_ctes("cur")) + """
@@ -165,3 +187,7 @@ SELECT event_type AS Event, round_even(run_value, 2) + 0.0 AS Run_Value,
        round_even(run_value_2K, 2) + 0.0 AS Run_Value_End_at_2K
 FROM (""" + RUN_VALUE_COMPARISON_SQL + ")"
 
+ONE_SEASON_ANALYSIS_SQL = RUN_VALUE_COMPARISON_SQL.replace(
+    "WHERE version_rank = 1",
+    "WHERE version_rank = 1 AND game_date BETWEEN DATE '2021-03-01' AND DATE '2021-12-05'",
+)

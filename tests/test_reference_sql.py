@@ -3,10 +3,12 @@
 import pytest
 
 from diamondlake.plans import analysis as A
+from diamondlake.plans import games as G
 from diamondlake.plans import ingest as I
 from diamondlake.plans import quality as Q
 from diamondlake.plans import reports as R
 from diamondlake.plans import two_k as K
+from diamondlake.plans import value_added as V
 from diamondlake.streaming import jobs as S
 from tests.sql_compare import assert_same, duck
 
@@ -63,6 +65,15 @@ CASES = {
     "team_run_values_by_season": (A.team_run_values_by_season, A.TEAM_RUN_VALUES_BY_SEASON_SQL),
     "half_inning_run_distribution": (A.half_inning_run_distribution, A.HALF_INNING_RUN_DISTRIBUTION_SQL),
     "lumped_run_value_comparison": (K.lumped_run_value_comparison, K.LUMPED_RUN_VALUE_COMPARISON_SQL),
+    "re24_run_values": (V.re24_run_values, V.RE24_RUN_VALUES_SQL),
+    "pitch_type_run_values": (V.pitch_type_run_values, V.PITCH_TYPE_RUN_VALUES_SQL),
+    "win_probability_added": (V.win_probability_added, V.WIN_PROBABILITY_ADDED_SQL),
+    "batter_woba_by_season": (V.batter_woba_by_season, V.BATTER_WOBA_BY_SEASON_SQL),
+    "park_run_factors": (G.park_run_factors, G.PARK_RUN_FACTORS_SQL),
+    "two_k_game_results": (G.two_k_game_results, G.TWO_K_GAME_RESULTS_SQL),
+    "two_k_rate_by_pitcher_season": (G.two_k_rate_by_pitcher_season, G.TWO_K_RATE_BY_PITCHER_SEASON_SQL),
+    "quarantine_incomplete_downloads": (Q.quarantine_incomplete_downloads, Q.QUARANTINE_INCOMPLETE_DOWNLOADS_SQL),
+    "one_season_analysis": (R.one_season_analysis, R.ONE_SEASON_ANALYSIS_SQL),
 }
 
 
