@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from diamondlake.session import cut_lineage
 
 SALT = "_salt"
-HOT = "_hot"
+PIECES = "_pieces"
 
 # A key with more rows than this is split.
 DEFAULT_HOT_ROWS = 2_000_000
-# How many tasks share a hot key.
-DEFAULT_PIECES = 64
-# Hot keys number at most (all rows / hot rows); beyond this bound they are not broadcast.
+# Hot keys are broadcast; with more of them than this, only the largest are split.
 DEFAULT_MAX_HOT_KEYS = 1_000_000
 
 SUPPORTED = ("left", "inner", "left_semi", "left_anti")
@@ -37,29 +35,27 @@ def join_splitting_hot_keys(
     how: str = "left",
     spread_by: Sequence[str] = (),
     hot_rows: int | None = None,
-    pieces: int | None = None,
     max_hot_keys: int | None = None,
 ) -> DataFrame:
     """Join ``large`` to ``per_key`` (at most one row per key) on ``keys``.
 
     ``rows`` names the column of ``per_key`` that counts the rows of ``large`` holding
     the key; an upper bound will do. It is not part of the result. A key with more than
-    ``hot_rows`` rows is hot: its rows in ``large`` are spread over ``pieces`` salt
-    values by a hash of ``spread_by`` (columns that tell its rows apart; a hash, not a
+    ``hot_rows`` rows is hot: its rows in ``large`` are spread over as many salt values as
+    ``hot_rows`` goes into them, rounded up, by a hash of ``spread_by`` (columns that tell its rows apart; a hash, not a
     random number, so a retried task sends every row where the first attempt did), and
     its row in ``per_key`` is copied once per salt value.
 
     ``per_key`` is stored once in the shared checkpoint folder, since it is read twice:
     to count the hot keys and to be joined. With no hot key this is the plain join. The
-    hot keys (at most all rows / ``hot_rows`` of them) are broadcast when their count is
-    within ``max_hot_keys``; beyond that bound the plain join is used, unsplit.
+    hot keys (at most all rows / ``hot_rows`` of them) are broadcast; while they are more
+    than ``max_hot_keys``, ``hot_rows`` is doubled, so the largest keys are always split.
 
     Every row of ``large`` meets its key's row exactly once, so ``left``, ``inner``,
     ``left_semi`` and ``left_anti`` give what the plain join gives. Unset sizes take
     the module defaults.
     """
     hot_rows = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
-    pieces = DEFAULT_PIECES if pieces is None else pieces
     max_hot_keys = DEFAULT_MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     if how not in SUPPORTED:
         raise ValueError(f"join type {how!r} is not one of {SUPPORTED}")
@@ -67,21 +63,22 @@ def join_splitting_hot_keys(
         raise ValueError("name the columns that spread the rows of a hot key")
     keys = list(keys)
     per_key = cut_lineage(per_key)
-    hot = per_key.where(F.col(rows) > hot_rows).select(*keys)
-    hot_keys = hot.count()
-    if hot_keys == 0 or hot_keys > max_hot_keys:
+    while (hot_keys := per_key.where(F.col(rows) > hot_rows).count()) > max_hot_keys:
+        hot_rows *= 2
+    if hot_keys == 0:
         return large.join(per_key.drop(rows), keys, how)
-    hot = F.broadcast(hot.withColumn(HOT, F.lit(True)))
+    pieces = F.ceil(F.col(rows) / F.lit(hot_rows)).cast("int").alias(PIECES)
+    hot = F.broadcast(per_key.where(F.col(rows) > hot_rows).select(*keys, pieces))
 
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(pieces)).cast("int")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(PIECES)).cast("int")
     salted = (
         large.join(hot, keys, "left")
-        .withColumn(SALT, F.when(F.col(HOT), spread).otherwise(F.lit(0)))
+        .withColumn(SALT, F.when(F.col(PIECES).isNotNull(), spread).otherwise(F.lit(0)))
         .select(*large.columns, SALT)
     )
-    copies = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(pieces - 1))).otherwise(
-        F.array(F.lit(0))
-    )
+    copies = F.when(
+        F.col(PIECES).isNotNull(), F.sequence(F.lit(0), F.col(PIECES) - 1)
+    ).otherwise(F.array(F.lit(0)))
     values = [c for c in per_key.columns if c not in keys and c != rows]
     side = per_key.join(hot, keys, "left").select(*keys, *values, F.explode(copies).alias(SALT))
     return salted.join(side, [*keys, SALT], how).drop(SALT)

@@ -4,6 +4,8 @@ Each download lands as a CSV file with a header line. Files may list their colum
 different orders, and a failed download may leave a file that cannot be read at all
 (for example a truncated compressed file). The reader
 
+0. sets aside gzip files that are cut short or damaged, whole: Spark would keep the rows
+   before the damage;
 1. finds every file's header in one distributed pass over the text (files that cannot
    be decompressed or read are skipped there, and a first line that does not name every
    declared column marks a file as unreadable);
@@ -17,15 +19,18 @@ Missing values are written as ``\\N``, so empty text and missing text stay disti
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondlake.schema import LANDED_PITCH_TYPES, cast_to
+from diamondlake.session import broadcast_if_small, cut_lineage
 from diamondlake.sources.csv_archive import CSV_READ_OPTIONS, typed_by_name
 
 NULL_MARKER = "\\N"
@@ -63,6 +68,43 @@ def landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def is_whole_gzip(content: bytes, step: int = 1 << 20) -> bool:
+    """Whether the bytes are complete gzip members, checksums included."""
+    rest = content
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            while rest and not member.eof:
+                member.decompress(rest, step)
+                rest = member.unconsumed_tail
+        except zlib.error:
+            return False
+        if not member.eof:
+            return False
+        rest = member.unused_data
+    return bool(content)
+
+
+def damaged_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path`` of every ``.gz`` file under the given paths that is cut short or damaged.
+
+    Each file is checked as one value, which suits downloads of one team and week.
+    """
+
+    @F.pandas_udf("boolean")
+    def whole(content: pd.Series) -> pd.Series:
+        return content.map(is_whole_gzip)
+
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.gz")
+        .load(paths)
+        .where(~whole("content"))
+        .select("path")
+    )
+
+
 def file_headers(spark: SparkSession, paths: list[str], required: list[str]) -> DataFrame:
     """``path, header`` of every file whose first line names all ``required`` columns.
 
@@ -164,10 +206,18 @@ def read_landed_batches(
     Only the distinct header layouts reach the Spark driver (a handful, however many files
     landed); each layout is then read from all paths at once.
     """
-    headers = file_headers(spark, paths, list(types))
+    damaged = cut_lineage(damaged_archives(spark, paths))
+    damaged = broadcast_if_small(damaged)
+    headers = file_headers(spark, paths, list(types)).join(damaged, "path", "left_anti")
     layouts = [r["header"] for r in headers.select("header").distinct().collect()]
     parts = [
-        typed_by_name(read_layout(spark, paths, header_names(h)), types, tokens=()).select(*types)
+        typed_by_name(
+            read_layout(spark, paths, header_names(h))
+            .withColumn("path", F.col("_metadata.file_path"))
+            .join(damaged, "path", "left_anti"),
+            types,
+            tokens=(),
+        ).select(*types)
         for h in layouts
     ]
     if parts:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondlake.operators.dedup import REQUESTED_AT, prepared_download_times, stamp_with
-from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS, PITCH_KEY
+from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS, LANDED_PITCH_TYPES, PITCH_KEY
 
 BATCH_ID = "batch_id"
 THROUGH = "through"
@@ -167,6 +167,15 @@ def compact_current_table(
     return compact_table(spark, table_path, lambda rows: latest_versions(rows.drop(BATCH_ID), columns))
 
 
+def settled_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Fold all changes into a snapshot and read it: the stored table, one row per pitch."""
+    through = compact_current_table(spark, table_path)
+    if through is None:
+        return spark.createDataFrame([], T.StructType([T.StructField(*c) for c in LANDED_PITCH_TYPES.items()]))
+    snapshots, _ = compaction_paths(table_path)
+    return spark.read.parquet(f"{snapshots}/{THROUGH}={through}").select(*LANDED_PITCH_COLUMNS)
+
+
 def run_current_pitch_stream(
     landed: DataFrame,
     fetch_log: DataFrame,
@@ -206,9 +215,9 @@ def ingest_until_caught_up(
     checkpoint_path: str,
     after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> DataFrame:
-    """Process everything landed so far, then return the current-pitch table."""
+    """Process everything landed so far, then store and return the current-pitch table."""
     query = run_current_pitch_stream(
         landed, fetch_log, table_path, checkpoint_path, after_batch=after_batch
     )
     query.awaitTermination()
-    return read_current_table(landed.sparkSession, table_path)
+    return settled_current_table(landed.sparkSession, table_path)

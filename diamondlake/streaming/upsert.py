@@ -1,57 +1,60 @@
 """Apply landed downloads one at a time as upserts into a keyed pitch table.
 
-Each landed file holds one download. A Structured Streaming file source takes one file
-per micro-batch (``maxFilesPerTrigger``), so downloads are applied one at a time and
-the streaming checkpoint records how far the job got: after a stop, a restart resumes
-with the first download not yet committed.
-
-An upsert stores the download's rows, reduced to one row per pitch, as the partition of
-its micro-batch, together with the ``fetch_id``s it applied. Partitions are overwritten,
-never appended, so a micro-batch replayed after a failure rewrites the same rows. The
-table is read by keeping, per pitch, the row of the latest download across partitions:
-the later download of a pitch replaces the stored row, and re-applying a download
-changes nothing. Applying downloads in another order gives the same table.
+Downloads are applied in the order they were requested (ties by ``fetch_id``). Each is read
+from its own files, reduced to one row per pitch and stored as one partition of a change
+table; then its files are logged as applied. A run that stops in between applies that
+download again, which changes nothing, since the latest download of a pitch is current
+however often it is stored. At the end of a run the changes are folded into the stored
+table, which holds one row per pitch.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondlake.operators.dedup import prepared_download_times, stamp_with
+from diamondlake.operators.dedup import REQUESTED_AT, prepared_download_times, stamp_with
 from diamondlake.schema import FETCH_ID, LANDED_PITCH_COLUMNS
 from diamondlake.streaming.ingest import (
     BATCH_ID,
-    landed_pitch_stream,
     latest_versions,
-    read_current_table,
+    read_if_present,
+    settled_current_table,
     write_changes,
 )
 
 TABLE = "table"
 APPLIED = "applied"
-CHECKPOINT = "checkpoint"
 
 
-def apply_download_batch(batch: DataFrame, times: DataFrame, root: str, batch_id: int) -> None:
-    """Upsert one micro-batch of landed rows and record the downloads it applied.
+def pending_downloads(landed: DataFrame, times: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """``fetch_id, paths`` of the landed downloads with files not yet applied, oldest request first.
 
-    ``times`` are the prepared download times (``prepared_download_times``), decided
-    once per run rather than once per micro-batch.
+    A download that the log does not know counts as the oldest.
     """
-    stamped = stamp_with(batch, times)
-    write_changes(latest_versions(stamped, LANDED_PITCH_COLUMNS), os.path.join(root, TABLE), batch_id)
-    (
-        batch.select(FETCH_ID)
-        .distinct()
-        .withColumn(BATCH_ID, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
-        .parquet(os.path.join(root, APPLIED))
-    )
+    files = landed.select(FETCH_ID, F.col("_metadata.file_path").alias("path")).distinct()
+    if applied is not None:
+        files = files.join(applied.select(FETCH_ID, "path"), [FETCH_ID, "path"], "left_anti")
+    downloads = files.groupBy(FETCH_ID).agg(F.collect_list("path").alias("paths"))
+    return stamp_with(downloads, times).orderBy(F.col(REQUESTED_AT).asc_nulls_first(), FETCH_ID)
+
+
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    """A batch id above every one stored, so that a snapshot never hides a later change."""
+    stored = read_if_present(spark, os.path.join(root, TABLE))
+    newest = None if stored is None else stored.agg(F.max(BATCH_ID)).first()[0]
+    return 0 if newest is None else newest + 1
+
+
+def apply_download(download: DataFrame, times: DataFrame, root: str, batch_id: int) -> None:
+    """Store one download's pitches as a change of the table, then log its files as applied."""
+    changes = latest_versions(stamp_with(download, times), LANDED_PITCH_COLUMNS)
+    write_changes(changes, os.path.join(root, TABLE), batch_id)
+    applied = download.select(FETCH_ID, F.col("_metadata.file_path").alias("path")).distinct()
+    write_changes(applied, os.path.join(root, APPLIED), batch_id)
 
 
 def upsert_downloads(
@@ -59,36 +62,25 @@ def upsert_downloads(
     landed_folder: str,
     fetch_log: DataFrame,
     root: str,
-    downloads_per_batch: int = 1,
-    stop_after_batches: int | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Apply the landed downloads not yet applied, then return the keyed pitch table.
 
-    ``root`` holds the table, the applied-download log and the streaming checkpoint.
-    ``stop_after_batches`` stops the job early (as an interrupted run would); calling
-    again resumes where it stopped.
+    ``root`` holds the table and the log of applied downloads. ``stop_after`` ends the run
+    after so many downloads; calling again goes on with the next one.
     """
-    landed = landed_pitch_stream(
-        spark, landed_folder, "*.parquet", max_files_per_trigger=downloads_per_batch
-    )
+    files = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
+    landed = spark.read.options(**files).parquet(landed_folder)
     times = prepared_download_times(fetch_log)
-    writer = (
-        landed.writeStream.foreachBatch(
-            lambda batch, batch_id: apply_download_batch(batch, times, root, batch_id)
-        )
-        .option("checkpointLocation", os.path.join(root, CHECKPOINT))
-        .trigger(availableNow=True)
-    )
-    query = writer.start()
-    if stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and (query.lastProgress or {}).get("batchId", -1) < stop_after_batches - 1:
-            query.awaitTermination(0.2)
-        query.stop()
-    return read_current_table(spark, os.path.join(root, TABLE))
+    applied = read_if_present(spark, os.path.join(root, APPLIED))
+    pending = pending_downloads(landed, times, applied)
+    first = next_batch_id(spark, root)
+    for batch_id, row in enumerate(islice(pending.toLocalIterator(), stop_after), first):
+        download = spark.read.schema(landed.schema).parquet(*row["paths"])
+        apply_download(download.where(F.col(FETCH_ID) == row[FETCH_ID]), times, root, batch_id)
+    return settled_current_table(spark, os.path.join(root, TABLE))
 
 
 def applied_downloads(spark: SparkSession, root: str) -> DataFrame:
-    """``fetch_id, batch_id`` of every download applied so far."""
+    """``fetch_id, path, batch_id`` of every file applied so far."""
     return spark.read.parquet(os.path.join(root, APPLIED))

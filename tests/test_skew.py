@@ -39,7 +39,7 @@ def test_split_join_equals_plain_join(spark, plays, how):
     sizes = plays.groupBy(*keys).agg(F.max("post_bat_score").alias("close"), F.count(F.lit(1)).alias("n"))
     sizes = sizes.where(F.col("gameid") != 11)  # a key with no row on the small side
     split = join_splitting_hot_keys(
-        plays, sizes, keys, "n", how, spread_by=["pa_number", "pitch_number"], hot_rows=50, pieces=5
+        plays, sizes, keys, "n", how, spread_by=["pa_number", "pitch_number"], hot_rows=50
     )
     plain = plays.join(sizes.drop("n"), keys, how)
     assert split.columns == plain.columns
@@ -56,6 +56,16 @@ def test_without_hot_keys_the_plain_join_is_used(spark, plays):
     assert same_rows(split, plays.join(sizes.drop("n"), keys, "left"))
 
 
+def test_the_largest_keys_are_split_when_hot_keys_are_many(plays):
+    keys = ["gameid", "inning", "inning_topbot"]
+    sizes = plays.groupBy(*keys).agg(F.max("post_bat_score").alias("close"), F.count(F.lit(1)).alias("n"))
+    split = join_splitting_hot_keys(
+        plays, sizes, keys, "n", "left", spread_by=["pa_number"], hot_rows=2, max_hot_keys=1
+    )
+    assert "_salt" in split._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(split, plays.join(sizes.drop("n"), keys, "left"))
+
+
 def test_split_join_rejects_unsupported_types(plays):
     with pytest.raises(ValueError):
         join_splitting_hot_keys(plays, plays, ["gameid"], "inning", "full", spread_by=["pa_number"])
@@ -69,7 +79,6 @@ def test_closing_scores_and_truncation_with_a_hot_half_inning(spark, plays, monk
     plain_starts = K.two_strikeout_starts(plays)
     assert plain_starts.count() > 0
     monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 5)
-    monkeypatch.setattr(skew, "DEFAULT_PIECES", 5)
     assert same_rows(E.play_rest(plays), plain_rest)
     assert same_rows(K.truncate_innings(plays), plain_cut)
     split_starts = K.two_strikeout_starts(plays)

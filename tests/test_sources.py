@@ -109,6 +109,23 @@ def test_landed_batches_by_name_with_unreadable_files(spark, scratch):
     assert unreadable == ["noheader.csv", "truncated.csv.gz"]
 
 
+def test_half_a_compressed_download_is_set_aside_whole(spark, small_dir, scratch):
+    pitches = spark.read.parquet(f"{small_dir}/pitch_log.parquet").select(*LANDED_PITCH_COLUMNS)
+    write_landed_batch(pitches.coalesce(1), os.path.join(scratch, "plain"), LANDED_PITCH_COLUMNS)
+    (name,) = [f for f in os.listdir(f"{scratch}/plain") if f.endswith(".csv")]
+    with open(f"{scratch}/plain/{name}", "rb") as fh:
+        packed = gzip.compress(fh.read())
+    os.makedirs(f"{scratch}/landed")
+    with open(f"{scratch}/landed/whole.csv.gz", "wb") as fh:
+        fh.write(packed)
+    # Made up for the test: the same download, cut off halfway.
+    with open(f"{scratch}/landed/half.csv.gz", "wb") as fh:
+        fh.write(packed[: len(packed) // 2])
+    result = read_landed_batches(spark, [f"{scratch}/landed"])
+    assert result.rows.count() == pitches.count()
+    assert [os.path.basename(r.path) for r in result.unreadable.collect()] == ["half.csv.gz"]
+
+
 def test_landed_batches_only_unreadable(spark, scratch):
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)

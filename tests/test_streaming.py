@@ -60,14 +60,19 @@ def test_upserts_resume_after_stop_and_ignore_reapplied_downloads(spark, data_ro
         land(pitches.where(F.col("fetch_id") == fid).coalesce(1), landing, f"download-{fid}")
     root = os.path.join(scratch, "upsert")
 
-    upsert_downloads(spark, landing, fetch_log, root, stop_after_batches=2)
+    upsert_downloads(spark, landing, fetch_log, root, stop_after=2)
     partial = {r.fetch_id for r in applied_downloads(spark, root).collect()}
-    assert 0 < len(partial) < len(ids)
+    assert len(partial) == 2 < len(ids)
 
     table = upsert_downloads(spark, landing, fetch_log, root)
     assert {r.fetch_id for r in applied_downloads(spark, root).collect()} == set(ids)
     expected = current_pitches(pitches, fetch_log)
     assert same_rows(table, expected)
+    in_order = applied_downloads(spark, root).orderBy("batch_id").collect()
+    requested = {r.fetch_id: (r.requested_at, r.fetch_id) for r in fetch_log.collect()}
+    assert [r.fetch_id for r in in_order] == sorted(ids, key=requested.get)
+    (snapshot,) = [r for r in os.listdir(f"{root}/table_snapshots") if r.endswith(f"={len(ids) - 1}")]
+    assert spark.read.parquet(f"{root}/table_snapshots/{snapshot}").count() == expected.count()
 
     land(pitches.where(F.col("fetch_id") == ids[0]).coalesce(1), landing, "download-again")
     again = upsert_downloads(spark, landing, fetch_log, root)
