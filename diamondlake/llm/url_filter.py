@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondlake.session import cut_lineage
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789-._~/%:@!$&'()*+,;= "
 # Stands for any character that is not among the letters.
 OTHER = "^"
@@ -70,7 +72,8 @@ def log_ratios(judged: DataFrame, order: int) -> DataFrame:
     ratio is 0 everywhere.
     """
     count = [F.sum((F.col("verdict") == name).cast("double")).alias(name) for name in (ALLOW, BLOCK)]
-    counts = _runs(judged, order).groupBy("run").agg(*count)
+    # These counts and all tables below have at most one row per possible run.
+    counts = cut_lineage(_runs(judged, order).groupBy("run").agg(*count).coalesce(1))
     letters = F.explode(F.split(F.lit(ALPHABET), ""))
     model = judged.sparkSession.range(1).select(
         F.lit("").alias("run"), *[F.lit(1 / len(ALPHABET)).alias(f"p_{c}") for c in (ALLOW, BLOCK)]
@@ -90,7 +93,8 @@ def log_ratios(judged: DataFrame, order: int) -> DataFrame:
             longer = model.withColumn("letter", letters).withColumn("run", F.concat("letter", "run"))
         joined = (
             longer.withColumn("context", F.expr(f"substring(run, 1, {length})"))
-            .join(seen, "run", "left").join(contexts, "context", "left").fillna(0.0)
+            .join(F.broadcast(seen), "run", "left").join(F.broadcast(contexts), "context", "left")
+            .fillna(0.0)
         )
         model = joined.select("run", *[
             F.when(
@@ -150,10 +154,11 @@ def judge_urls(
     )
     parted = parted.withColumns({"rule": rule, "verdict": verdict, "modelled": text})
     # Each judged address teaches once, however many pages have it.
-    judged = parted.where(F.col("verdict").isNotNull()).select("modelled", "verdict").distinct()
+    texts = cut_lineage(parted.select("modelled", "verdict").distinct())
+    judged = texts.where(F.col("verdict").isNotNull())
     fold = F.pmod(F.crc32("modelled"), F.lit(5)) == 0
-    ratios = log_ratios(judged.where(~fold), order)
-    scores = score_texts(parted, ratios, order)
+    ratios = cut_lineage(log_ratios(judged.where(~fold), order))
+    scores = cut_lineage(score_texts(texts, ratios, order))
     at = _threshold(judged.where(fold).join(scores, "modelled"))
     kept = [c for c in pages.columns if c not in new]
     score = F.coalesce("score", F.lit(0.0))
