@@ -13,6 +13,7 @@ order of their id, with the codes of all their tokens as one binary value.
 from __future__ import annotations
 
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,10 @@ from diamondlake.llm.text import Memo
 RANK_BITS, RANK_BYTES = 512, 64
 # A segment is closed once it holds this many tokens.
 SEGMENT_TOKENS = 1 << 20
+# Characters that always part from a word before them; an apostrophe may start a piece of its own.
+CLOSING_MARKS = string.punctuation.replace("'", "")
+# Up to here every library agrees on lower case.
+LAST_LATIN_1 = "\u00ff"
 
 SEGMENTS = (
     "part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>,"
@@ -115,10 +120,10 @@ class WordTokenizer:
         self.known = Memo(self._encode_chunk, limit=1 << 19)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        # Case and a closing comma or full stop do not change the tokens of a plain word.
-        if chunk.isascii() and chunk.isalpha() and not chunk.islower():
+        # Case and closing marks do not change the tokens of a plain word.
+        if chunk.isalpha() and not chunk.islower() and max(chunk) <= LAST_LATIN_1:
             return self.known[chunk.lower()]
-        word = chunk.rstrip(".,")
+        word = chunk.rstrip(CLOSING_MARKS)
         if len(word) < len(chunk) and word.isalpha():
             return self.known[word] + self.known[chunk[len(word) :]]
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
