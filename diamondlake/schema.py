@@ -141,6 +141,7 @@ def cast_to(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
 
     Casts use ``try_cast`` so that a malformed value becomes NULL rather than failing
     the whole job under ANSI mode; values already of the right type are untouched.
+    ``malformed_values`` lists what is lost that way.
     """
     present = set(df.columns)
     return df.withColumns(
@@ -150,3 +151,26 @@ def cast_to(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
             if c in present and df.schema[c].dataType != t
         }
     )
+
+
+def malformed_values(
+    df: DataFrame, types: dict[str, T.DataType], by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Values that a cast to the declared types turns into NULL, with how often each occurs.
+
+    Returns the columns ``by``, then column, value (as text) and n_rows.
+    """
+    lost = [
+        F.when(
+            F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")),
+        )
+        for c, t in types.items()
+        if c in df.columns and df.schema[c].dataType != t
+    ]
+    listed = F.array(*lost).cast("array<struct<column: string, value: string>>")
+    return (
+        df.select(*by, F.inline(F.array_compact(listed)))
+        .groupBy(*by, "column", "value")
+        .agg(F.count("*").alias("n_rows"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diamondlake.schema import RAW_PITCH_TYPES
+from diamondlake.schema import RAW_PITCH_TYPES, malformed_values
 
 MISSING = "NA"
 
@@ -81,3 +81,11 @@ def read_pitches_csv(
     if missing:
         raise ValueError(f"archived pitches lack columns {missing}")
     return typed_by_name(text, types)
+
+
+def malformed_archive_values(
+    spark: SparkSession, path: str | list[str], types: dict[str, T.DataType] = RAW_PITCH_TYPES
+) -> DataFrame:
+    """Archived values that ``read_pitches_csv`` reads as NULL because they do not fit their type."""
+    text = read_csv_text(spark, path)
+    return malformed_values(text.select(*[as_missing(c).alias(c) for c in text.columns]), types)

@@ -11,7 +11,8 @@ different orders, and a failed download may leave a file that cannot be read at
    declared column marks a file as unreadable);
 2. reads the files once per distinct header layout, each read keeping only the files with
    that header, casts the columns by name, then stacks the layouts by name;
-3. lists the unreadable files instead of failing the job.
+3. lists the unreadable files, and the values that do not fit their column's type,
+   instead of failing the job.
 
 Only the distinct header layouts reach the Spark driver, never rows or file lists.
 Missing values are written as ``\\N``, so empty text and missing text stay distinct.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diamondlake.schema import LANDED_PITCH_TYPES, cast_to
+from diamondlake.schema import LANDED_PITCH_TYPES, cast_to, malformed_values
 from diamondlake.session import broadcast_if_small, cut_lineage
 from diamondlake.sources.csv_archive import CSV_READ_OPTIONS, typed_by_name
 
@@ -44,13 +45,21 @@ LANDED_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+MALFORMED = "path string, column string, value string, n_rows long"
+
 
 @dataclass
 class LandedBatches:
-    """Rows of every readable file, and the paths of files that could not be read."""
+    """Rows of every readable file, and what did not make it into them.
+
+    ``unreadable`` has the path of every file that could not be read. ``malformed`` has the
+    values that are NULL in ``rows`` because they do not fit their type: path, column,
+    value and n_rows.
+    """
 
     rows: DataFrame
     unreadable: DataFrame
+    malformed: DataFrame
 
 
 def write_landed_batch(df: DataFrame, path: str, columns: list[str]) -> None:
@@ -210,23 +219,24 @@ def read_landed_batches(
     damaged = broadcast_if_small(damaged)
     headers = file_headers(spark, paths, list(types)).join(damaged, "path", "left_anti")
     layouts = [r["header"] for r in headers.select("header").distinct().collect()]
-    parts = [
-        typed_by_name(
-            read_layout(spark, paths, header_names(h))
-            .withColumn("path", F.col("_metadata.file_path"))
-            .join(damaged, "path", "left_anti"),
-            types,
-            tokens=(),
-        ).select(*types)
+    texts = [
+        read_layout(spark, paths, header_names(h))
+        .withColumn("path", F.col("_metadata.file_path"))
+        .join(damaged, "path", "left_anti")
         for h in layouts
     ]
-    if parts:
+    if texts:
+        parts = [typed_by_name(text, types, tokens=()).select(*types) for text in texts]
         rows = union_batches(parts, types)
+        malformed = reduce(
+            DataFrame.unionByName, [malformed_values(text, types, by=("path",)) for text in texts]
+        )
     else:
         schema = T.StructType([T.StructField(c, t, True) for c, t in types.items()])
         rows = spark.createDataFrame([], schema)
+        malformed = spark.createDataFrame([], MALFORMED)
     unreadable = landed_files(spark, paths).join(headers, "path", "left_anti")
-    return LandedBatches(rows, unreadable)
+    return LandedBatches(rows, unreadable, malformed)
 
 
 def read_batches(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> LandedBatches:
@@ -238,7 +248,10 @@ def read_batches(spark: SparkSession, paths: list[str], fmt: str = "parquet") ->
     if fmt == "csv":
         return read_landed_batches(spark, paths)
     if fmt == "parquet":
-        rows = cast_to(read_parquet_batches(spark, paths), LANDED_PITCH_TYPES)
+        landed = read_parquet_batches(spark, paths)
+        malformed = malformed_values(
+            landed.withColumn("path", F.input_file_name()), LANDED_PITCH_TYPES, by=("path",)
+        )
         empty = spark.createDataFrame([], "path string")
-        return LandedBatches(rows, empty)
+        return LandedBatches(cast_to(landed, LANDED_PITCH_TYPES), empty, malformed)
     raise ValueError(f"unsupported batch format {fmt!r}")

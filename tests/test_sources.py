@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from diamondlake.schema import LANDED_PITCH_COLUMNS, LANDED_PITCH_TYPES
 from diamondlake.sources import windows as W
-from diamondlake.sources.csv_archive import read_pitches_csv, write_pitches_csv
-from diamondlake.sources.landed import read_landed_batches, write_landed_batch
+from diamondlake.sources.csv_archive import (
+    malformed_archive_values,
+    read_pitches_csv,
+    write_pitches_csv,
+)
+from diamondlake.sources.landed import read_batches, read_landed_batches, write_landed_batch
 
 
 def dates_frame(spark, days):
@@ -126,6 +130,23 @@ def test_half_a_compressed_download_is_set_aside_whole(spark, small_dir, scratch
     assert [os.path.basename(r.path) for r in result.unreadable.collect()] == ["half.csv.gz"]
 
 
+def test_values_that_do_not_fit_their_type_are_listed(spark, scratch):
+    df = raw_pitch_rows(spark, ["a", "b", "c"]).withColumn("inning", F.col("inning").cast("string"))
+    # Made up for the test: two garbled innings.
+    garbled = df.withColumn("inning", F.when(F.col("pitch_number") > 0, "1st").otherwise(F.col("inning")))
+    write_landed_batch(garbled.coalesce(1), f"{scratch}/csv", LANDED_PITCH_COLUMNS)
+    garbled.write.parquet(f"{scratch}/parquet")
+    for fmt in ("csv", "parquet"):
+        batches = read_batches(spark, [f"{scratch}/{fmt}"], fmt)
+        assert sorted(r.inning or 0 for r in batches.rows.collect()) == [0, 0, 1]
+        assert sum(r.n_rows for r in batches.malformed.collect()) == 2
+        assert {(r.column, r.value) for r in batches.malformed.collect()} == {("inning", "1st")}
+        assert all(fmt in r.path for r in batches.malformed.collect())
+    write_pitches_csv(garbled, f"{scratch}/archive")
+    (lost,) = malformed_archive_values(spark, f"{scratch}/archive").collect()
+    assert tuple(lost) == ("inning", "1st", 2)
+
+
 def test_landed_batches_only_unreadable(spark, scratch):
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)
