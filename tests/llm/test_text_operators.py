@@ -69,8 +69,9 @@ def test_token_file_round_trip(spark, scratch):
     tokenizer = Tokenizer.from_file(WORDS)
     tokenizer.encode_special_tokens = True
     path = f"{scratch}/tokens"
-    token_files.write_token_file(table(spark, ODD), path, WORDS, end_id=1, segment_tokens=4)
-    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in ODD]
+    texts = [*ODD, "Straße. ÀÉ,% É\u0301! a\u0338= ABC_ Don't.'s x--'t ªº Σας) ǅ. İI ÿŸ?!"]
+    token_files.write_token_file(table(spark, texts), path, WORDS, end_id=1, segment_tokens=4)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
     rows = token_files.read_documents(spark, path).orderBy("doc_id").collect()
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == expected
     assert [row.start for row in rows] == [0, *np.cumsum(list(map(len, expected)))[:-1]]
