@@ -2,14 +2,15 @@
 
 1. The minima of many universal hash functions over a text's shingles form its signature;
    groups of minima (bands) name buckets. Texts with the same shingle set are one from here.
-2. Every text is paired with the first text of each of its buckets, and pairs whose
-   signatures agree in half of the minima are joined into families. Two texts that are
-   similar enough to be linked share several buckets, so they end up in one family.
+2. Texts that share a bucket and half of their minima are joined into families. Every text
+   is compared with the first text of each of its buckets; where that leaves a bucket with
+   several families, all its texts are compared. Two texts that are similar enough to be
+   linked share several buckets, so they end up in one family.
 3. Within a family the full shingle sets are compared, all against all, as products of
    blocks of 0/1 matrices. A block reports only which texts it connects, never its pairs.
 4. Links make components, found by alternating large-star and small-star steps.
 
-Large families are cut into tiles and each pair of tiles is a task of its own.
+Large families and buckets are cut into tiles and each pair of tiles is a task of its own.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from diamondlake.operators.skew import join_splitting_hot_keys
 from diamondlake.session import cut_lineage
 
 BANDS, ROWS = 24, 5
-# Share of equal minima from which a text belongs to the family of a bucket's first text.
+# Share of equal minima from which two texts of a bucket belong to one family.
 FAMILY_AGREEMENT = 0.5
 # A tile of a family holds about this many texts and shingles at most.
 TILE_TEXTS, TILE_SHINGLES = 2_000, 1_000_000
+# A tile of a bucket, and small buckets compared in one go, hold about this many signatures.
+BUCKET_TEXTS = 4_000
 # Size of the map of ids that thins out a join: 16 MB.
 BITMAP_BITS = 1 << 27
 # Shingles compared at a time, when signing texts and in a block product.
@@ -135,6 +138,61 @@ def _link_tiles(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[found], "b": ids[lowest[found]]})
 
 
+def _join_families(group: pa.Table) -> pa.Table:
+    """Edges that connect the families with texts alike in one pair of tiles, or in small buckets."""
+    order = np.lexsort((group["doc_id"].to_numpy(), group["bucket"].to_numpy()))
+    buckets, ids, families, tiles = (
+        group[name].to_numpy()[order] for name in ("bucket", "doc_id", "family", "tile")
+    )
+    signatures = np.frombuffer(b"".join(group["signature"].take(order).to_pylist()), "<u2")
+    signatures = signatures.reshape(len(ids), -1)
+    one_tile = tiles.min() == tiles.max()
+    edges = []
+    ends = np.append(np.flatnonzero(np.diff(buckets)) + 1, len(buckets))
+    for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+        family = families[start:end].copy()
+        for row in range(end - start - 1):
+            other = family[row + 1 :] != family[row]
+            if not one_tile:
+                other &= tiles[start + row + 1 : end] != tiles[start + row]
+            rest = np.flatnonzero(other) + row + 1
+            equal = signatures[start + rest] == signatures[start + row]
+            near = rest[np.count_nonzero(equal, axis=1) >= FAMILY_AGREEMENT * equal.shape[1]]
+            for found in near:
+                if family[found] != family[row]:
+                    edges.append((ids[start + row], ids[start + found]))
+                    family[family == family[found]] = family[row]
+    a, b = np.array(edges, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _bucket_links(signed: DataFrame, found: DataFrame) -> DataFrame:
+    """Edges between families that have texts alike in a bucket. ``found``: doc_id, family."""
+    entries = signed.select("doc_id", "bands").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("family", "doc_id").alias("family"), F.explode("bands").alias("bucket")
+    )
+    # In a bucket of two, the first text was compared with all others.
+    mixed = cut_lineage(
+        entries.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")
+        ).where("n > 2 and low < high").select(
+            "bucket", "n", F.ceil(F.col("n") / BUCKET_TEXTS).alias("tiles")
+        )
+    )
+    small = mixed.where("tiles = 1").agg(F.sum("n")).first()[0] or 0
+    packs = F.lit(-(-small // BUCKET_TEXTS) or 1)
+    rows = join_splitting_hot_keys(
+        entries, mixed, ["bucket"], "n", how="inner", spread_by=["doc_id"]
+    ).join(signed.select("doc_id", "signature"), "doc_id").withColumn(
+        "tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    ).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+    return rows.select(
+        "bucket", "doc_id", "family", "tile", "signature",
+        F.when(F.col("tiles") > 1, F.col("bucket")).otherwise(F.pmod("bucket", packs)).alias("pack"),
+        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+    ).groupBy("pack", "low", "high").applyInArrow(_join_families, "a long, b long")
+
+
 def _families(signed: DataFrame) -> DataFrame:
     """Texts that are near enough to be compared in full: doc_id, family and n_shingles."""
     buckets = signed.select("doc_id", F.explode("bands").alias("bucket"))
@@ -147,6 +205,8 @@ def _families(signed: DataFrame) -> DataFrame:
     near = F.arrow_udf(agreement, "double")("signature", "other") >= FAMILY_AGREEMENT
     edges = pairs.join(own, "doc_id").join(there, "first").where(near).select("doc_id", "first")
     found = cut_lineage(connected_components(edges))
+    more = _bucket_links(signed, found.toDF("doc_id", "family"))
+    found = cut_lineage(connected_components(found.toDF("a", "b").unionByName(more)))
     heads = found.select(F.col("component").alias("node"), "component").distinct()
     members = found.unionByName(heads).toDF("doc_id", "family")
     return members.join(signed.select("doc_id", "n_shingles"), "doc_id")
@@ -209,8 +269,8 @@ def near_duplicates(
     Ids are expected to be unique: a repeated row gives a repeated result, and rows that
     share an id but not their text are judged one by one. Other columns are ignored.
 
-    Links are confirmed on full sets. A link is missed only if no bucket and no chain of
-    buckets joins its ends: less than one in a million at 85 percent, one in 10,000 at 80.
+    Links are confirmed on full sets. A link is missed only if its ends share no bucket and
+    no chain of similar texts joins them: less than one in a million at 85 percent, one in 10,000 at 80.
     """
     texts = df.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")

@@ -113,6 +113,21 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [4_000, 3])
+def test_near_duplicates_meet_behind_other_texts_of_their_buckets(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", size)  # so that a bucket spans tiles
+    base = list(dict.fromkeys(words(50, 200)))
+    hashes = np.concatenate([near_duplicates.shingle_set(word, 1) for word in base])
+    lowest = (hashes[:, None] * near_duplicates.FACTORS + near_duplicates.OFFSETS).argmin(axis=0)
+    # Each of these few words has all minima of one band, so it starts a bucket of the others.
+    first = [" ".join(base[k] for k in sorted(set(band))) for band in lowest.reshape(-1, near_duplicates.ROWS)]
+    texts = [*first, *(" ".join(edited(base, {k, 60 + k, 120 + k})) for k in range(6))]
+    expected, _ = brute_components(texts, 1, 80)
+    assert expected[-6:] == [len(first)] * 6
+    rows = near_duplicates.near_duplicates(table(spark, texts), words=1).collect()
+    assert {row.doc_id: row.component_id for row in rows} == dict(enumerate(expected))
+
+
 def test_passages_match_a_search_of_every_window(spark):
     shared, other = (" ".join(words(seed, 40)) for seed in (5, 6))
     texts = ["x" * 300, shared, None, f"start {shared} end", other[:49], other[:50], "", "x" * 120,
