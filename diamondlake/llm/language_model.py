@@ -1,16 +1,17 @@
 """Document likelihood by prediction by partial matching over bytes, and by single words.
 
-A trie of byte contexts, up to five bytes long, holds how often each byte followed. A
-byte that never followed a context is predicted by the next shorter one, reached by an
-escape whose probability is estimated from the number of different bytes that did follow
-(half a count each); bytes that the longer contexts have ruled out are excluded there. The
-code length of a document is the sum over its bytes.
+For every context of up to five bytes it is counted how often each byte followed. A byte that
+never followed a context is predicted by the next shorter one, reached by an escape whose
+probability is estimated from the number of different bytes that did follow (half a count
+each); bytes that the longer contexts have ruled out are excluded there. The code length of a
+document is the sum over its bytes.
 
 The word model beside it gives each word its smoothed share of all training words.
 
-Training counts cover all training documents. What every task must hold is bounded by
-frequency: contexts and words that make up at least a fixed share of the corpus, of which
-there are at most one over that share. Rarer words are looked up by a join.
+Training counts cover all training documents and no context is left out. The probability of
+every byte run that occurs is worked out once, in tasks that hold all contexts with the same
+last bytes. The most frequent runs and words, up to a fixed number, are sent to every task;
+rarer ones are looked up by a join.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.taskcontext import TaskContext
 from diamondlake.llm.text import word_hashes
 from diamondlake.session import cut_lineage
 
-# Bytes in the longest context; contexts up to TABLE bytes long are found by a table.
-ORDER, TABLE = 5, 3
-# Contexts of each length in the trie, and words known to every task, at most.
-MAX_CONTEXTS, MAX_WORDS = 1 << 16, 1 << 21
+# Bytes in the longest context; counts of contexts shorter than SPLIT bytes are sent to all tasks.
+ORDER, SPLIT = 5, 3
+# Byte runs and words known to every task, at most.
+MAX_RUNS, MAX_WORDS = 1 << 21, 1 << 21
+# Bits of a place in the table of byte runs, and the factor that spreads runs over it.
+PLACE_BITS, SPREAD = 22, np.uint64(0x9E3779B97F4A7C15)
 # Contexts whose distributions are worked out at a time.
 CONTEXT_BLOCK = 2048
 # Ends every document. No word has a space, so the hash stands for nothing else.
@@ -41,8 +44,9 @@ WORD, BYTES = 0, 1
 COUNTS = "kind int, item long, trained long, total long"
 SCORED = (
     "row long, doc_id long, n_tokens long, n_known long, base double, score double,"
-    " rare array<long>"
+    " rare array<long>, rare_runs array<long>"
 )
+LOGS = "item long, total long, log float"
 
 
 def byte_runs(text: str | None) -> np.ndarray:
@@ -70,7 +74,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, split in ((WORD, tokens), (BYTES, byte_runs)):
             rows = [split(text) for text, known in zip(texts, trained, strict=True) if known]
             others = [split(text) for text, known in zip(texts, trained, strict=True)
-                      if not known and kind == WORD]
+                      if not known]
             for taught, part in ((1, rows), (0, others)):
                 if part:
                     items, counts = np.unique(np.concatenate(part), return_counts=True)
@@ -102,74 +106,112 @@ def distributions(levels: list[np.ndarray]) -> np.ndarray:
     return found + escape * left / np.maximum(left.sum(axis=1, keepdims=True), 1)
 
 
-class ByteModel:
-    """Code lengths of texts under a trie of byte contexts.
+def ends(runs: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each run."""
+    return runs & ((1 << 8 * length) - 1)
+
+
+def _level(runs: np.ndarray, seen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of a context of ``length`` bytes and one more, and their counts."""
+    found, row = np.unique(ends(runs, length + 1), return_inverse=True)
+    return found, np.bincount(row, seen, len(found))
+
+
+def _followers(runs: np.ndarray, seen: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """How often each of the 256 bytes followed each context; ``runs`` are sorted."""
+    low, high = np.searchsorted(runs, contexts << 8), np.searchsorted(runs, (contexts + 1) << 8)
+    size = high - low
+    at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+    found = np.zeros((len(contexts), 256), np.float32)
+    found[np.repeat(np.arange(len(contexts)), size), runs[at] & 255] = seen[at]
+    return found
 
-    ``counts`` has, for each context length from 0, the runs of bytes (context, then the
-    byte) and how often each occurred. The shorter end of a context has to be there too.
+
+def _run_logs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log10 probability of each run's last byte after the others (item, trained, total).
+
+    All runs whose contexts end in the same ``SPLIT`` bytes have to be there.
     """
+    parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    if not parts:
+        return
+    runs, seen, total = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(runs)
+    runs, seen, total = runs[order], seen[order], total[order]
+    levels = shared.value + [_level(runs, seen, length) for length in range(SPLIT, ORDER + 1)]
+    contexts, first = np.unique(runs >> 8, return_index=True)
+    first = np.append(first, len(runs))
+    for start in range(0, len(contexts), CONTEXT_BLOCK):
+        block = contexts[start : start + CONTEXT_BLOCK]
+        own = slice(first[start], first[start + len(block)])
+        chances = distributions([
+            _followers(*levels[length], ends(block, length)) for length in range(ORDER, -1, -1)
+        ])
+        found = chances[np.searchsorted(block, runs[own] >> 8), runs[own] & 255]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(runs[own]), pa.array(total[own]), pa.array(np.log10(found).astype(np.float32))],
+            names=["item", "total", "log"],
+        )
+
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        tables: list[np.ndarray] = []
-        self.contexts: list[np.ndarray] = []
-        for runs, seen in counts:
-            contexts, row = np.unique(runs >> 8, return_inverse=True)
-            tables.append(np.zeros((len(contexts), 256), np.float32))
-            tables[-1][row, runs & 255] = seen
-            self.contexts.append(contexts)
-        # Row 0 serves a model without any training text.
-        parts = [np.full((1, 256), -np.log10(256), np.float32)]
-        self.starts = []
-        self.table = np.zeros(1 << 8 * TABLE, np.int32)
-        for length, contexts in enumerate(self.contexts):
-            self.starts.append(sum(map(len, parts)))
-            for start in range(0, len(contexts), CONTEXT_BLOCK):
-                block = contexts[start : start + CONTEXT_BLOCK]
-                levels = [
-                    tables[k][np.searchsorted(self.contexts[k], block & ((1 << 8 * k) - 1))]
-                    for k in range(length, -1, -1)
-                ]
-                parts.append(np.log10(distributions(levels)).astype(np.float32))
-            if length <= TABLE:
-                rows = self.starts[-1] + np.arange(len(contexts), dtype=np.int32)
-                self.table.reshape(-1, 1 << 8 * length)[:, contexts] = rows
-        self.logs = np.concatenate(parts).ravel()
-
-    def score(self, text: str | None) -> float:
-        """The log10 probability of all bytes of a text; 0 for null and empty texts."""
+class ByteModel:
+    """Code lengths of texts by the log10 probabilities of byte runs, given rarest first."""
+
+    def __init__(self, runs: np.ndarray, logs: np.ndarray):
+        # Of runs with the same place the most frequent has it; the others are searched for.
+        self.runs, self.logs = np.full(1 << PLACE_BITS, -1), np.zeros(1 << PLACE_BITS, np.float32)
+        places = self.places(runs)
+        self.runs[places], self.logs[places] = runs, logs
+        other = np.flatnonzero(self.runs[places] != runs)
+        other = other[np.argsort(runs[other])]
+        self.other_runs = np.append(runs[other], np.iinfo(np.int64).max)
+        self.other_logs = np.append(logs[other], np.float32(0))
+
+    @staticmethod
+    def places(runs: np.ndarray) -> np.ndarray:
+        return (runs.astype(np.uint64) * SPREAD >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+    def score(self, text: str | None) -> tuple[float, np.ndarray]:
+        """The log10 probability of a text's bytes, and the runs left out as they are not known."""
         runs = byte_runs(text)
-        before = runs >> 8
-        rows = self.table[before & ((1 << 8 * TABLE) - 1)]
-        for length in range(TABLE + 1, len(self.contexts)):
-            contexts, asked = self.contexts[length], before & ((1 << 8 * length) - 1)
-            if len(contexts):
-                at = np.searchsorted(contexts, asked)
-                at[at == len(contexts)] = 0
-                rows = np.where(contexts[at] == asked, self.starts[length] + at, rows)
-        return float(self.logs[rows.astype(np.int64) << 8 | (runs & 255)].sum(dtype=np.float64))
+        places = self.places(runs)
+        known = self.runs[places] == runs
+        rest = runs[~known]
+        at = np.searchsorted(self.other_runs, rest)
+        found = self.other_runs[at] == rest
+        score = self.logs[places[known]].sum(dtype=np.float64)
+        return float(score + self.other_logs[at[found]].sum(dtype=np.float64)), rest[~found]
 
 
 @lru_cache(maxsize=1)
 def _byte_model(shared: Broadcast) -> ByteModel:
-    return ByteModel(shared.value["bytes"])
-
-
-def _train_bytes(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of byte runs for each context length, of contexts frequent enough for the trie."""
-    runs = counts.where(f"kind = {BYTES}").select("item", F.col("trained").alias("seen"))
-    total = runs.agg(F.sum("seen")).first()[0] or 0
-    found = []
-    for length in range(ORDER + 1):
-        run = F.col("item").bitwiseAND((1 << 8 * (length + 1)) - 1)
-        own = runs.groupBy(run.alias("run")).agg(F.sum("seen").alias("seen"))
-        context = F.shiftright("run", 8).alias("context")
-        held = own.groupBy(context).agg(F.sum("seen").alias("n")).where(
-            F.col("n") * MAX_CONTEXTS >= total
-        )
-        kept = own.withColumn("context", context).join(F.broadcast(held), "context", "left_semi")
-        table = kept.select("run", "seen").toArrow()
-        found.append((table["run"].to_numpy(), table["seen"].to_numpy()))
-    return found
+    return ByteModel(*shared.value["bytes"])
+
+
+def _train_bytes(counts: DataFrame) -> DataFrame:
+    """The log10 probability of every byte run that occurs: item, total and log."""
+    runs = counts.where(f"kind = {BYTES}").select("item", "trained", "total")
+    run = F.col("item").bitwiseAND((1 << 8 * SPLIT) - 1)
+    short = runs.groupBy(run.alias("run")).agg(F.sum("trained").alias("seen")).toArrow()
+    short = short["run"].to_numpy(), short["seen"].to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast(
+        [_level(*short, length) for length in range(SPLIT)]
+    )
+    last = F.shiftright("item", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
+    return cut_lineage(
+        runs.repartition(last).mapInArrow(lambda batches: _run_logs(shared, batches), LOGS)
+    )
+
+
+def _least_common(logs: DataFrame) -> int:
+    """The power of two from which on at most ``MAX_RUNS`` runs occur that often."""
+    bits = F.length(F.bin("total")).alias("bits")
+    sizes = {row.bits: row["count"] for row in logs.groupBy(bits).count().collect()}
+    least, held = max(sizes, default=0) + 1, 0
+    while least > 1 and held + sizes.get(least - 1, 0) <= MAX_RUNS:
+        least -= 1
+        held += sizes.get(least, 0)
+    return 1 << least - 1
 
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,16 +225,17 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             at = np.searchsorted(words, found)
             at[at == len(words)] = 0
             common = words[at] == found
+            score, rare_runs = model.score(text)
             at = at[common]
             rows.append({
                 "row": row, "doc_id": doc_id, "n_tokens": len(found),
                 "n_known": int(known[at].sum()), "base": float(logs[at].sum()),
-                "score": model.score(text), "rare": found[~common].astype(np.int64),
+                "score": score, "rare": found[~common].astype(np.int64), "rare_runs": rare_runs,
             })
             row += 1
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                 pa.list_(pa.int64()))
-        names = ("row", "doc_id", "n_tokens", "n_known", "base", "score", "rare")
+                 pa.list_(pa.int64()), pa.list_(pa.int64()))
+        names = ("row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "rare_runs")
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[name] for r in rows], kind) for name, kind in zip(names, kinds, strict=True)],
             names=names,
@@ -230,9 +273,13 @@ def document_likelihoods(
     order = np.argsort(items)
     if not len(order):  # no documents
         items, seen, order = np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, int)
+    runs = _train_bytes(counts)
+    least = _least_common(runs)
+    frequent = runs.where(F.col("total") >= least).toArrow()
+    frequent = frequent.take(np.argsort(frequent["total"].to_numpy(), kind="stable"))
     shared = spark.sparkContext.broadcast({
         "words": items[order], "logs": np.log10(seen[order] + 1.0), "known": seen[order] > 0,
-        "bytes": _train_bytes(counts),
+        "bytes": (frequent["item"].to_numpy(), frequent["log"].to_numpy()),
     })
     scored = cut_lineage(
         texts.select("doc_id", "text").mapInArrow(lambda batches: _score(shared, batches), SCORED)
@@ -244,11 +291,18 @@ def document_likelihoods(
         F.sum(F.col("times") * F.log10(F.col("trained") + 1)).alias("more"),
         F.sum(F.when(F.col("trained") > 0, F.col("times"))).alias("found"),
     )
+    # Nor does a rare run make up more than 2 / MAX_RUNS of all bytes.
+    rest = scored.select("row", F.explode("rare_runs").alias("item")).groupBy("row", "item").agg(
+        F.count("*").alias("times")
+    ).join(runs.where(F.col("total") < least), "item").groupBy("row").agg(
+        F.sum(F.col("times") * F.col("log")).alias("rest")
+    )
     base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.log10(
         F.lit(float(n + distinct + 1))
     )
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"),
     )

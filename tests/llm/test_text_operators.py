@@ -210,3 +210,36 @@ def test_likelihoods_match_counted_words_and_sum_to_one(spark, monkeypatch):
     counts = np.random.default_rng(1).integers(0, 3, (2, 9, 256)) * (np.arange(9) > 0)[:, None]
     total = language_model.distributions([*counts, np.ones((9, 256))]).sum(axis=1)
     assert total == pytest.approx(np.ones(9))
+
+
+def chance(followers, data, at):
+    """The probability of one byte by partial matching, from the bytes that followed each context."""
+    escape, ruled_out = 1.0, set()
+    for length in range(5, -1, -1):
+        counts = {b: n for b, n in followers.get(data[at - length : at], {}).items() if b not in ruled_out}
+        if counts:
+            total, given = sum(counts.values()), 0.5 * (len(counts) < 256 - len(ruled_out))
+            if data[at] in counts:
+                return escape * (counts[data[at]] - given) / total
+            escape *= given * len(counts) / total
+            ruled_out |= set(counts)
+    return escape / (256 - len(ruled_out))
+
+
+@pytest.mark.parametrize("size", [1 << 21, 300])
+def test_contexts_seen_once_in_a_large_corpus_count(spark, monkeypatch, size):
+    monkeypatch.setattr(language_model, "MAX_RUNS", size)  # so that some runs are rare
+    texts = [" ".join(words(60 + k, 2000)) for k in range(15)]
+    texts += ["Quick zebras jump é", "Quick zebras jump", "quick Zebras vex ü", None, ""]
+    followers = {}
+    for text in texts[:16]:
+        data = bytes(5) + text.encode()
+        for at, length in itertools.product(range(5, len(data)), range(6)):
+            own = followers.setdefault(data[at - length : at], {})
+            own[data[at]] = own.get(data[at], 0) + 1
+    rows = language_model.document_likelihoods(table(spark, texts), F.col("doc_id") < 16).collect()
+    scores = {row.doc_id: row.score for row in rows}
+    for k in (0, *range(15, 20)):
+        data = bytes(5) + (texts[k] or "").encode()
+        expected = sum(math.log10(chance(followers, data, at)) for at in range(5, len(data)))
+        assert scores[k] == pytest.approx(expected, rel=1e-5)
