@@ -4,7 +4,7 @@ Vectors are scaled to int8 with one scale per vector. Blocks of query and candid
 vectors are multiplied as small integers; the product and the rounding error of both
 sides bound each distance from below and above. Only pairs whose lower bound does not
 exceed the k-th smallest upper bound are measured again on the original vectors in double
-precision, so nothing that belongs in the result is lost. Each task keeps its k best per
+precision, so nothing that belongs in the result is lost. Each task keeps its k best ids per
 query on a heap, and the heaps of all tasks are merged per query.
 """
 
@@ -78,6 +78,31 @@ def _tile(ids: pa.Array, vectors: pa.Array, width: int) -> Tile:
     return Tile(ids.to_numpy(), flat.reshape(len(ids), width))
 
 
+def _smallest(high: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """An upper bound, per row, of the distance to the ``k``-th nearest of the distinct ids."""
+    order = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
+    if len(starts) < len(ids):
+        high = np.minimum.reduceat(high[:, order], starts, axis=1)
+    if len(starts) <= k:
+        return np.full(len(high), np.inf)
+    return np.partition(high, k - 1, axis=1)[:, k - 1]
+
+
+def _keep(heap: list[tuple[float, int]], entry: tuple[float, int], k: int) -> None:
+    """Put an entry on a heap of the ``k`` best, where an id stands once with its best entry."""
+    for at, (_, item) in enumerate(heap):
+        if item == entry[1]:
+            if entry > heap[at]:
+                heap[at] = entry
+                heapq.heapify(heap)
+            return
+    if len(heap) < k:
+        heapq.heappush(heap, entry)
+    else:
+        heapq.heappushpop(heap, entry)
+
+
 def _best(queries: Tile, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
     limit = np.full(len(queries.ids), np.inf)
@@ -90,15 +115,11 @@ def _best(queries: Tile, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             low, high = queries.bounds(there)
             own = queries.ids[:, None] == there.ids[None, :]
             low[own] = high[own] = np.inf
-            if len(there.ids) > k:
-                limit = np.minimum(limit, np.partition(high, k - 1, axis=1)[:, k - 1])
+            limit = np.minimum(limit, _smallest(high, there.ids, k))
             for q, c in zip(*np.nonzero((low <= limit[:, None]) & ~own), strict=True):
                 gap = queries.vectors[q] - there.vectors[c]
                 entry = (-float(np.sqrt((gap * gap).sum())), -int(there.ids[c]))
-                if len(heaps[q]) < k:
-                    heapq.heappush(heaps[q], entry)
-                else:
-                    heapq.heappushpop(heaps[q], entry)
+                _keep(heaps[q], entry, k)
                 if len(heaps[q]) == k:
                     limit[q] = min(limit[q], -heaps[q][0][0])
     rows = [(int(q), -i, -d) for q, heap in zip(queries.ids, heaps, strict=True) for d, i in heap]

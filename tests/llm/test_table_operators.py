@@ -27,6 +27,15 @@ def test_nearest_matches_brute_force(spark):
     assert nearest.nearest_neighbours(queries.limit(0), df).count() == 0
 
 
+def test_repeated_rows_take_no_place_of_other_neighbours(spark):
+    near = [(1, [1.0, 0.1])] * 20 + [(1, [1.0, 0.3]), (2, [1.0, 0.5]), (2, [1.0, 0.2])]
+    far = [(k, [1.0, float(k)]) for k in range(3, 9)]
+    for rows in (near + far, far + near[::-1]):
+        df = spark.createDataFrame([(0, [1.0, 0.0]), *rows], "vec_id long, embedding array<double>").coalesce(1)
+        found = nearest.nearest_neighbours(df.where("vec_id = 0"), df, k=4).orderBy("rank").collect()
+        assert [(r.vec_id, round(r.score, 9)) for r in found] == [(1, 0.1), (2, 0.2), (3, 3.0), (4, 4.0)]
+
+
 def test_urls_follow_the_longest_rule_and_the_models(spark):
     rules = [("allow", "org/"), ("block", "shop.org/ads/"), ("block", "bad.com/")]
     urls = ["http://Shop.ORG/ads/1?q#f", "https://a.shop.org/news", "http://notshop.org/ads/", "http://bad.com",
