@@ -173,7 +173,17 @@ def test_benchmark_passages_are_found_despite_changes(spark):
         found = decontaminate.benchmark_overlaps(table(spark, texts), benchmark, item_block=block)
         rows = {row.doc_id: [(o.item_id, o.position, o.matched) for o in row.overlaps] for row in found.collect()}
         assert rows == {0: [(0, 50, 36)], 1: [(1, 0, 12)], 2: [], 3: [(0, 0, 16)],
-                        **{k: [] for k in range(4, 9)}}
+                        4: [], 5: [(2, 0, 3)], **{k: [] for k in range(6, 9)}}
+
+
+def test_short_benchmark_items_are_found_despite_every_tolerated_change():
+    for size in range(1, 13):
+        item = words(70, size)
+        benchmark = decontaminate.Benchmark([(1, " ".join(item))], decontaminate.MASKS, 20, 0.8)
+        for changes in range(min(size, 3) + 1):
+            for places in itertools.combinations(range(size), changes):
+                text = " ".join(["before", *edited(item, places), "after"])
+                assert bool(benchmark.overlaps(text)) == (size - changes >= 0.8 * size)
 
 
 def test_quality_tells_held_out_texts_apart(spark):
