@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from diamondlake.llm import byte_bpe, decontaminate, near_duplicates, passages, quality, queries
 from diamondlake.session import cut_lineage
 
-# Passages this long (in bytes) are kept only in the first document that has them.
-PASSAGE_BYTES = 200
+# Passages this long (in bytes) are kept only in the first document that has them. Any passage
+# of over 50 words is: 51 words of one letter and the spaces between them take 101 bytes.
+PASSAGE_BYTES = 101
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

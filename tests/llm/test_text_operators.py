@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from diamondlake.llm import (
     byte_bpe,
     decontaminate,
@@ -149,6 +150,15 @@ def test_passages_match_a_search_of_every_window(spark):
     assert passages.remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_the_pipeline_cuts_repeated_passages_of_over_50_short_words(spark):
+    shared = " ".join(random.Random(80).choices("abcdefghij", k=51))
+    texts = [f"first{shared}end", f"second{shared}tail"]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert found[0].text == texts[0]
+    assert shared not in found[1].text and found[1].n_chars == len(found[1].text) < 20
+
+
 def test_every_tolerated_change_leaves_a_seed():
     for changed in itertools.combinations(range(20), 4):
         clean = "".join("0" if k in changed else "1" for k in range(20))
