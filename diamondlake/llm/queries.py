@@ -14,12 +14,15 @@ from diamondlake.llm import (
     byte_bpe,
     decontaminate,
     language_model,
+    lexical_search,
     near_duplicates,
     nearest,
     passages,
+    product_search,
     quality,
     token_files,
     url_filter,
+    whitening,
 )
 from diamondlake.session import scratch_path
 
@@ -135,3 +138,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "passages.n_bytes", "passages.n_removed", "passages.n_spans",
         F.sha2("passages.kept", 256).alias("kept_sha256"),
     )
+
+
+def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty highest inner products of every row whose vec_id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return product_search.largest_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for every benchmark item."""
+    path = scratch_path(spark, "search-index")
+    lexical_search.index_documents(table(spark, folder, "documents"), path)
+    return lexical_search.search(spark, path, table(spark, folder, "benchmark"))
