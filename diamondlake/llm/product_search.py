@@ -149,7 +149,8 @@ def largest_products(
 
     def packed(asked: bool, count: int) -> DataFrame:
         chosen = rows.where(F.col("asked") == asked)
-        number = F.pmod(F.xxhash64("id", "vector"), F.lit(count)).alias("number")
+        # An integer like the numbers it is matched with: equal longs would hash differently.
+        number = F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int").alias("number")
         return chosen.groupBy("width", number).agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
 
     def numbers(count: int) -> F.Column:

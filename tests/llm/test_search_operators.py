@@ -18,8 +18,17 @@ def codes(vector, scale):
     return [math.floor(scale * x) for x in vector]
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles keep all their partitions, as they do on large tables."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("size", [1 << 19, 200])
-def test_largest_products_match_brute_force(spark, monkeypatch, size):
+def test_largest_products_match_brute_force(spark, many_partitions, monkeypatch, size):
     monkeypatch.setattr(product_search, "SHARD_COMPONENTS", size)  # so that there are several shards
     monkeypatch.setattr(product_search, "QUERY_BLOCK", size // 10)
     monkeypatch.setattr(product_search, "TASK_SHARDS", 4)
@@ -59,7 +68,7 @@ def test_leading_components_match_a_dense_solver():
             assert matrix @ vectors == pytest.approx(vectors * found, abs=1e-9 * max(values))
 
 
-def test_whitening_matches_a_dense_solver(spark):
+def test_whitening_matches_a_dense_solver(spark, many_partitions):
     generator = np.random.default_rng(1)
     vectors = (generator.normal(size=(90, 8)) * np.arange(8, 0, -1)).astype(np.float32)
     rows = [(k, vector.tolist(), "x") for k, vector in enumerate(vectors)]
@@ -123,7 +132,7 @@ def brute_search(texts, items, k):
 
 
 @pytest.mark.parametrize("size", [16 << 20, 3000])
-def test_lexical_search_matches_brute_force(spark, scratch, monkeypatch, size):
+def test_lexical_search_matches_brute_force(spark, many_partitions, scratch, monkeypatch, size):
     monkeypatch.setattr(lexical_search, "SHARD_BYTES", size)  # so that there are several shards
     monkeypatch.setattr(lexical_search, "ITEM_BLOCK", size // 500)
     generator = random.Random(5)
