@@ -28,8 +28,9 @@ from diamondlake.llm.text import Memo
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# One character per byte, none of which sentencepiece treats specially.
+# One character per byte, none of which sentencepiece treats specially, and one that is no byte.
 ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
+BETWEEN = chr(0x200)
 
 
 def _field(number: int, value) -> bytes:
@@ -75,19 +76,27 @@ class ByteBpe:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(rank_file)
         self.pieces = {rank: piece for piece, rank in ranks.items()}
-        self.ids = np.array(list(ranks.values()), "<u4")
+        # The last entry stands for unknown characters.
+        self.ids = np.array([*ranks.values(), 0], "<u4")
         self.processor = sentencepiece.SentencePieceProcessor(
             model_proto=sentencepiece_model(list(ranks), list(ranks.values()))
         )
         self.split = regex.compile(pattern).findall
-        self.known = Memo(self._encode_pre_token)
-
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        shown = pre_token.encode("utf-8", "replace").decode("latin-1").translate(ALPHABET)
-        return self.ids[self.processor.encode(shown)].tobytes()
+        self.known = Memo(self._encode_pre_tokens)
+
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
+        """Encode pre-tokens in one call, parted by a character that nothing merges with."""
+        shown = BETWEEN.join([
+            pre_token.encode("utf-8", "replace").decode("latin-1").translate(ALPHABET)
+            for pre_token in pre_tokens
+        ])
+        pieces = np.array(self.processor.encode(shown))
+        ids, size = self.ids[pieces].tobytes(), self.ids.itemsize
+        cuts = np.flatnonzero(pieces == len(self.ids) - 1) * size
+        return [ids[a:b] for a, b in zip([0, *(cuts + size).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.known.__getitem__, self.split(text or "")))
+        return b"".join(self.known.of(self.split(text or "")))
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.text import WORD_HASHES, Memo, gram_hashes
+from diamondlake.llm.text import gram_hashes
 
 BUCKET_BITS = 18
 SHAPE_GRAMS = 4
@@ -37,17 +38,16 @@ SHAPES = bytes(
     for b in range(256)
 )
 RUNS = re.compile(rb"(.)\1+", re.DOTALL)
-SHAPE_HASHES = Memo(
-    lambda word: xxhash.xxh3_64_intdigest(RUNS.sub(rb"\1", word.translate(SHAPES)), seed=1)
-)
+SHAPE_HASH = partial(xxhash.xxh3_64_intdigest, seed=1)
 REPEATED = np.uint64(xxhash.xxh3_64_intdigest(b"repeated word", seed=2))
 
 
 def ngrams(text: str | None) -> np.ndarray:
     """The sorted distinct n-gram buckets of a whole text; none for null or empty texts."""
-    raw = text.encode("utf-8", "replace").split() if text else []
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, raw), np.uint64, len(raw))
-    shapes = np.fromiter(map(SHAPE_HASHES.__getitem__, raw), np.uint64, len(raw))
+    data = text.encode("utf-8", "replace") if text else b""
+    raw, shown = data.split(), RUNS.sub(rb"\1", data.translate(SHAPES)).split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+    shapes = np.fromiter(map(SHAPE_HASH, shown), np.uint64, len(raw))
     shapes[1:][hashes[1:] == hashes[:-1]] = REPEATED
     found = [hashes, *(gram_hashes(shapes, n) for n in range(1, SHAPE_GRAMS + 1))]
     buckets = np.concatenate(found) >> np.uint64(64 - BUCKET_BITS)

@@ -6,6 +6,8 @@ and carriage return, after lower-casing A-Z. Other letters keep their case.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import xxhash
 
@@ -18,27 +20,36 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-class Memo(dict):
-    """Remembers ``function`` of each key; starts afresh once ``limit`` keys are held."""
+class Memo:
+    """Remembers what ``function`` gives for each of a list of keys.
 
-    def __init__(self, function, limit: int = 1 << 17):
-        super().__init__()
-        self.function, self.limit = function, limit
+    Once new entries have taken ``limit`` bytes, those not asked for since the last such moment
+    are forgotten, so at most about twice that is held, however long the keys are.
+    """
 
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
+    ENTRY_BYTES = 200  # of a short key, its value and their place in the table
 
+    def __init__(self, function: Callable[[list], Iterable], limit: int = 32 << 20):
+        self.function, self.limit = function, limit
+        self.recent, self.older, self.taken = {}, {}, 0
 
-WORD_HASHES = Memo(xxhash.xxh3_64_intdigest)
+    def of(self, keys: list) -> Iterator:
+        """The value of every key, in order."""
+        if self.taken > self.limit:
+            self.older, self.recent, self.taken = self.recent, {}, 0
+        missing = set(keys).difference(self.recent)
+        if missing:
+            new = list(missing.difference(self.older))
+            self.recent.update((key, self.older[key]) for key in missing.difference(new))
+            self.recent.update(zip(new, self.function(new) if new else (), strict=True))
+            self.taken += self.ENTRY_BYTES * len(missing) + 2 * sum(map(len, missing))
+        return map(self.recent.__getitem__, keys)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """The 64-bit hash of every word of a text, in order."""
     found = words(text)
-    return np.fromiter(map(WORD_HASHES.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -13,10 +13,10 @@ order of their id, with the codes of all their tokens as one binary value.
 from __future__ import annotations
 
 import re
-import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,16 @@ from diamondlake.llm.text import Memo
 RANK_BITS, RANK_BYTES = 512, 64
 # A segment is closed once it holds this many tokens.
 SEGMENT_TOKENS = 1 << 20
-# Characters that always part from a word before them; an apostrophe may start a piece of its own.
-CLOSING_MARKS = string.punctuation.replace("'", "")
-# Up to here every library agrees on lower case.
-LAST_LATIN_1 = "\u00ff"
+# Lower-case letters and numbers of Latin-1, and the pieces that plain text is cut into.
+LETTERS, NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PIECES = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}\t-\r ]+"
+).findall
+CHUNKS = re.compile(r"[^\t-\r ]+").findall
+# Printable Latin-1 and white space, without what may start the name of a special token.
+PLAIN = re.compile(r"(?:[\t-\r -;=-~\u00a1-\u00ac\u00ae-\u00ff]++|<(?!\|))*+").fullmatch
+# What the last token of a word ends with in the vocabulary.
+WORD_END = "</w>"
 
 SEGMENTS = (
     "part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>,"
@@ -42,6 +48,11 @@ SEGMENTS = (
 )
 
 
+def is_plain(text: str) -> bool:
+    """Whether the pieces of a text are known without asking the model."""
+    return PLAIN(text) is not None
+
+
 def pack_codes(ids: np.ndarray) -> bytes:
     """Directly addressable codes of unsigned 32-bit ids.
 
@@ -111,25 +122,41 @@ class DirectCodes:
 
 
 class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` model whose pre-tokens never span white space."""
+    """Encodes texts with a ``tokenizers`` model that marks where words end.
+
+    Text of plain characters is cut into the pieces that the model encodes one by one, and
+    each different piece is encoded once. Chunks with other characters are left to the model.
+    """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary
-        self.chunks = re.compile(r"[^ \t\n\r\v\f]+").findall
-        self.known = Memo(self._encode_chunk, limit=1 << 19)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        # Case and closing marks do not change the tokens of a plain word.
-        if chunk.isalpha() and not chunk.islower() and max(chunk) <= LAST_LATIN_1:
-            return self.known[chunk.lower()]
-        word = chunk.rstrip(CLOSING_MARKS)
-        if len(word) < len(chunk) and word.isalpha():
-            return self.known[word] + self.known[chunk[len(word) :]]
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known = Memo(self._encode_pieces)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Encode all plain pieces in one call: each has one word end, as its last token."""
+        plain = [piece for piece in pieces if is_plain(piece)]
+        ids = self._ids(" ".join(plain))
+        ends = (np.flatnonzero(self.is_end[ids]) + 1) * ids.itemsize
+        data, ends = ids.tobytes(), ends.tolist()
+        known = dict(zip(plain, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        return (known[piece] if piece in known else self._ids(piece).tobytes() for piece in pieces)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.chunks(text or ""))), "<u4")
+        text = text or ""
+        if is_plain(text):
+            pieces = PIECES(text.lower())
+        else:
+            cut = (PIECES(chunk.lower()) if is_plain(chunk) else [chunk] for chunk in CHUNKS(text))
+            pieces = list(chain.from_iterable(cut))
+        return np.frombuffer(b"".join(self.known.of(pieces)), "<u4")
 
 
 @lru_cache(maxsize=2)

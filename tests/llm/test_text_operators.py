@@ -82,6 +82,16 @@ def test_token_file_round_trip(spark, scratch):
     assert token_files.read_documents(spark, f"{scratch}/none").count() == 0
 
 
+def test_tokens_equal_the_library_for_every_letter_beside_marks():
+    with open(WORDS, encoding="utf-8") as file:
+        ours = token_files.WordTokenizer(file.read())
+    letters = [chr(k) for k in range(0x3000) if chr(k).isprintable() or k < 256]
+    texts = [f"{c} a{c} {c}a. M{c}LL{c}. {c}'s {c}{c}, 1{c}2 _{c}-{c}" for c in letters]
+    texts += ["don't DON'T 'Tis 'll's x''s", "<|endoftext|> a<|b <| |> <<||", "12 3\u00b2 \u00bd%", "a\x0bb\x1cc\x85d\xa0e\xadf"]
+    library = ours.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [text for text, own in zip(texts, library, strict=True) if ours.encode(text).tolist() != own.ids] == []
+
+
 def edited(text, places):
     return [f"edit{k}" if k in places else word for k, word in enumerate(text)]
 
