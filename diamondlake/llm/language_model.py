@@ -4,7 +4,7 @@ For every context of up to five bytes it is counted how often each byte followed
 never followed a context is predicted by the next shorter one, reached by an escape whose
 probability is estimated from the number of different bytes that did follow (half a count
 each); bytes that the longer contexts have ruled out are excluded there. The code length of a
-document is the sum over its bytes.
+document is the sum over its bytes and its end, so the probabilities of all texts add up to one.
 
 The word model beside it gives each word its smoothed share of all training words.
 
@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ PLACE_BITS, SPREAD = 22, np.uint64(0x9E3779B97F4A7C15)
 CONTEXT_BLOCK = 2048
 # Ends every document. No word has a space, so the hash stands for nothing else.
 END = np.uint64(0x5350414345454E44)
+END_BYTE = b"\xff"
+# Bytes of text that are counted at a time.
+SLICE_BYTES = 2 << 20
 # Kinds of counts.
 WORD, BYTES = 0, 1
 COUNTS = "kind int, item long, trained long, total long"
@@ -50,11 +54,12 @@ LOGS = "item long, total long, log float"
 
 
 def byte_runs(text: str | None) -> np.ndarray:
-    """For each byte of a text, the ``ORDER`` bytes before it and itself, as one integer.
+    """For each byte of a text and its end, the ``ORDER`` bytes before it and itself, as one integer.
 
-    Zero bytes stand before the start.
+    Zero bytes stand before the start. The end is a byte that no text has.
     """
-    data = np.frombuffer(b"\0" * ORDER + (text or "").encode("utf-8", "replace"), np.uint8)
+    data = b"\0" * ORDER + (text or "").encode("utf-8", "replace") + END_BYTE
+    data = np.frombuffer(data, np.uint8)
     runs = np.zeros(len(data) - ORDER, np.int64)
     for k in range(ORDER + 1):
         runs <<= 8
@@ -67,23 +72,36 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct items and their counts, from several lists of both."""
+    items, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(items, kind="stable")
+    items = items[order]
+    starts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    return items[starts], np.add.reduceat(counts[order], starts)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and byte runs per batch of documents (text, trained)."""
+    """Counts of words and byte runs per batch of documents (text, trained), by slices of text."""
     for batch in batches:
-        texts, trained = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
-        for kind, split in ((WORD, tokens), (BYTES, byte_runs)):
-            rows = [split(text) for text, known in zip(texts, trained, strict=True) if known]
-            others = [split(text) for text, known in zip(texts, trained, strict=True)
-                      if not known]
-            for taught, part in ((1, rows), (0, others)):
-                if part:
-                    items, counts = np.unique(np.concatenate(part), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(items), kind, np.int32)),
-                         pa.array(items.astype(np.int64)), pa.array(counts * taught),
-                         pa.array(counts)],
-                        names=["kind", "item", "trained", "total"],
-                    )
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(), dtype=np.int64)
+        found = {(kind, taught): [] for kind in (WORD, BYTES) for taught in (0, 1)}
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1):
+            part = batch.slice(rows[0], len(rows)) if len(rows) else batch
+            texts, trained = part.column(0).to_pylist(), part.column(1).to_pylist()
+            for (kind, taught), held in found.items():
+                own = [text for text, known in zip(texts, trained, strict=True) if known == taught]
+                if own:
+                    split = np.concatenate(list(map(byte_runs if kind == BYTES else tokens, own)))
+                    held.append(np.unique(split, return_counts=True))
+        for (kind, taught), held in found.items():
+            if held:
+                items, counts = _summed(held)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(items), kind, np.int32)), pa.array(items.astype(np.int64)),
+                     pa.array(counts * taught), pa.array(counts)],
+                    names=["kind", "item", "trained", "total"],
+                )
 
 
 def distributions(levels: list[np.ndarray]) -> np.ndarray:
@@ -250,10 +268,10 @@ def document_likelihoods(
     Returns one row per row of ``df``: doc_id, n_tokens (words and one end), n_known (those
     that occur in training), train_tokens, base_score (log10 probability under the word
     model: each token has (c + 1) / (N + V + 1), with its count c among the N training
-    tokens, V of them distinct) and score (log10 probability of the text's bytes by
-    partial matching).
+    tokens, V of them distinct) and score (log10 probability of the text by partial matching,
+    its end included).
 
-    Null and empty texts are one end token and no bytes, so their score is 0. A null
+    Null and empty texts are one end token and no bytes. A null
     ``trained`` counts as false. Repeated rows and rows without an id are scored like any
     other. Without training rows every byte is equally likely. Other columns are ignored.
     """

@@ -73,20 +73,23 @@ def dual_coordinate_descent(
     The last weight is the constant term.
     """
     weights = np.zeros(len(ratios) + 1)
-    values = []
-    for row in rows:
-        scaled = np.append(ratios[row], 1.0)
-        values.append(scaled / np.sqrt((scaled**2).sum()))
-    columns = [np.append(row, len(ratios)) for row in rows]
+    # All texts in a few large arrays, the constant term last in each text.
+    columns = np.concatenate([np.append(row, np.int32(len(ratios))) for row in rows] or [np.zeros(0, np.int32)])
+    sizes = np.array([len(row) + 1 for row in rows], int)
+    ends = np.cumsum(sizes)
+    values = np.append(ratios, 1.0)[columns]
+    lengths = np.sqrt(np.bincount(np.repeat(np.arange(len(rows)), sizes), values**2, len(rows)))
+    values /= np.repeat(lengths, sizes)
     sides = np.where(good, 1.0, -1.0)
     shares = np.zeros(len(rows))
     generator = np.random.default_rng(0)
     for _ in range(epochs):
         for i in generator.permutation(len(rows)):
-            slope = sides[i] * (weights[columns[i]] @ values[i]) - 1
+            own = slice(ends[i] - sizes[i], ends[i])
+            slope = sides[i] * (weights[columns[own]] @ values[own]) - 1
             share = min(max(shares[i] - slope, 0.0), PENALTY)
             if share != shares[i]:
-                weights[columns[i]] += (share - shares[i]) * sides[i] * values[i]
+                weights[columns[own]] += (share - shares[i]) * sides[i] * values[own]
                 shares[i] = share
     return weights
 

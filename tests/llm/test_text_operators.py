@@ -236,7 +236,7 @@ def test_likelihoods_match_counted_words_and_sum_to_one(spark, monkeypatch):
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in trained for w in own))
         assert row.train_tokens == len(trained)
     scores = {row.doc_id: row.score for row in rows}
-    assert scores[20] == scores[21] == 0 and scores[0] > 40 * scores[22]
+    assert scores[20] == scores[21] < 0 and scores[0] > 40 * scores[22]
     counts = np.random.default_rng(1).integers(0, 3, (2, 9, 256)) * (np.arange(9) > 0)[:, None]
     total = language_model.distributions([*counts, np.ones((9, 256))]).sum(axis=1)
     assert total == pytest.approx(np.ones(9))
@@ -263,13 +263,13 @@ def test_contexts_seen_once_in_a_large_corpus_count(spark, monkeypatch, size):
     texts += ["Quick zebras jump é", "Quick zebras jump", "quick Zebras vex ü", None, ""]
     followers = {}
     for text in texts[:16]:
-        data = bytes(5) + text.encode()
+        data = bytes(5) + text.encode() + b"\xff"  # no text has this byte: it stands for the end
         for at, length in itertools.product(range(5, len(data)), range(6)):
             own = followers.setdefault(data[at - length : at], {})
             own[data[at]] = own.get(data[at], 0) + 1
     rows = language_model.document_likelihoods(table(spark, texts), F.col("doc_id") < 16).collect()
     scores = {row.doc_id: row.score for row in rows}
     for k in (0, *range(15, 20)):
-        data = bytes(5) + (texts[k] or "").encode()
+        data = bytes(5) + (texts[k] or "").encode() + b"\xff"
         expected = sum(math.log10(chance(followers, data, at)) for at in range(5, len(data)))
         assert scores[k] == pytest.approx(expected, rel=1e-5)
