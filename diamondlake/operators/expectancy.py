@@ -128,9 +128,14 @@ def with_rest(plays: DataFrame, score: str = "inning_max_score", name: str = "re
 
 
 def play_rest(plays: DataFrame, **sample) -> DataFrame:
-    """Qualifying plays with their ``rest``, closing scores taken over all pitches."""
-    scores = half_inning_scores_and_sizes(plays)
-    return with_rest(attach_inning_score(qualifying_plays(plays, **sample), scores))
+    """Qualifying plays with their ``rest``, closing scores taken over all pitches.
+
+    A window over each half-inning, so the plays are read once. With one row per pitch a
+    half-inning has some dozens of rows; plays stored by game (``sources.writers``) are not
+    shuffled for it.
+    """
+    scored = plays.withColumn("inning_max_score", F.max("post_bat_score").over(over_half_inning()))
+    return with_rest(qualifying_plays(scored, **sample)).select(*plays.columns, "inning_max_score", "rest")
 
 
 def _unique(names: Sequence[str]) -> list[str]:

@@ -27,6 +27,11 @@ def leader_order(measure: str = "n", id_col: str = "pitcherid") -> list[Column]:
     return [F.col(measure).desc_nulls_last(), F.col(id_col).asc_nulls_last()]
 
 
+def named_leader_order() -> list[Column]:
+    """The same with names, should several people claim one id."""
+    return [*leader_order(), F.col("Name").asc_nulls_last()]
+
+
 def attach_player_names(
     df: DataFrame,
     register: DataFrame,
@@ -52,7 +57,7 @@ def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
 
 
 def two_k_leaders(plays: DataFrame, register: DataFrame, k: int = 10) -> DataFrame:
-    """Top pitchers by two-K starts, with register names: ``n, Name``.
+    """Top pitchers by two-K starts, with register names: ``pitcherid, n, Name``.
 
     Counts are aggregated per pitcher before names are joined, so a pitcher with many
     pitches is one row on the join.
@@ -61,7 +66,7 @@ def two_k_leaders(plays: DataFrame, register: DataFrame, k: int = 10) -> DataFra
     named = attach_player_names(counts, register).withColumn(
         "Name", display_name("name_first", "name_last")
     )
-    return top_k(named, leader_order() + [F.col("Name").asc_nulls_last()], k).select("n", "Name")
+    return top_k(named, named_leader_order(), k).select("pitcherid", "n", "Name")
 
 
 def two_k_leaders_by_season(plays: DataFrame, k: int = 10) -> DataFrame:

@@ -7,11 +7,10 @@ need not match, and others may reach base in between. Truncation removes every p
 thrown with two outs in a two-K half-inning, so its closing score is recomputed from the
 pitches that remain.
 
-Half-inning quantities (closing score before and after the cut, the two strikeout flags)
-come from aggregates, never from a window over all pitches of a half-inning: the run
-expectancy analysis reads them off half-inning cells (see
-``diamondlake.operators.expectancy``), so standard and two-K results come from one pass
-over the pitches, and pitch-level results join them back by half-inning.
+Summaries read half-inning quantities (closing score before and after the cut, the two
+strikeout flags) off half-inning cells (see ``diamondlake.operators.expectancy``), so standard
+and two-K results come from one pass over the pitches. Pitch-level results take them from a
+window over each half-inning.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from diamondlake.functions.columns import state_key
 from diamondlake.operators import expectancy as E
 from diamondlake.operators.skew import join_splitting_hot_keys
 from diamondlake.schema import HALF_INNING, STATE
+from diamondlake.session import cut_lineage
 
 STRIKEOUT = "strikeout"
 
@@ -92,26 +92,6 @@ def half_inning_context(plays: DataFrame) -> DataFrame:
     )
 
 
-def with_two_k_context(plays: DataFrame) -> DataFrame:
-    """Add the half-inning quantities of both the standard and the two-K analysis.
-
-    * ``inning_max_score``: closing score over all pitches;
-    * ``two_k``: the half-inning holds a 0-out and a 1-out strikeout;
-    * ``kept_2k``: the pitch survives truncation (not two outs in a two-K half-inning);
-    * ``inning_max_score_2k``: closing score over the pitches that survive.
-
-    The per-half-inning table is joined back by a shuffle join on the half-inning key
-    that splits a half-inning with many pitches over several tasks.
-    """
-    joined = join_splitting_hot_keys(
-        plays, half_inning_context(plays), HALF_INNING, E.PITCHES, "left",
-        spread_by=E.PITCH_IN_HALF_INNING,
-    ).select(
-        *plays.columns, "inning_max_score", "two_k", "inning_max_score_2k"
-    )
-    return joined.withColumn("kept_2k", ~F.col("two_k") | _not_two_outs())
-
-
 def strikeout_matchups(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each strikeout at 0 and 1 out, one row per outs, half-inning, batter and pitcher.
 
@@ -133,7 +113,7 @@ def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     half-inning with its number of 0-out matchups, so a half-inning with very many of
     them is split over several tasks.
     """
-    matchups = strikeout_matchups(plays, by)
+    matchups = cut_lineage(strikeout_matchups(plays, by))
     first = matchups.where(F.col("outs_before") == 0)
     sizes = first.groupBy(*HALF_INNING).agg(F.count(F.lit(1)).alias("_first"))
     second = (
@@ -152,20 +132,15 @@ def two_strikeout_starts(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def truncate_innings(plays: DataFrame) -> DataFrame:
     """Pitches left after cutting every two-K half-inning short, with their ``ident``.
 
-    Only pitches thrown with two outs can be cut, so only they are matched (by an anti
-    join that splits a half-inning with many pitches over several tasks) against the
-    two-K half-innings; every other pitch passes straight through.
+    Whether a half-inning is cut is known from a window over its pitches, some dozens with one
+    row per pitch, so the plays are read once; plays stored by game are not shuffled for it.
     ``ident`` runs ``gameid, inning, inning_topbot, outs_before`` together as text. It is
     ambiguous across games (game 1, inning 11 and game 11, inning 1 read alike), so the
     cut itself matches on the half-inning columns, never on ``ident``.
     """
-    two_k_halves = half_inning_context(plays).where(F.col("two_k")).select(*HALF_INNING, E.PITCHES)
-    two_outs = ~_not_two_outs()
-    cut = join_splitting_hot_keys(
-        plays.where(two_outs), two_k_halves, HALF_INNING, E.PITCHES, "left_anti",
-        spread_by=E.PITCH_IN_HALF_INNING,
-    )
-    kept = plays.where(~two_outs).unionByName(cut.select(*plays.columns))
+    w = E.over_half_inning()
+    two_k = (F.max(_flag(is_strikeout(0))).over(w) == 1) & (F.max(_flag(is_strikeout(1))).over(w) == 1)
+    kept = plays.withColumn("_two_k", two_k).where(~F.col("_two_k") | _not_two_outs()).drop("_two_k")
     return kept.withColumn("ident", state_key("gameid", "inning", "inning_topbot", "outs_before"))
 
 

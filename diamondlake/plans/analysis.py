@@ -22,7 +22,7 @@ from diamondlake.plans.common import (
     with_ctes,
     with_season,
 )
-from diamondlake.schema import STATE
+from diamondlake.schema import HALF_INNING, STATE
 from diamondlake.session import broadcast_if_small, cut_lineage
 
 
@@ -88,7 +88,7 @@ def half_inning_run_distribution(spark: SparkSession, data_dir: str) -> DataFram
 def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying play with its rest, state, state RE and its event's run value.
 
-    Each play gets its half-inning's closing score by a join on the half-inning key.
+    Each play gets its half-inning's closing score by a window over the half-inning.
     The per-play rows are stored once in the shared checkpoint folder, because they are
     read twice: to build the (small) state and event tables, and to be returned with
     them. Both tables are broadcast behind a size check.
@@ -106,12 +106,16 @@ def play_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_value_totals(plays: DataFrame, keys: list[str]) -> DataFrame:
-    """Plays and summed event run values per key.
+    """Plays and summed event run values per key. The plays' few columns are stored once.
 
     The event run values come from the half-inning cell summary and are stored once
     (a table of one row per event type); the plays are then counted per key and event
     type and weighted by them, so no step needs a play's own rest.
     """
+    needed = dict.fromkeys([
+        *keys, *HALF_INNING, *STATE, "event_type", "game_type", "home_team", "bat_score_before", "post_bat_score"
+    ])
+    plays = cut_lineage(plays.select(*needed))
     summary = E.state_event_summary(plays)
     values = cut_lineage(E.event_values_from_summary(summary).select("event_type", "run_value"))
     return L.run_value_totals(E.qualifying_plays(plays), keys, values)

@@ -21,7 +21,7 @@ from diamondlake.plans.common import (
     with_ctes,
 )
 from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL, TWO_K_RUN_VALUES_SQL
-from diamondlake.session import cut_lineage, scratch_path
+from diamondlake.session import broadcast_if_small, cut_lineage, scratch_path
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import assign_windows, with_season
 from diamondlake.sources.writers import read_table, write_by_season
@@ -42,11 +42,6 @@ def comparison_order() -> list:
     return [F.col("run_value").desc_nulls_last(), F.col("event_type")]
 
 
-def leaders_order() -> list:
-    """Most two-K starts first, then name."""
-    return [F.col("n").desc(), F.col("Name")]
-
-
 def _stored(
     spark: SparkSession, values: DataFrame, preset: list, order: list, name: str, path: str | None
 ) -> DataFrame:
@@ -95,8 +90,8 @@ def two_k_leaders_query(spark: SparkSession, data_dir: str, path: str | None = N
     plays = current_plays(spark, data_dir)
     leaders = cut_lineage(L.two_k_leaders(plays, register(spark, data_dir)))
     path = path or scratch_path(spark, "two_k_leaders_report")
-    R.write_report(leaders, R.LEADERS_REPORT, path, order=leaders_order())
-    return leaders.orderBy(*leaders_order())
+    R.write_report(leaders, R.LEADERS_REPORT, path, order=L.named_leader_order())
+    return leaders.orderBy(*L.named_leader_order()).select("n", "Name")
 
 
 def season_analysis(
@@ -104,8 +99,9 @@ def season_analysis(
 ) -> DataFrame:
     """The whole season job, every output stored under ``out_dir``.
 
-    With ``season``, only its pitches (1 March to 5 December) are analysed, else all. Seasons
-    are chosen after deduplication, since a later download may correct a pitch's date.
+    With ``season``, only its pitches (1 March to 5 December) are analysed, else all. Only
+    games that any download dates inside the season are deduplicated; the season itself is chosen
+    afterwards, since a later download may correct a pitch's date.
 
     1. Landed pitches are reduced to their latest download and cleaned, and the play
        table is stored partitioned by season (``plays``).
@@ -121,10 +117,15 @@ def season_analysis(
     """
     tables = load_tables(spark, data_dir)
     plays_path = os.path.join(out_dir, "plays")
-    current = current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])
     if season is None:
+        current = current_pitches(tables[PITCH_LOG], tables[FETCH_LOG])
         plays = normalize_pitches(with_season(current))
     else:
+        # Only games with a pitch in the season in any download can have one in the end.
+        landed = assign_windows(tables[PITCH_LOG], [season])
+        games = broadcast_if_small(landed.select("game_pk").distinct())
+        pitches = tables[PITCH_LOG].join(games, "game_pk", "left_semi")
+        current = current_pitches(pitches, tables[FETCH_LOG])
         plays = normalize_pitches(assign_windows(current, [season]))
     write_by_season(plays, plays_path)
     stored = read_table(spark, plays_path, schema=plays.schema)
@@ -145,7 +146,7 @@ def season_analysis(
         "run_value_comparison_report": (
             K.comparison_from_summary(summary), R.COMPARISON_REPORT, comparison_order()
         ),
-        "two_k_leaders_report": (leaders, R.LEADERS_REPORT, leaders_order()),
+        "two_k_leaders_report": (leaders, R.LEADERS_REPORT, L.named_leader_order()),
     }
     for name, (values, preset, order) in reports.items():
         R.write_report(values, preset, os.path.join(out_dir, name), order=order)

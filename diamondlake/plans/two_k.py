@@ -85,7 +85,8 @@ def pitcher_two_k_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_k_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten pitchers by two-K starts, with register names."""
-    return L.two_k_leaders(current_plays(spark, data_dir), register(spark, data_dir))
+    leaders = L.two_k_leaders(current_plays(spark, data_dir), register(spark, data_dir))
+    return leaders.select("n", "Name")
 
 
 def two_k_leaders_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

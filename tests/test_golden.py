@@ -118,7 +118,7 @@ def test_start_counts_and_leaders(spark, plays):
     assert counts == {(11,): 3, (12,): 1, (31,): 1}
     register = spark.createDataFrame(REGISTER, "key_mlbam long, name_first string, name_last string")
     leaders = [tuple(r) for r in L.two_k_leaders(plays, register).collect()]
-    assert leaders == [(3, "Ada Stone"), (1, "Bo Reed"), (1, "NA NA")]
+    assert leaders == [(11, 3, "Ada Stone"), (12, 1, "Bo Reed"), (31, 1, "NA NA")]
 
 
 def test_plays_per_half_inning(plays):
@@ -155,3 +155,18 @@ def test_projection_and_run_value_helpers(spark, plays):
     assert "event_type" not in project_columns(plays, drop=["event_type"]).columns
     events = spark.createDataFrame([("single", 1.0, 0.75)], "event_type string, ave_runs double, starting_re double")
     assert E.with_run_value(events).first()["run_value"] == pytest.approx(0.25)
+
+
+def test_equal_leaders_come_by_pitcher_id(spark, scratch):
+    """The lower id comes first even where its name is later in the alphabet."""
+    rows = [
+        (1, "Regular Season", inning, "Top", 1, 1, inning, pitcher, outs, "strikeout")
+        for inning, pitcher in ((1, 7), (2, 5)) for outs in (0, 1)
+    ]
+    plays = spark.createDataFrame(
+        rows, "gameid long, game_type string, inning int, inning_topbot string, pa_number int, pitch_number int,"
+        " batterid long, pitcherid long, outs_before int, event_type string"
+    )
+    register = spark.createDataFrame([(5, "Zoe", "Zell"), (7, "Abe", "Ash")], "key_mlbam long, name_first string, name_last string")
+    leaders = L.two_k_leaders(plays, register)
+    assert [row.Name for row in leaders.orderBy(*L.named_leader_order()).collect()] == ["Zoe Zell", "Abe Ash"]

@@ -7,10 +7,13 @@ import re
 
 import pytest
 
+from diamondlake.operators import expectancy, two_k
 from diamondlake.plans import analysis as A
+from diamondlake.plans import common
 from diamondlake.plans import quality as Q
 from diamondlake.plans import two_k as K
 from diamondlake.session import broadcast_if_small
+from diamondlake.sources import writers
 
 QUERIES = [
     A.run_expectancy, A.run_values, A.event_runs, A.half_inning_scores,
@@ -89,8 +92,30 @@ def test_half_inning_window_runs_over_aggregated_cells(spark, small_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [K.truncate_innings, K.two_strikeout_starts, K.two_k_leaders, A.pitcher_run_value_totals]
+    "query", [K.two_strikeout_starts, K.two_k_leaders, A.pitcher_run_value_totals]
 )
 def test_no_window_over_half_innings(spark, small_dir, query):
     starts, _ = _half_inning_windows(plan_text(query(spark, small_dir)))
     assert not starts
+
+
+@pytest.mark.parametrize("query", [A.play_run_values, K.truncate_innings, A.pitcher_run_value_totals, K.two_k_leaders])
+def test_the_pitch_log_is_read_once(spark, small_dir, query):
+    text = formatted(query(spark, small_dir))
+    assert len(re.findall(r"Location: .*pitch_log", text)) <= 1
+
+
+def test_plays_stored_by_game_are_not_shuffled_for_half_innings(spark, small_dir, scratch):
+    plays = common.current_plays(spark, small_dir)
+    writers.write_by_game(plays, f"{scratch}/plays", "plays_by_game", buckets=4)
+    try:
+        stored = spark.table("plays_by_game")
+        for operator in (expectancy.play_rest, two_k.truncate_innings, expectancy.half_inning_scores):
+            assert "Exchange" not in plan_text(operator(stored))
+            assert operator(stored).exceptAll(operator(plays)).count() == 0
+    finally:
+        spark.sql("DROP TABLE plays_by_game")
+    again = writers.register_by_game(spark, f"{scratch}/plays", "plays_by_game", buckets=4)
+    assert "Exchange" not in plan_text(expectancy.play_rest(again))
+    assert again.count() == plays.count()
+    spark.sql("DROP TABLE plays_by_game")
