@@ -68,3 +68,31 @@ def current_pitches(
     stamped = stamp_downloads(pitches, fetch_log, max_broadcast_rows)
     ranked = stamped.withColumn("_version", F.row_number().over(latest_first(*key)))
     return ranked.where(F.col("_version") == 1).select(*pitches.columns)
+
+
+FIRST, LATEST = "first", "latest"
+
+
+def first_and_latest_pitches(
+    pitches: DataFrame,
+    fetch_log: DataFrame,
+    key: list[str] = PITCH_KEY,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Every pitch twice: as its earliest download had it, and as its latest one has it.
+
+    ``edition`` is ``first`` or ``latest``. Ties go to the lower ``fetch_id`` for the first and
+    to the higher one for the latest; a download without a known time comes after the others
+    for both. Both rows come from one partial aggregation per pitch, so copies collapse
+    before the shuffle.
+    """
+    stamped = stamp_downloads(pitches, fetch_log, max_broadcast_rows)
+    row, time = F.struct(*pitches.columns), F.col(REQUESTED_AT)
+    chosen = stamped.groupBy(*key).agg(
+        F.min_by(row, F.struct(time.isNull(), time, FETCH_ID)).alias(FIRST),
+        F.max_by(row, F.struct(time.isNotNull(), time, FETCH_ID)).alias(LATEST),
+    )
+    editions = F.array(*[
+        F.struct(F.lit(name).alias("edition"), F.col(name).alias("row")) for name in (FIRST, LATEST)
+    ])
+    return chosen.select(F.inline(editions)).select("edition", "row.*")

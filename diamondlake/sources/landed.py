@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from diamondlake.schema import LANDED_PITCH_TYPES, cast_to, malformed_values
 from diamondlake.session import broadcast_if_small, cut_lineage
 from diamondlake.sources.csv_archive import CSV_READ_OPTIONS, typed_by_name
+from diamondlake.sources.verified import FILE, check_files, read_whole_files
 
 NULL_MARKER = "\\N"
 
@@ -242,16 +243,23 @@ def read_landed_batches(
 def read_batches(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> LandedBatches:
     """Landed batches in ``fmt`` ("parquet" or "csv") as one table matched by column name.
 
-    A batch that cannot be read adds no rows and does not stop the job. For CSV the
-    unreadable files are listed; for Parquet they are skipped by the reader.
+    A batch that cannot be read to its end adds no rows and does not stop the job; it is
+    listed as unreadable.
     """
     if fmt == "csv":
         return read_landed_batches(spark, paths)
     if fmt == "parquet":
-        landed = read_parquet_batches(spark, paths)
+        present = [path for path in paths if _exists(spark, path)]
+        checked = cut_lineage(check_files(spark, present)) if present else None
+        landed = read_whole_files(spark, present, checked) if present else None
+        if landed is None:
+            landed = read_parquet_batches(spark, []).withColumn(FILE, F.lit(None).cast("string"))
         malformed = malformed_values(
-            landed.withColumn("path", F.input_file_name()), LANDED_PITCH_TYPES, by=("path",)
+            landed.withColumnRenamed(FILE, "path"), LANDED_PITCH_TYPES, by=("path",)
         )
-        empty = spark.createDataFrame([], "path string")
-        return LandedBatches(cast_to(landed, LANDED_PITCH_TYPES), empty, malformed)
+        if checked is None:
+            unreadable = spark.createDataFrame([], "path string")
+        else:
+            unreadable = checked.where("problem is not null").select("path")
+        return LandedBatches(cast_to(landed.drop(FILE), LANDED_PITCH_TYPES), unreadable, malformed)
     raise ValueError(f"unsupported batch format {fmt!r}")
