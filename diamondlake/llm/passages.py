@@ -136,7 +136,9 @@ def _pack(
     settled[order] = docs[order] != smallest
     key = np.where(settled, mix(docs.astype(np.uint64) + np.uint64(1)), name)
     group = (key % np.uint64(groups)).astype(np.int64)
-    name, common = (np.where(settled, np.uint64(0), values) for values in (name, common))
+    # No name that is kept is zero, in its upper half either.
+    name = np.where(settled, np.uint64(0), np.maximum(name, np.uint64(1 << 32)))
+    common = np.where(settled, np.uint64(0), np.maximum(common, np.uint64(1)))
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
     rows = []
@@ -306,7 +308,7 @@ def remove_repeated_passages(
     bytes. Repeated rows are the same document and do not repeat each other. All rows and
     other columns pass through; an existing column ``output`` is replaced.
     """
-    spans = repeated_spans(df, id_column, text_column, length).toDF("_document", "_windows")
+    spans = repeated_spans(df, id_column, text_column, length).toDF("document", "windows")
     kind = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                       "kept": pa.binary()})
 
@@ -314,18 +316,21 @@ def remove_repeated_passages(
         pairs = zip(map(_unpack, texts), windows, strict=True)
         return pa.array((cut_text(text, own, length) for text, own in pairs), kind)
 
-    squeezed = df.withColumns({
-        "_text": F.arrow_udf(_squeeze, SQUEEZED)(F.col(text_column)),
-        "_known": F.col(text_column).isNotNull(),
-    })
-    joined = squeezed.drop(text_column).join(
-        spans, F.col(id_column).cast("long") == F.col("_document"), "left"
+    # The other columns travel inside one, so that their names are free.
+    others = [name for name in df.columns if name not in (text_column, output)]
+    squeezed = df.select(
+        F.col(id_column).cast("long").alias("document"), F.struct(*others).alias("others"),
+        F.arrow_udf(_squeeze, SQUEEZED)(F.col(text_column)).alias("text"),
+        F.col(text_column).isNotNull().alias("known"),
     )
+    joined = squeezed.join(spans, "document", "left")
     column = F.arrow_udf(
         cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>"
-    )(F.col("_text"), F.col("_windows"))
-    text = F.decode(F.arrow_udf(_expand, "binary")("_text"), "UTF-8")
+    )(F.col("text"), F.col("windows"))
+    text = F.decode(F.arrow_udf(_expand, "binary")("text"), "UTF-8")
     # An empty text has nothing to compress either; only null stays null.
-    columns = {text_column: F.when(F.col("_known"), text), output: column}
+    columns = {text_column: F.when(F.col("known"), text), output: column}
     names = [name for name in df.columns if name != output] + [output]
-    return joined.select(*[columns.get(name, F.col(name)).alias(name) for name in names])
+    return joined.select(*[
+        (columns[name] if name in columns else F.col("others").getField(name)).alias(name) for name in names
+    ])

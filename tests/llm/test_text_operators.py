@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -160,6 +161,35 @@ def test_passages_match_a_search_of_every_window(spark):
     assert passages.remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_rare_names_of_repeats_are_kept():
+    """A start whose name has no upper half still marks texts that begin alike as open."""
+    documents = [np.array([k]) for k in (1, 2)]
+    tuples = [(np.array([9], np.uint64), np.array([70 + k], np.uint64), np.array([0]), np.array([3])) for k in (1, 2)]
+    (packed,) = passages._pack(documents, tuples, 1)
+    assert passages._settle(pa.Table.from_batches([packed]))["open"].to_pylist() == [True, True]
+
+
+def test_pipeline_stages_keep_columns_named_like_theirs(spark, tmp_path):
+    text = " ".join(words(90, 60))
+    docs = spark.createDataFrame(
+        [(1, text, 1, 2, 3, 4, 5), (2, f"{text} end", 1, 2, 3, 4, 5), (3, " ".join(words(91, 60)), 1, 2, 3, 4, 5)],
+        "doc_id long, text string, n_chars int, score int, cut int, leaks int, document int",
+    )
+    spark.createDataFrame([(1, words(91, 60)[0]), (2, " ".join(words(91, 60)[:20]))], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
+    spark.createDataFrame([(k, 1) for k in range(1, 4)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.text.strip() for row in cut] == [text, "end", " ".join(words(91, 60))]
+    assert [(row.cut, row.document) for row in cut] == [(3, 5)] * 3
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in clean.collect()) == [1, 2]
+
+
 def test_the_pipeline_cuts_repeated_passages_of_over_50_short_words(spark):
     shared = " ".join(random.Random(80).choices("abcdefghij", k=51))
     texts = [f"first{shared}end", f"second{shared}tail"]
