@@ -18,11 +18,20 @@ from diamondlake.session import cut_lineage
 PASSAGE_BYTES = 101
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     labels = queries.table(spark, folder, "labels").where(queries.fold("doc_id", 5) != 0)
-    scored = quality.score(docs, quality.train(docs, labels), output="_score")
-    return scored.where(F.col("_score") >= queries.QUALITY_THRESHOLD).drop("_score")
+    output = free_name(docs, "score")
+    scored = quality.score(docs, quality.train(docs, labels), output=output)
+    return scored.where(F.col(output) >= queries.QUALITY_THRESHOLD).drop(output)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +42,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out of all documents but the first that has them."""
-    cut = passages.remove_repeated_passages(docs, length=PASSAGE_BYTES, output="_cut")
-    changed = F.col("_cut.n_removed") > 0
-    text = F.when(changed, passages.readable("_cut.kept")).otherwise(F.col("text"))
+    output = free_name(docs, "cut")
+    cut = passages.remove_repeated_passages(docs, length=PASSAGE_BYTES, output=output)
+    changed = F.col(f"{output}.n_removed") > 0
+    text = F.when(changed, passages.readable(f"{output}.kept")).otherwise(F.col("text"))
     columns = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(F.col("n_chars"))}
     return cut.select(*[columns.get(name, F.col(name)).alias(name) for name in docs.columns])
 
@@ -43,8 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
     benchmark = queries.table(spark, folder, "benchmark")
-    found = decontaminate.benchmark_overlaps(docs, benchmark, output="_leaks")
-    return found.where(F.size("_leaks") == 0).drop("_leaks")
+    output = free_name(docs, "leaks")
+    found = decontaminate.benchmark_overlaps(docs, benchmark, output=output)
+    return found.where(F.size(output) == 0).drop(output)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
