@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.text import Memo
+from diamondlake.llm.text import Memo, releasing
 
 # The split pattern that byte-level vocabularies of this kind are used with.
 SPLIT_PATTERN = (
@@ -112,6 +112,7 @@ def _apply(df: DataFrame, rank_path: str, pattern: str, method: str, source: str
     with open(rank_path, "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
+    @releasing
     def convert(values: pa.Array) -> pa.Array:
         function = getattr(_codec(ranks.value, pattern), method)
         return pa.array((function(value.as_py()) for value in values), pa.binary())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diamondlake.llm.components import connected_components
-from diamondlake.llm.text import mix, shingle_set
+from diamondlake.llm.text import mix, releasing, shingle_set
 from diamondlake.operators.skew import join_splitting_hot_keys
 from diamondlake.session import cut_lineage
 
@@ -54,6 +54,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(32)).astype(np.uint32)
 
 
+@releasing
 def _sign(texts: pa.Array, words: int) -> pa.Array:
     rows = []
     for text in texts:
@@ -121,6 +122,7 @@ def connect(links: np.ndarray) -> np.ndarray:
     return lowest
 
 
+@releasing
 def _link_tiles(group: pa.Table, percent: int) -> pa.Table:
     """Edges that connect the linked texts of one pair of tiles."""
     ids = group["doc_id"].to_numpy()
@@ -138,6 +140,7 @@ def _link_tiles(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[found], "b": ids[lowest[found]]})
 
 
+@releasing
 def _join_families(group: pa.Table) -> pa.Table:
     """Edges that connect the families with texts alike in one pair of tiles, or in small buckets."""
     order = np.lexsort((group["doc_id"].to_numpy(), group["bucket"].to_numpy()))
@@ -190,7 +193,7 @@ def _bucket_links(signed: DataFrame, found: DataFrame) -> DataFrame:
         "bucket", "doc_id", "family", "tile", "signature",
         F.when(F.col("tiles") > 1, F.col("bucket")).otherwise(F.pmod("bucket", packs)).alias("pack"),
         F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
-    ).groupBy("pack", "low", "high").applyInArrow(_join_families, "a long, b long")
+    ).groupBy("pack", "low", "high").applyInArrow(lambda group: _join_families(group), "a long, b long")
 
 
 def _families(signed: DataFrame) -> DataFrame:
@@ -238,6 +241,7 @@ def _links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         ).alias("tiles")
     )
 
+    @releasing
     def extract(values: pa.Array) -> pa.Array:
         return pa.array((shingle_set(v.as_py(), words).tobytes() for v in values), pa.binary())
 

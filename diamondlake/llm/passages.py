@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.text import mix
+from diamondlake.llm.text import mix, releasing
 from diamondlake.session import cut_lineage
 
 LENGTH = 50
@@ -157,6 +157,7 @@ def _pack(
     )
 
 
+@releasing
 def _settle(group: pa.Table) -> pa.Table:
     """Tuples that repeat a smaller document, and open ones whose windows need names."""
     parts = []
@@ -202,7 +203,7 @@ def _sort_tuples(texts: DataFrame, tuples: Callable, length: int) -> DataFrame:
             yield from _pack(docs, found, groups)
 
     packed = texts.mapInArrow(pack, TUPLES)
-    return packed.groupBy("group").applyInArrow(_settle, SPANS)
+    return packed.groupBy("group").applyInArrow(lambda group: _settle(group), SPANS)
 
 
 def _windows_of(spans: pa.Scalar) -> np.ndarray:
@@ -212,6 +213,7 @@ def _windows_of(spans: pa.Scalar) -> np.ndarray:
     return np.repeat(start - ends + served, served) + np.arange(ends[-1] if len(ends) else 0)
 
 
+@releasing
 def _squeeze(texts: pa.Array) -> pa.Array:
     """Compressed texts. They move in this form, since a shuffle compresses less well."""
     codec = pa.Codec("zstd")
@@ -312,6 +314,7 @@ def remove_repeated_passages(
     kind = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                       "kept": pa.binary()})
 
+    @releasing
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
         pairs = zip(map(_unpack, texts), windows, strict=True)
         return pa.array((cut_text(text, own, length) for text, own in pairs), kind)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.text import gram_hashes
+from diamondlake.llm.text import gram_hashes, releasing
 
 BUCKET_BITS = 18
 SHAPE_GRAMS = 4
@@ -169,6 +169,7 @@ def train(
     )
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
+    @releasing
     def extract(values: pa.Array) -> pa.Array:
         return pa.array((ngrams(value.as_py()).tobytes() for value in values), pa.binary())
 
@@ -194,6 +195,7 @@ def score(
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
+    @releasing
     def judge(values: pa.Array) -> pa.Array:
         return pa.array((shared.value.score(value.as_py()) for value in values), pa.float64())
 

@@ -6,15 +6,43 @@ and carriage return, after lower-casing A-Z. Other letters keep their case.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
 
 
+# Only some C libraries have it.
+TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", lambda unused: None)
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    TRIM_HEAP(0)
+
+
+def releasing(function: Callable) -> Callable:
+    """``function``, followed by giving the memory it no longer uses back to the system.
+
+    Python workers serve the tasks of many stages, and would else keep the most that any of
+    them ever took.
+    """
+    @wraps(function)
+    def call(*values):
+        try:
+            return function(*values)
+        finally:
+            release_memory()
+
+    return call
+
+
 def words(text: str | None) -> list[bytes]:
     """The words of a text; none for null."""
     return text.encode("utf-8", "replace").lower().split() if text else []
