@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from diamondlake.plans.common import (
 )
 from diamondlake.plans.two_k import RUN_VALUE_COMPARISON_SQL, TWO_K_RUN_VALUES_SQL
 from diamondlake.session import broadcast_if_small, cut_lineage, scratch_path
+from diamondlake.sources.publishing import publish
 from diamondlake.sources.tables import FETCH_LOG, PITCH_LOG, load_tables
 from diamondlake.sources.windows import assign_windows, with_season
 from diamondlake.sources.writers import read_table, write_by_season
@@ -110,8 +112,8 @@ def season_analysis(
        expectancy, run value and comparison reports all derive from it. The leaders
        report reads the stored table once more for its strikeout plays. Deduplication runs
        once, and a lost executor costs only its own tasks.
-    3. Every output is written in overwrite mode, so a rerun after a stop replaces the
-       earlier outputs and never appends to them.
+    3. All reports are published together (``diamondlake.sources.publishing``), so after a
+       stop halfway the earlier ones are still read as a set. The play table is replaced.
 
     Returns the comparison: ``event_type, run_value, run_value_2K``.
     """
@@ -148,8 +150,10 @@ def season_analysis(
         ),
         "two_k_leaders_report": (leaders, R.LEADERS_REPORT, L.named_leader_order()),
     }
-    for name, (values, preset, order) in reports.items():
-        R.write_report(values, preset, os.path.join(out_dir, name), order=order)
+    publish(spark, out_dir, {
+        name: partial(R.write_report, values, preset, order=order)
+        for name, (values, preset, order) in reports.items()
+    })
     return K.comparison_from_summary(summary)
 
 

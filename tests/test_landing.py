@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 
 from diamondlake.operators.dedup import first_and_latest_pitches
-from diamondlake.plans import editions
+from diamondlake.operators import reports as report_tables
+from diamondlake.plans import editions, reports
 from diamondlake.sources.landed import read_batches
 from diamondlake.sources.publishing import manifest, publish, read_published
 from diamondlake.sources.verified import load_verified
@@ -84,6 +85,24 @@ def test_a_set_is_published_whole_or_not_at_all(spark, scratch):
         read_published(spark, scratch, "b")
 
 
+def test_a_stopped_season_job_leaves_the_earlier_reports(spark, small_dir, scratch, monkeypatch):
+    reports.season_analysis(spark, small_dir, scratch, 2021)
+    before = [read_published(spark, scratch, name).collect() for name in ("run_values_report", "two_k_leaders_report")]
+    write, written = report_tables.write_report, []
+
+    def stop_at_the_third(*values, **named):
+        written.append(1)
+        if len(written) == 3:
+            raise RuntimeError("stopped halfway")
+        write(*values, **named)
+
+    monkeypatch.setattr(report_tables, "write_report", stop_at_the_third)
+    with pytest.raises(RuntimeError):
+        reports.season_analysis(spark, small_dir, scratch, 2022)
+    after = [read_published(spark, scratch, name).collect() for name in ("run_values_report", "two_k_leaders_report")]
+    assert before == after and all(before)
+
+
 def test_first_and_latest_rows_of_a_pitch(spark):
     times = [(k, datetime(2021, 4, day)) for k, day in ((1, 9), (2, 5), (3, 5), (4, 9))]
     log = spark.createDataFrame(times, "fetch_id long, requested_at timestamp_ntz")
