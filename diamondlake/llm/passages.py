@@ -267,7 +267,7 @@ def repeated_spans(
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "served")).alias("windows"))
 
 
-def cut_text(text: bytes, windows: pa.Scalar, length: int) -> dict:
+def cut_text(text: bytes, windows: pa.Scalar, length: int, whole_characters: bool) -> dict:
     """A text's bytes without those that the windows cover."""
     data = np.frombuffer(text, np.uint8)
     edges = np.zeros(len(data) + 1, np.int64)
@@ -276,33 +276,23 @@ def cut_text(text: bytes, windows: pa.Scalar, length: int) -> dict:
         np.add.at(edges, np.minimum(start, len(data)), 1)
         np.add.at(edges, np.minimum(start + served + length - 1, len(data)), -1)
     covered = np.cumsum(edges[:-1]) > 0
+    kept = data[~covered].tobytes()
     return {
         "n_bytes": len(data), "n_removed": int(covered.sum()),
         "n_spans": int((covered & ~np.append(False, covered[:-1])[: len(covered)]).sum()),
-        "kept": data[~covered].tobytes(),
+        "kept": kept.decode("utf-8", "ignore").encode() if whole_characters else kept,
     }
 
 
-def readable(kept: str) -> F.Column:
-    """The text of kept bytes, without characters that were cut in two."""
-
-    def decode(values: pa.Array) -> pa.Array:
-        rows = (value.as_py() for value in values)
-        return pa.array(
-            (None if row is None else row.decode("utf-8", "ignore") for row in rows), pa.string()
-        )
-
-    return F.arrow_udf(decode, "string")(F.col(kept))
-
-
 def remove_repeated_passages(
     df: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH,
-    output: str = "passages",
+    output: str = "passages", whole_characters: bool = False,
 ) -> DataFrame:
     """Remove every byte that a passage of ``length`` bytes shares with a smaller document.
 
     Adds struct column ``output``: n_bytes, n_removed, n_spans (runs of removed bytes) and
-    kept (the other bytes, in order; a character may be cut in two). A byte goes if any
+    kept (the other bytes, in order). A character may be cut in two; with ``whole_characters``
+    what is left of it goes too, so that kept is text again. A byte goes if any
     string of ``length`` bytes over it also starts in a document with a smaller id;
     passages may overlap, and all are judged on the texts as given.
 
@@ -317,7 +307,7 @@ def remove_repeated_passages(
     @releasing
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
         pairs = zip(map(_unpack, texts), windows, strict=True)
-        return pa.array((cut_text(text, own, length) for text, own in pairs), kind)
+        return pa.array((cut_text(text, own, length, whole_characters) for text, own in pairs), kind)
 
     # The other columns travel inside one, so that their names are free.
     others = [name for name in df.columns if name not in (text_column, output)]

@@ -38,7 +38,14 @@ URL_RULES = (
 QUALITY_THRESHOLD = 0.3
 
 
+# Texts go to Python workers in batches of about this many bytes, unless the session says otherwise.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A corpus table. Also bounds the session's batches: 10,000 long texts would fill a worker."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

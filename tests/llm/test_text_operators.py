@@ -158,6 +158,10 @@ def test_passages_match_a_search_of_every_window(spark):
     rows = passages.remove_repeated_passages(df).collect()
     assert {r.doc_id: (*r.passages[:3], bytes(r.passages.kept)) for r in rows} == expected
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
+    readable = passages.remove_repeated_passages(df, whole_characters=True).collect()
+    assert {r.doc_id: bytes(r.passages.kept).decode() for r in readable} == {
+        k: kept.decode("utf-8", "ignore") for k, (*_, kept) in expected.items()
+    }
     assert passages.remove_repeated_passages(df.limit(0)).count() == 0
 
 
