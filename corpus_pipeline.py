@@ -43,9 +43,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages out of all documents but the first that has them."""
     output = free_name(docs, "cut")
-    cut = passages.remove_repeated_passages(docs, length=PASSAGE_BYTES, output=output)
+    cut = passages.remove_repeated_passages(
+        docs, length=PASSAGE_BYTES, output=output, whole_characters=True
+    )
     changed = F.col(f"{output}.n_removed") > 0
-    text = F.when(changed, passages.readable(f"{output}.kept")).otherwise(F.col("text"))
+    text = F.when(changed, F.col(f"{output}.kept").cast("string")).otherwise(F.col("text"))
     columns = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(F.col("n_chars"))}
     return cut.select(*[columns.get(name, F.col(name)).alias(name) for name in docs.columns])
 
