@@ -36,8 +36,8 @@ from diamondlake.session import cut_lineage
 LENGTH = 50
 # Bytes of the run by which suffixes are sampled.
 RUN = 20
-# Windows of a text that are worked on at a time.
-BLOCK = 1 << 20
+# Windows of a text that are worked on at a time, and the longest window.
+BLOCK = 1 << 18
 PLACE = np.uint64((1 << 21) - 1)
 # Bytes of text whose tuples are held at a time.
 SLICE_BYTES = 4 << 20
@@ -49,7 +49,7 @@ BYTE_VALUES = mix(mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D
 
 
 def _powers(base: int) -> np.ndarray:
-    steps = np.full(BLOCK + 2 * LENGTH + 2, base, np.uint64)
+    steps = np.full(2 * BLOCK + 1, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
@@ -248,8 +248,8 @@ def repeated_spans(
     ``start`` and at the ``served - 1`` bytes after it. Documents without such a window have
     no row. Rows without an id or a text take no part.
     """
-    if length <= RUN:
-        raise ValueError(f"passages have to be longer than {RUN} bytes")
+    if not RUN < length <= BLOCK:
+        raise ValueError(f"passages have to be longer than {RUN} bytes, and {BLOCK} at most")
     texts = df.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
     raw = texts.withColumn("text", F.encode("text", "UTF-8"))
     first = cut_lineage(_sort_tuples(raw, sampled_suffixes, length))
@@ -270,12 +270,12 @@ def repeated_spans(
 def cut_text(text: bytes, windows: pa.Scalar, length: int, whole_characters: bool) -> dict:
     """A text's bytes without those that the windows cover."""
     data = np.frombuffer(text, np.uint8)
-    edges = np.zeros(len(data) + 1, np.int64)
+    edges = np.zeros(len(data) + 1, np.int32)
     if windows.is_valid:
         start, served = (windows.values.field(k).to_numpy() for k in (0, 1))
         np.add.at(edges, np.minimum(start, len(data)), 1)
         np.add.at(edges, np.minimum(start + served + length - 1, len(data)), -1)
-    covered = np.cumsum(edges[:-1]) > 0
+    covered = np.cumsum(edges[:-1], dtype=np.int32) > 0
     kept = data[~covered].tobytes()
     return {
         "n_bytes": len(data), "n_removed": int(covered.sum()),

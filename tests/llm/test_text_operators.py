@@ -165,6 +165,19 @@ def test_passages_match_a_search_of_every_window(spark):
     assert passages.remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_are_found_across_the_blocks_of_long_texts(spark):
+    letters = random.Random(7)
+    shared = "".join(letters.choices("abcdefgh ", k=2 * passages.BLOCK + 5000))
+    other = "".join(letters.choices("ijklmnop", k=1000))
+    df = table(spark, [f"{other}{shared}", f"{other[::-1]}{shared}", f"{shared}{other[:199]}"])
+    for length in (50, 200):
+        found = {r.doc_id: r.passages for r in passages.remove_repeated_passages(df, length=length).collect()}
+        assert (found[0].n_removed, found[1].n_removed) == (0, len(shared))
+        assert found[1].n_spans == found[2].n_spans == 1
+        assert found[2].n_removed == len(shared) + (0 if length == 200 else 199)
+        assert bytes(found[1].kept).decode() == other[::-1]
+
+
 def test_rare_names_of_repeats_are_kept():
     """A start whose name has no upper half still marks texts that begin alike as open."""
     documents = [np.array([k]) for k in (1, 2)]
