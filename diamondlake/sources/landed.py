@@ -9,12 +9,11 @@ different orders, and a failed download may leave a file that cannot be read at
 1. finds every file's header in one distributed pass over the text (files that cannot
    be decompressed or read are skipped there, and a first line that does not name every
    declared column marks a file as unreadable);
-2. reads the files once per distinct header layout, each read keeping only the files with
-   that header, casts the columns by name, then stacks the layouts by name;
+2. reads all files in one scan, whatever their headers, takes each declared column from the
+   place that the file's header gives it, and casts it;
 3. lists the unreadable files, and the values that do not fit their column's type,
    instead of failing the job.
 
-Only the distinct header layouts reach the Spark driver, never rows or file lists.
 Missing values are written as ``\\N``, so empty text and missing text stay distinct.
 """
 
@@ -46,6 +45,9 @@ LANDED_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The columns' places in more files than this are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_FILES = 500_000
+
 MALFORMED = "path string, column string, value string, n_rows long"
 
 
@@ -180,30 +182,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def header_names(header: str) -> list[str]:
-    """Column names of a CSV header line."""
-    return [name.strip('"') for name in header.split(",")]
-
-
-def read_layout(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
-    """Every file under ``paths`` whose header is exactly ``names``, as text columns.
-
-    With ``enforceSchema`` off, Spark checks each file's header against the given names
-    when it opens the file; a file with another header (or one that cannot be read)
-    fails that check at its first line and is skipped.
-    """
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return (
+def read_by_place(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """``path, values`` of every row below the header lines: its first ``width`` fields as text."""
+    fields = [f"_{k}" for k in range(width)]
+    text = (
         spark.read.options(**CSV_READ_OPTIONS)
-        .options(
-            nullValue=NULL_MARKER,
-            enforceSchema="false",
-            ignoreCorruptFiles="true",
-            recursiveFileLookup="true",
-        )
-        .schema(schema)
+        .options(nullValue=NULL_MARKER, ignoreCorruptFiles="true", recursiveFileLookup="true")
+        .schema(T.StructType([T.StructField(field, T.StringType(), True) for field in fields]))
         .csv(paths)
     )
+    return text.select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("values"))
 
 
 def read_landed_batches(
@@ -213,25 +201,19 @@ def read_landed_batches(
 ) -> LandedBatches:
     """Read landed CSV files by header name, skipping and listing unreadable files.
 
-    Only the distinct header layouts reach the Spark driver (a handful, however many files
-    landed); each layout is then read from all paths at once.
+    The files' headers are found once and stored; then one scan reads the rows of all files.
     """
-    damaged = cut_lineage(damaged_archives(spark, paths))
-    damaged = broadcast_if_small(damaged)
-    headers = file_headers(spark, paths, list(types)).join(damaged, "path", "left_anti")
-    layouts = [r["header"] for r in headers.select("header").distinct().collect()]
-    texts = [
-        read_layout(spark, paths, header_names(h))
-        .withColumn("path", F.col("_metadata.file_path"))
-        .join(damaged, "path", "left_anti")
-        for h in layouts
-    ]
-    if texts:
-        parts = [typed_by_name(text, types, tokens=()).select(*types) for text in texts]
-        rows = union_batches(parts, types)
-        malformed = reduce(
-            DataFrame.unionByName, [malformed_values(text, types, by=("path",)) for text in texts]
-        )
+    damaged = broadcast_if_small(cut_lineage(damaged_archives(spark, paths)))
+    headers = cut_lineage(file_headers(spark, paths, list(types)).join(damaged, "path", "left_anti"))
+    names = F.transform(F.split("header", ",", -1), lambda n: F.trim(n, F.lit('"')))
+    width = headers.agg(F.max(F.size(names))).first()[0]
+    if width:
+        places = F.array(*[F.array_position(names, c) - 1 for c in types]).cast("array<int>")
+        files = broadcast_if_small(headers.select("path", places.alias("places")), MAX_BROADCAST_FILES)
+        fields = [F.get("values", F.col("places")[k]).alias(c) for k, c in enumerate(types)]
+        text = read_by_place(spark, paths, width).join(files, "path").select("path", *fields)
+        rows = typed_by_name(text, types, tokens=()).select(*types)
+        malformed = malformed_values(text, types, by=("path",))
     else:
         schema = T.StructType([T.StructField(c, t, True) for c, t in types.items()])
         rows = spark.createDataFrame([], schema)

@@ -113,6 +113,20 @@ def test_landed_batches_by_name_with_unreadable_files(spark, scratch):
     assert unreadable == ["noheader.csv", "truncated.csv.gz"]
 
 
+def test_files_with_other_headers_are_read_in_one_scan(spark, scratch, capsys):
+    df = raw_pitch_rows(spark, TRICKY_TEXTS)
+    layouts = [LANDED_PITCH_COLUMNS, LANDED_PITCH_COLUMNS[::-1], ["note", *LANDED_PITCH_COLUMNS, "more"]]
+    for k, columns in enumerate(layouts):
+        part = df.where(F.col("pitch_number") % 3 == k).withColumns({"note": F.lit("of no use"), "more": F.lit(1)})
+        write_landed_batch(part.coalesce(1), f"{scratch}/{k}", columns)
+    result = read_landed_batches(spark, [f"{scratch}/{k}" for k in range(3)])
+    assert result.rows.exceptAll(df).count() == 0 and result.rows.count() == df.count()
+    assert result.malformed.count() == 0
+    capsys.readouterr()
+    result.rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+
+
 def test_half_a_compressed_download_is_set_aside_whole(spark, small_dir, scratch):
     pitches = spark.read.parquet(f"{small_dir}/pitch_log.parquet").select(*LANDED_PITCH_COLUMNS)
     write_landed_batch(pitches.coalesce(1), os.path.join(scratch, "plain"), LANDED_PITCH_COLUMNS)
