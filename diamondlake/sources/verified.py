@@ -24,7 +24,7 @@ def check_parquet(content: bytes) -> tuple[int, str | None]:
     """The rows of a Parquet file and, if it can't be read to its end, what is wrong with it."""
     try:
         file = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-        read = sum(batch.num_rows for batch in file.iter_batches())
+        read = sum(batch.num_rows for batch in file.iter_batches(use_threads=False))
     except (pa.ArrowException, OSError) as error:
         return 0, str(error).partition("\n")[0] or type(error).__name__
     if read != file.metadata.num_rows:
